@@ -56,6 +56,17 @@ def iso_week(d: Column | str) -> Column:
     return F.weekofyear(col_(d))
 
 
+# Feature names of each calendar profile, in model input order.
+PROFILE_FEATURES = {
+    "hotel": ["weekday", "month", "quarter", "day_of_year", "iso_week", "is_weekend", "is_monday", "is_friday",
+              "is_high_season", "is_carnival", "is_holiday"],
+    "restaurant": ["weekday", "month", "quarter", "day_of_year", "is_weekend", "is_high_season", "is_carnival"],
+    "ridge": ["weekday", "month", "is_weekend", "is_high_season"],
+    "notebook_hotel": ["weekday", "month", "is_weekend", "is_carnival", "is_xmas", "season"],
+    "notebook_restaurant": ["weekday", "month", "is_weekend", "is_carnival", "season"],
+}
+
+
 def calendar_columns(d: Column | str, profile: str) -> dict[str, Column]:
     """Named calendar features of a date column in one of the four profiles."""
     c = col_(d)

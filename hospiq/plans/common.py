@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from hospiq.operators import marts
+from hospiq.session import ensure_checkpoint_dir, work_dir
 from hospiq.sources.tables import Tables, bills, current_stays
 
 # The history the daily marts cover, both ends included.
@@ -25,6 +26,7 @@ AS_OF = dt.date(2025, 1, 1)
 
 
 def tables(spark: SparkSession, data_dir: str) -> Tables:
+    ensure_checkpoint_dir(spark)
     return Tables(spark, data_dir)
 
 
@@ -37,3 +39,18 @@ def kpi_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restaurant's daily sales mart."""
     return marts.daily_sales(bills(tables(spark, data_dir)))
+
+
+def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the model ``name`` trained on ``data_dir`` is saved, below the shared checkpoint folder.
+
+    Trainers overwrite it; scoring and forecasting jobs load it.
+    """
+    import hashlib
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/hospiq/models/{tag}/{name}"
+
+
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of a job that stores tables."""
+    return work_dir(spark, job)

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hospiq.operators import hotel, marts
 from hospiq.plans.common import (AS_OF, HISTORY_END, HISTORY_START, REPORT_END, REPORT_START, REPORT_YEAR,
-                                 kpi_mart, tables)
+                                 kpi_mart, run_dir, tables)
+from hospiq.sources.sinks import publish_mart
 from hospiq.sources.tables import current_stays
 
 
 def build_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpi_mart(spark, data_dir)
+    """Build the chain's daily KPI mart, store it by month and export it as CSV."""
+    return publish_mart(kpi_mart(spark, data_dir), run_dir(spark, "daily_kpis"), "kpi_date")
 
 
 def build_daily_kpis_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:

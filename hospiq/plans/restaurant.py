@@ -7,14 +7,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from hospiq.operators import marts, restaurant
-from hospiq.plans.common import AS_OF, REPORT_END, REPORT_START, REPORT_YEAR, sales_mart, tables
+from hospiq.plans.common import AS_OF, REPORT_END, REPORT_START, REPORT_YEAR, run_dir, sales_mart, tables
+from hospiq.sources.sinks import publish_mart
 from hospiq.sources.tables import bill_lines, bills
 
 TOP_PRODUCTS_AS_OF = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
 
 
 def build_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_mart(spark, data_dir)
+    """Build the daily sales mart, store it by month and export it as CSV."""
+    return publish_mart(sales_mart(spark, data_dir), run_dir(spark, "daily_sales"), "sale_date")
 
 
 def menu_margin(spark: SparkSession, data_dir: str) -> DataFrame:
