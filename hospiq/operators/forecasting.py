@@ -39,10 +39,36 @@ OCC_CLAMP = (35.0, 97.0)
 MIN_DAYS = 30
 
 
+ROWS_PER_TRAINING_PARTITION = 250_000
+
+
 class NotEnoughData(ValueError):
     """Raised when a series is too short to train on."""
 
 
+def run_concurrently(tasks, parallelism: int = 8) -> list:
+    """Run independent fits from driver threads so their Spark jobs share the cluster.
+
+    Each task is a function of no arguments; results keep the task order.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
+        return list(pool.map(lambda t: t(), tasks))
+
+
+def right_sized(df: DataFrame, rows: int) -> DataFrame:
+    """Training input with about ``ROWS_PER_TRAINING_PARTITION`` rows per partition.
+
+    Tree learners run a few jobs per tree; on small inputs, tasks over
+    near-empty partitions only add scheduling time, while large inputs keep
+    their parallelism.
+    """
+    wanted = max(1, -(-rows // ROWS_PER_TRAINING_PARTITION))
+    return df.coalesce(wanted) if df.rdd.getNumPartitions() > wanted else df
+
+
 # --------------------------------------------------------------------------- shared pieces
 
 def _prev_mean(keys: Sequence[str], date_col: str, value: str, n: int, fill: Column | None) -> Column:
@@ -149,6 +175,7 @@ def train_occupancy_gbt(kpis: DataFrame, keys: Sequence[str] = (), path: str | N
     n_days = feats.count()
     if n_days < MIN_DAYS:
         raise NotEnoughData(f"occupancy model needs {MIN_DAYS} days, got {n_days}")
+    feats = right_sized(feats, n_days)
     train = feats.filter(F.col("split") == "train")
     model = fit_occupancy_gbt(train, **params)
     m = _metrics_row(model.predict(feats.filter(F.col("split") == "test")))
@@ -244,15 +271,20 @@ def time_series_cv(kpis: DataFrame, n_splits: int = 5, keys: Sequence[str] = (),
     t = n // (n_splits + 1)
     if t == 0:
         raise NotEnoughData("too few days for time-series validation")
-    rows = []
-    for k in range(n_splits):
-        start = n - (n_splits - k) * t
-        train = feats.filter(F.col("pos") < start)
-        test = feats.filter((F.col("pos") >= start) & (F.col("pos") < start + t))
-        model = fit_occupancy_gbt(train, **params)
-        m = _metrics_row(model.predict(test))
-        span = test.agg(F.min("d"), F.max("d")).first()
-        rows.append((k, start, span[0], span[1], m["mae"]))
+    feats = right_sized(feats, n)
+
+    def fold(k: int):
+        def run():
+            start = n - (n_splits - k) * t
+            train = feats.filter(F.col("pos") < start)
+            test = feats.filter((F.col("pos") >= start) & (F.col("pos") < start + t))
+            model = fit_occupancy_gbt(train, **params)
+            m = _metrics_row(model.predict(test))
+            span = test.agg(F.min("d"), F.max("d")).first()
+            return (k, start, span[0], span[1], m["mae"])
+        return run
+
+    rows = run_concurrently([fold(k) for k in range(n_splits)])
     maes = np.array([r[4] for r in rows])
     return spark.createDataFrame(
         [(*r, float(maes.mean()), float(maes.std())) for r in rows],
@@ -344,20 +376,29 @@ def train_sales_forests(sales: DataFrame, path: str | None = None, **params) ->
     feats = chronological_split(sales_features(daily), ["service_type"], "d", test_fraction="0.2").checkpoint()
     if feats.count() < MIN_DAYS:
         raise NotEnoughData(f"sales forests need {MIN_DAYS} rows")
+    feats = right_sized(feats, feats.count())
+
+    def fit_service(service: str):
+        def run():
+            part = feats.filter(F.col("service_type") == service)
+            train, test = part.filter(F.col("split") == "train"), part.filter(F.col("split") == "test")
+            n_train = train.count()
+            if n_train == 0:
+                return None
+            rf = RandomForestRegressor(labelCol="y", featuresCol="features", **{**FOREST_PARAMS, **params})
+            model = SavedRegressor(Pipeline(stages=[_assemble(SALES_FEATURES), rf]).fit(train), None, SALES_FEATURES)
+            m = _metrics_row(model.predict(test)) if test.count() else {"mae": None, "rmse": None}
+            if path:
+                model.save(spark, f"{path}/{service}")
+            return service, n_train, m, model
+        return run
+
     rows, models = [], {}
-    for service in _services(feats):
-        part = feats.filter(F.col("service_type") == service)
-        train, test = part.filter(F.col("split") == "train"), part.filter(F.col("split") == "test")
-        n_train = train.count()
-        if n_train == 0:
-            continue
-        rf = RandomForestRegressor(labelCol="y", featuresCol="features", **{**FOREST_PARAMS, **params})
-        model = SavedRegressor(Pipeline(stages=[_assemble(SALES_FEATURES), rf]).fit(train), None, SALES_FEATURES)
-        m = _metrics_row(model.predict(test)) if test.count() else {"mae": None, "rmse": None}
-        rows.append((service, n_train, m["mae"], m["rmse"]))
-        models[service] = model
-        if path:
-            model.save(spark, f"{path}/{service}")
+    for done in run_concurrently([fit_service(s) for s in _services(feats)]):
+        if done is not None:
+            service, n_train, m, model = done
+            rows.append((service, n_train, m["mae"], m["rmse"]))
+            models[service] = model
     last = _history_state(daily, ["service_type"], "d", "y", 30).drop("preds")
     if path:
         last.write.mode("overwrite").parquet(f"{path}/_last_values")
@@ -408,17 +449,22 @@ def backtest_sales_forests(long_revenue: DataFrame, **params) -> DataFrame:
     df = lag_features(df, keys, "d", "y", [1, 7], fill="none").withColumn(
         "mean_7", _full_prev_mean(keys, "d", "y", 7))
     feats = chronological_split(df.dropna(subset=NB_SALES_FEATURES), keys, "d", train_fraction="0.85").checkpoint()
-    rows = []
-    for service in _services(feats):
-        part = feats.filter(F.col("service_type") == service)
-        train, test = part.filter(F.col("split") == "train"), part.filter(F.col("split") == "test")
-        if train.count() == 0 or test.count() == 0:
-            continue
-        rf = RandomForestRegressor(labelCol="y", featuresCol="features", **{**FOREST_PARAMS, **params})
-        model = Pipeline(stages=[_assemble(NB_SALES_FEATURES), rf]).fit(train)
-        m = _metrics_row(model.transform(test))
-        r2 = None if m["r2"] is None else round(m["r2"], 4)
-        rows.append((service, round(m["mae"], 2), r2))
+    feats = right_sized(feats, feats.count())
+
+    def fit_service(service: str):
+        def run():
+            part = feats.filter(F.col("service_type") == service)
+            train, test = part.filter(F.col("split") == "train"), part.filter(F.col("split") == "test")
+            if train.count() == 0 or test.count() == 0:
+                return None
+            rf = RandomForestRegressor(labelCol="y", featuresCol="features", **{**FOREST_PARAMS, **params})
+            model = Pipeline(stages=[_assemble(NB_SALES_FEATURES), rf]).fit(train)
+            m = _metrics_row(model.transform(test))
+            r2 = None if m["r2"] is None else round(m["r2"], 4)
+            return service, round(m["mae"], 2), r2
+        return run
+
+    rows = [r for r in run_concurrently([fit_service(s) for s in _services(feats)]) if r is not None]
     return spark.createDataFrame(rows, "service_type string, mae double, r2 double")
 
 

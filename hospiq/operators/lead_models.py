@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hospiq.operators.evaluation import roc_auc
 from hospiq.operators.features import (apply_label_encoders, balanced_weights, fit_label_encoders,
                                        lead_activity_features, stratified_folds, stratified_split)
-from hospiq.operators.forecasting import GBT_PARAMS, NotEnoughData
+from hospiq.operators.forecasting import GBT_PARAMS, NotEnoughData, right_sized, run_concurrently
 from hospiq.operators.scoring import action, priority, risk_level, rule_points
 
 MIN_LEADS = 50
@@ -84,6 +84,7 @@ def train_lead_gbt(features: DataFrame, path: str | None = None, **params) -> tu
     n = frame.count()
     if n < MIN_LEADS:
         raise NotEnoughData(f"lead model needs {MIN_LEADS} leads, got {n}")
+    frame = right_sized(frame, n)
     train = frame.filter(F.col("split") == "train")
     gbt = GBTClassifier(labelCol="converted", featuresCol="features", **{**GBT_PARAMS, **params})
     model = _fit(train, LIVE_CATEGORIES, LIVE_FEATURES, gbt)
@@ -141,8 +142,10 @@ def lead_forest(age_features: DataFrame, leads: DataFrame, **params) -> DataFram
     """Class-balanced forest on age features; per-lead probability, recommendation and holdout AUC."""
     frame = age_features.join(leads.select(F.col("id").alias("lead_id"), *LIVE_CATEGORIES), "lead_id")
     frame = stratified_split(frame, "converted", "lead_id").checkpoint()
-    if frame.count() < MIN_LEADS:
+    n = frame.count()
+    if n < MIN_LEADS:
         raise NotEnoughData(f"lead forest needs {MIN_LEADS} leads")
+    frame = right_sized(frame, n)
     train = balanced_weights(frame.filter(F.col("split") == "train"), "converted")
     rf = RandomForestClassifier(labelCol="converted", featuresCol="features", weightCol="weight",
                                 **{**LEAD_FOREST_PARAMS, **params})
@@ -169,8 +172,10 @@ def top_prospects(recency: DataFrame, leads: DataFrame, budget_median: float | N
     frame = frame.withColumns({"budget_max": F.coalesce("budget_raw", F.lit(budget_median).cast("double")),
                                "converted": F.when(F.col("status") == "converted", 1).otherwise(0)})
     frame = stratified_split(frame, "converted", "lead_id").checkpoint()
-    if frame.count() < MIN_LEADS:
+    n = frame.count()
+    if n < MIN_LEADS:
         raise NotEnoughData(f"prospect model needs {MIN_LEADS} leads")
+    frame = right_sized(frame, n)
     gbt = GBTClassifier(labelCol="converted", featuresCol="features", **{**GBT_PARAMS, **params})
     model = _fit(frame.filter(F.col("split") == "train"), PROSPECT_CATEGORIES, PROSPECT_FEATURES, gbt)
     scored = model.predict(frame)
@@ -183,13 +188,18 @@ def stratified_cv(features: DataFrame, n_folds: int = 5, seed: int = 42, **param
     """Shuffled stratified folds of the live classifier: AUC per fold, mean and population deviation."""
     spark = features.sparkSession
     frame = stratified_folds(live_lead_frame(features), "converted", "lead_id", n_folds, seed).checkpoint()
-    rows = []
-    for k in range(n_folds):
-        test = frame.filter(F.col("fold") == k)
-        gbt = GBTClassifier(labelCol="converted", featuresCol="features", **{**GBT_PARAMS, **params})
-        model = _fit(frame.filter(F.col("fold") != k), LIVE_CATEGORIES, LIVE_FEATURES, gbt)
-        auc = roc_auc(model.predict(test), "converted", "p").first()[0]
-        rows.append((k, test.count(), auc))
+    frame = right_sized(frame, frame.count())
+
+    def fold(k: int):
+        def run():
+            test = frame.filter(F.col("fold") == k)
+            gbt = GBTClassifier(labelCol="converted", featuresCol="features", **{**GBT_PARAMS, **params})
+            model = _fit(frame.filter(F.col("fold") != k), LIVE_CATEGORIES, LIVE_FEATURES, gbt)
+            auc = roc_auc(model.predict(test), "converted", "p").first()[0]
+            return (k, test.count(), auc)
+        return run
+
+    rows = run_concurrently([fold(k) for k in range(n_folds)])
     aucs = np.array([r[2] for r in rows if r[2] is not None], dtype=float)
     mean = float(aucs.mean()) if len(aucs) else None
     std = float(aucs.std()) if len(aucs) else None

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hospiq.operators import marts
 from hospiq.session import ensure_checkpoint_dir, work_dir
@@ -30,10 +31,15 @@ def tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
 
+def covers_history():
+    """Stays with a night inside the history (pushed to the scan before version reduction)."""
+    return (F.col("checkin_date") <= F.lit(HISTORY_END)) & (F.col("checkout_date") > F.lit(HISTORY_START))
+
+
 def kpi_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain's daily KPI mart over the history."""
     t = tables(spark, data_dir)
-    return marts.daily_kpis(current_stays(t), t.rooms, HISTORY_START, HISTORY_END)
+    return marts.daily_kpis(current_stays(t, where=covers_history()), t.rooms, HISTORY_START, HISTORY_END)
 
 
 def sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hospiq.operators import hotel, marts
 from hospiq.plans.common import (AS_OF, HISTORY_END, HISTORY_START, REPORT_END, REPORT_START, REPORT_YEAR,
@@ -53,8 +54,14 @@ def hotel_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotel.hotel_kpi_summary(kpi_mart(spark, data_dir), AS_OF)
 
 
+def _arrivals(start: dt.date, end: dt.date):
+    """Predicate on the check-in date, applied before version reduction so it reaches the scan."""
+    return F.col("checkin_date").between(F.lit(start), F.lit(end))
+
+
 def hotel_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hotel.hotel_channel_mix(current_stays(tables(spark, data_dir)), REPORT_START, REPORT_END)
+    stays = current_stays(tables(spark, data_dir), where=_arrivals(REPORT_START, REPORT_END))
+    return hotel.hotel_channel_mix(stays, REPORT_START, REPORT_END)
 
 
 SEARCH = dict(start=dt.date(2024, 6, 1), end=dt.date(2024, 6, 30), channel="ota", country_code="bo")
@@ -62,18 +69,20 @@ SEARCH = dict(start=dt.date(2024, 6, 1), end=dt.date(2024, 6, 30), channel="ota"
 
 def reservation_search(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
-    return hotel.reservation_search(current_stays(t), t.guests, t.rooms, t.room_types, limit=100, offset=0,
-                                    **SEARCH)
+    stays = current_stays(t, where=_arrivals(SEARCH["start"], SEARCH["end"]))
+    return hotel.reservation_search(stays, t.guests, t.rooms, t.room_types, limit=100, offset=0, **SEARCH)
 
 
 def reservation_count(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
-    return hotel.reservation_count(current_stays(t), t.guests, **SEARCH)
+    stays = current_stays(t, where=_arrivals(SEARCH["start"], SEARCH["end"]))
+    return hotel.reservation_count(stays, t.guests, **SEARCH)
 
 
 def hotel_guest_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
-    return hotel.hotel_guest_countries(current_stays(t), t.guests, REPORT_START, REPORT_END)
+    stays = current_stays(t, where=_arrivals(REPORT_START, REPORT_END))
+    return hotel.hotel_guest_countries(stays, t.guests, REPORT_START, REPORT_END)
 
 
 def room_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,4 +105,5 @@ def occupancy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotel_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
-    return hotel.hotel_period_totals(kpi_mart(spark, data_dir), current_stays(t), REPORT_START, REPORT_END)
+    stays = current_stays(t, where=_arrivals(REPORT_START, REPORT_END))
+    return hotel.hotel_period_totals(kpi_mart(spark, data_dir), stays, REPORT_START, REPORT_END)

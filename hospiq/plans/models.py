@@ -146,33 +146,43 @@ def stratified_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_all(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
     """Retrain (or, with ``reuse``, reload and evaluate) the hotel, restaurant and lead models.
 
-    One row per (domain, model, metric); a domain with too little data is
-    reported as 'insufficient_data' without failing the others.
+    The three domains train concurrently.  One row per (domain, model,
+    metric); a domain with too little data is reported as 'insufficient_data'
+    without failing the others.
     """
-    rows = []
     kpis = kpi_mart(spark, data_dir)
-    try:
-        if reuse and (m := SavedRegressor.load(spark, model_path(spark, data_dir, OCCUPANCY))) is not None:
-            out = _evaluate_occupancy(kpis, m)
-        else:
-            out, _ = forecasting.train_occupancy_gbt(kpis, path=model_path(spark, data_dir, OCCUPANCY))
-        r = out.first()
-        rows += [("hotel", "occupancy_gbt", k, r[k], r["samples"], "trained") for k in ("rmse", "mae", "r2")]
-    except NotEnoughData:
-        rows += [("hotel", "occupancy_gbt", k, None, None, "insufficient_data") for k in ("rmse", "mae", "r2")]
-    try:
-        out, _ = forecasting.train_sales_forests(sales_mart(spark, data_dir), path=model_path(spark, data_dir, SALES))
-        for r in out.collect():
-            rows += [("restaurant", f"sales_forest_{r['service_type']}", k, r[k], r["samples"], "trained")
-                     for k in ("mae", "rmse")]
-    except NotEnoughData:
-        rows += [("restaurant", "sales_forest", k, None, None, "insufficient_data") for k in ("mae", "rmse")]
-    try:
-        out, _ = lead_models.train_lead_gbt(_lead_features(spark, data_dir), path=model_path(spark, data_dir, LEADS))
-        r = out.first()
-        rows += [("realestate", "lead_gbt", k, r[k], r["samples"], "trained") for k in ("auc_roc", "accuracy")]
-    except NotEnoughData:
-        rows += [("realestate", "lead_gbt", k, None, None, "insufficient_data") for k in ("auc_roc", "accuracy")]
+
+    def hotel():
+        try:
+            saved = SavedRegressor.load(spark, model_path(spark, data_dir, OCCUPANCY)) if reuse else None
+            if saved is not None:
+                out = _evaluate_occupancy(kpis, saved)
+            else:
+                out, _ = forecasting.train_occupancy_gbt(kpis, path=model_path(spark, data_dir, OCCUPANCY))
+            r = out.first()
+            return [("hotel", "occupancy_gbt", k, r[k], r["samples"], "trained") for k in ("rmse", "mae", "r2")]
+        except NotEnoughData:
+            return [("hotel", "occupancy_gbt", k, None, None, "insufficient_data") for k in ("rmse", "mae", "r2")]
+
+    def sales():
+        try:
+            out, _ = forecasting.train_sales_forests(sales_mart(spark, data_dir),
+                                                     path=model_path(spark, data_dir, SALES))
+            return [("restaurant", f"sales_forest_{r['service_type']}", k, r[k], r["samples"], "trained")
+                    for r in out.collect() for k in ("mae", "rmse")]
+        except NotEnoughData:
+            return [("restaurant", "sales_forest", k, None, None, "insufficient_data") for k in ("mae", "rmse")]
+
+    def leads():
+        try:
+            out, _ = lead_models.train_lead_gbt(_lead_features(spark, data_dir),
+                                                path=model_path(spark, data_dir, LEADS))
+            r = out.first()
+            return [("realestate", "lead_gbt", k, r[k], r["samples"], "trained") for k in ("auc_roc", "accuracy")]
+        except NotEnoughData:
+            return [("realestate", "lead_gbt", k, None, None, "insufficient_data") for k in ("auc_roc", "accuracy")]
+
+    rows = [row for part in forecasting.run_concurrently([hotel, sales, leads]) for row in part]
     return spark.createDataFrame(rows, "domain string, model_name string, metric string, value double, "
                                        "samples bigint, status string")
 

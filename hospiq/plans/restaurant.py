@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hospiq.operators import marts, restaurant
 from hospiq.plans.common import AS_OF, REPORT_END, REPORT_START, REPORT_YEAR, run_dir, sales_mart, tables
@@ -46,7 +47,9 @@ def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
-    return restaurant.top_products(bill_lines(t), t.menu_items, bills(t), TOP_PRODUCTS_AS_OF, 30, None, 10)
+    cutoff = TOP_PRODUCTS_AS_OF - dt.timedelta(days=30)
+    recent = bills(t, where=F.col("sale_datetime") >= F.lit(cutoff))
+    return restaurant.top_products(bill_lines(t), t.menu_items, recent, TOP_PRODUCTS_AS_OF, 30, None, 10)
 
 
 def top_margin_products(spark: SparkSession, data_dir: str) -> DataFrame:

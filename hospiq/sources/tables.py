@@ -51,31 +51,42 @@ class Tables:
         return read_table(self.spark, self.data_dir, name)
 
 
-def latest_version(df: DataFrame, key: str = "id", version: str = "updated_at") -> DataFrame:
+def latest_version(df: DataFrame, key: str = "id", version: str = "updated_at",
+                   where: Column | None = None) -> DataFrame:
     """One row per ``key``: the row with the greatest ``version`` (NULL versions lose).
 
-    Rows equal in key and version are copies, so ties are harmless.  ``max_by``
-    is combined map-side before the shuffle.
+    The newest version of each key is found from the two narrow columns alone
+    (a hash aggregate), and rows are kept by a left-semi join on (key,
+    version), so only the columns the caller uses are read and shuffled.
+    ``where`` filters rows before the join, where it reaches the Parquet scan;
+    that is exact because older versions fall out at the join whatever the
+    filter.  Rows equal in key and version are copies and collapse to one.
     """
-    rest = [c for c in df.columns if c != key]
     order = F.coalesce(F.col(version), F.lit(_OLDEST))
-    return (df.groupBy(key)
-            .agg(F.max_by(F.struct(*rest), order).alias("_row"))
-            .select(key, *[F.col(f"_row.{c}").alias(c) for c in rest]))
+    newest = df.groupBy(key).agg(F.max(order).alias("_version"))
+    rows = df if where is None else df.filter(where)
+    return (rows.withColumn("_version", order)
+            .join(newest, [key, "_version"], "left_semi")
+            .dropDuplicates([key])
+            .drop("_version"))
 
 
-def distinct_ids(df: DataFrame, key: str = "id") -> DataFrame:
-    """One row per ``key`` for tables whose rows equal in key are copies."""
-    return df.dropDuplicates([key])
+def distinct_ids(df: DataFrame, key: str = "id", where: Column | None = None) -> DataFrame:
+    """One row per ``key`` for tables whose rows equal in key are copies.
+
+    ``where`` is applied first so it reaches the scan; copies pass or fail it together.
+    """
+    rows = df if where is None else df.filter(where)
+    return rows.dropDuplicates([key])
 
 
-def current_stays(tables: Tables) -> DataFrame:
-    """Reservations reduced to the current version of each stay."""
-    return latest_version(tables.reservations)
+def current_stays(tables: Tables, where: Column | None = None) -> DataFrame:
+    """Reservations reduced to the current version of each stay (optionally filtered first)."""
+    return latest_version(tables.reservations, where=where)
 
 
-def bills(tables: Tables) -> DataFrame:
-    return distinct_ids(tables.sales_tickets)
+def bills(tables: Tables, where: Column | None = None) -> DataFrame:
+    return distinct_ids(tables.sales_tickets, where=where)
 
 
 def bill_lines(tables: Tables) -> DataFrame:
