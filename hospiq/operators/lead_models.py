@@ -33,6 +33,12 @@ LIVE_FEATURES = [f"{c}_code" for c in LIVE_CATEGORIES] + ["n_interactions", "n_v
                                                           "budget_max", "project_id_num"]
 
 
+def _numeric_inputs(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Model inputs as doubles, a missing value (for example no creation time) as 0."""
+    present = [c for c in features if c in df.columns]
+    return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in present})
+
+
 class SavedClassifier:
     """A fitted classifier pipeline with its category encoders."""
 
@@ -42,6 +48,7 @@ class SavedClassifier:
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``p``, the probability of the positive class."""
         coded = apply_label_encoders(df, self.encoders, self.categories)
+        coded = _numeric_inputs(coded, self.pipeline.stages[0].getInputCols())
         out = self.pipeline.transform(coded)
         return out.withColumn("p", vector_to_array("probability")[1]).drop("features", "rawPrediction",
                                                                             "probability", "prediction")
@@ -63,7 +70,7 @@ class SavedClassifier:
 
 def _fit(train: DataFrame, categories: Sequence[str], features: Sequence[str], estimator) -> SavedClassifier:
     encoders = fit_label_encoders(train, categories)
-    coded = apply_label_encoders(train, encoders, categories)
+    coded = _numeric_inputs(apply_label_encoders(train, encoders, categories), features)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
     return SavedClassifier(Pipeline(stages=[assembler, estimator]).fit(coded), encoders, categories)
 
@@ -179,7 +186,8 @@ def top_prospects(recency: DataFrame, leads: DataFrame, budget_median: float | N
     gbt = GBTClassifier(labelCol="converted", featuresCol="features", **{**GBT_PARAMS, **params})
     model = _fit(frame.filter(F.col("split") == "train"), PROSPECT_CATEGORIES, PROSPECT_FEATURES, gbt)
     scored = model.predict(frame)
-    return (scored.select("lead_id", "project_name", "source_channel", "status", "interaction_count",
+    return (scored.select("lead_id", "project_name", "source_channel", "status",
+                          F.col("interaction_count").cast("bigint").alias("interaction_count"),
                           F.col("p").alias("probability"))
             .orderBy(F.desc("probability"), "lead_id").limit(k))
 
