@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hospiq.functions.calendar import season_factor, weekday_factor
+from hospiq.functions.calendar import (FACTOR_TYPE, HOLIDAY_FACTOR, is_holiday_window, season_factor,
+                                      weekday_factor)
 from hospiq.functions.numeric import ratio, to_double
 from hospiq.sources.tables import utc_date
 
@@ -125,11 +126,13 @@ def price_stays(stays: DataFrame, rooms: DataFrame, room_types: DataFrame) -> Da
                     F.round(rate * nights, 2).cast("decimal(12,2)").alias("priced_total"))
 
 
-def ticket_totals(bills: DataFrame, lines: DataFrame, tax_rate: str = "0.13") -> DataFrame:
+def ticket_totals(bills: DataFrame, lines: DataFrame, tax_rate: str = "0.13",
+                  include_tip: bool = True) -> DataFrame:
     """Bill subtotal, tax and total recomputed from the lines, with a till check.
 
     Lines are summed per bill before the join, so a bill with many lines
-    sends one row through the shuffle per task.
+    sends one row through the shuffle per task.  ``include_tip=False`` gives
+    the older total of subtotal plus tax.
     """
     line_sums = (lines.filter(F.col("ticket_id").isNotNull())
                  .groupBy(F.col("ticket_id").alias("id"))
@@ -142,7 +145,8 @@ def ticket_totals(bills: DataFrame, lines: DataFrame, tax_rate: str = "0.13") ->
         "id",
         subtotal.alias("subtotal"),
         tax.alias("tax_amount"),
-        (subtotal + tax + F.coalesce(F.col("tip_amount"), F.lit(0))).cast(money).alias("total_amount"),
+        (subtotal + tax + (F.coalesce(F.col("tip_amount"), F.lit(0)) if include_tip else F.lit(0)))
+        .cast(money).alias("total_amount"),
         (subtotal == F.col("till_subtotal")).alias("matches_till"),
     )
 
@@ -156,3 +160,62 @@ def daily_sales(bills: DataFrame) -> DataFrame:
     return agg.select("sale_date", "service_type", "total_tickets", "total_covers",
                       to_double("revenue", 2).alias("total_revenue"),
                       ratio("revenue", "total_tickets", 2).alias("avg_ticket"))
+
+
+# Expected covers per service in the live demand profile: base covers and whether the
+# season and weekday factors apply.
+LIVE_COVERS = {"breakfast": (45, True, False), "lunch": (35, False, False), "dinner": (55, True, True),
+               "bar": (20, False, False), "room_service": (15, False, False)}
+LIVE_OCCUPANCY = ("0.68", "0.35", "0.97")          # base, floor, ceiling
+LIVE_MIN_COVERS = 2
+# Additive demand profile of the older simulator.
+DORMANT_OCCUPANCY = ("0.62", "0.18", "0.10", "0.30", "0.97")   # base, high season, Fri-Sun, floor, ceiling
+DORMANT_RATE = ("1", "0.25", "0.12")                             # base, high season, Fri-Sun
+DORMANT_COVERS = {"breakfast": 60, "lunch": 45, "dinner": 55, "room_service": 20}
+DORMANT_WEEKEND, DORMANT_PEAK, DORMANT_MIN_COVERS = "1.25", "1.20", 5
+
+
+def demand_calendar(series: DataFrame, start: dt.date, end: dt.date, profile: str = "live") -> DataFrame:
+    """One row per series row and day of [start, end] with the demand factors of that day.
+
+    ``live``: season × weekday × holiday factors, expected occupancy
+    0.68 × factors clamped to [0.35, 0.97], and expected covers per service.
+    ``dormant``: the additive profile (high season, Friday to Sunday) with its
+    occupancy, rate factor and covers.
+    """
+    days = series.select("*", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
+    d = F.col("day")
+    dec = FACTOR_TYPE
+    if profile == "live":
+        holiday = is_holiday_window(d)
+        factor = F.when(holiday, F.lit(HOLIDAY_FACTOR).cast(dec)).otherwise(F.lit(1).cast(dec))
+        base, lo, hi = (F.lit(x).cast("decimal(4,2)") for x in LIVE_OCCUPANCY)
+        occ = F.least(F.greatest(base * season_factor(d) * weekday_factor(d) * factor, lo), hi)
+        cols = {"season_factor": season_factor(d), "weekday_factor": weekday_factor(d), "is_holiday": holiday,
+                "expected_occupancy": occ.cast("double")}
+        for svc, (n, seasonal, weekly) in LIVE_COVERS.items():
+            c = F.lit(n).cast("decimal(10,4)")
+            if seasonal:
+                c = c * season_factor(d)
+            if weekly:
+                c = c * weekday_factor(d)
+            cols[f"covers_{svc}"] = F.greatest(F.floor(c), F.lit(LIVE_MIN_COVERS)).cast("int")
+        return days.withColumns(cols)
+    if profile == "dormant":
+        high = F.month(d).isin(12, 1, 2, 7, 8)
+        late_week = F.weekday(d) >= 4
+        b, hs, wk, lo, hi = (F.lit(x).cast("decimal(4,2)") for x in DORMANT_OCCUPANCY)
+        occ = b + F.when(high, hs).otherwise(0) + F.when(late_week, wk).otherwise(0)
+        rb, rh, rw = (F.lit(x).cast("decimal(4,2)") for x in DORMANT_RATE)
+        rate = rb + F.when(high, rh).otherwise(0) + F.when(late_week, rw).otherwise(0)
+        cols = {"is_high_season": high, "is_weekend": late_week,
+                "expected_occupancy": F.least(F.greatest(occ, lo), hi).cast("double"),
+                "rate_factor": rate.cast("double")}
+        peak_months = F.month(d).isin(12, 1, 7, 8)
+        for svc, n in DORMANT_COVERS.items():
+            c = F.lit(n)
+            c = F.when(late_week, F.floor(c * F.lit(DORMANT_WEEKEND).cast("decimal(4,2)"))).otherwise(c)
+            c = F.when(peak_months, F.floor(c * F.lit(DORMANT_PEAK).cast("decimal(4,2)"))).otherwise(c)
+            cols[f"covers_{svc}"] = F.greatest(c, F.lit(DORMANT_MIN_COVERS)).cast("int")
+        return days.withColumns(cols)
+    raise ValueError(f"unknown demand profile {profile!r}")

@@ -38,6 +38,13 @@ def sales_by_day(sales: DataFrame, sale_date: dt.date) -> DataFrame:
             .orderBy(F.desc("total_revenue"), "service_type"))
 
 
+def service_day_sheet(sales: DataFrame, sale_date: dt.date) -> DataFrame:
+    """The mart's raw rows of one day, by service."""
+    return (sales.filter(F.col("sale_date") == F.lit(sale_date))
+            .select("sale_date", "service_type", "total_revenue", "total_covers", "avg_ticket")
+            .orderBy("service_type"))
+
+
 def sales_by_month(sales: DataFrame, year: int = 2024, service_type: str | None = None) -> DataFrame:
     rows = _between(sales, dt.date(year, 1, 1), dt.date(year, 12, 31))
     if service_type is not None:

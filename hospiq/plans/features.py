@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hospiq.operators import evaluation, features, scoring
-from hospiq.plans.common import AS_OF, kpi_mart, sales_mart, tables
+from hospiq.plans.common import AS_OF, kpi_mart, run_dir, sales_mart, tables
+from hospiq.sources import sinks
 from hospiq.sources.tables import bills, current_stays, interactions
 
 LABEL_FIT_BEFORE = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
@@ -122,11 +123,15 @@ def lead_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the rule scores of every lead to the stored prediction log and return the logged batch."""
     s = _rule_scored(spark, data_dir).withColumn("action", scoring.action(F.col("p")))
-    return scoring.prediction_log(
+    batch = scoring.prediction_log(
         s, "lead_rules", LOG_TIME,
         inputs=["lead_id", "source_channel", "interest_level", "n_interactions", "n_visits"],
         outputs=["score", "action"], confidence=F.col("score") / 100)
+    log = f"{run_dir(spark, 'prediction_log')}/predictions_log"
+    sinks.append_table(batch.withColumn("model", F.col("model_name")), log, "model")
+    return spark.read.parquet(log).filter(F.col("prediction_date") == F.lit(LOG_TIME)).select(*batch.columns)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

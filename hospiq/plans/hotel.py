@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hospiq.operators import hotel, marts
 from hospiq.plans.common import (AS_OF, HISTORY_END, HISTORY_START, REPORT_END, REPORT_START, REPORT_YEAR,
                                  kpi_mart, run_dir, tables)
+from hospiq.sources.conform import conform_table
 from hospiq.sources.sinks import publish_mart
 from hospiq.sources.tables import current_stays
 
@@ -107,3 +108,30 @@ def hotel_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     stays = current_stays(t, where=_arrivals(REPORT_START, REPORT_END))
     return hotel.hotel_period_totals(kpi_mart(spark, data_dir), stays, REPORT_START, REPORT_END)
+
+
+LOAD_TIME = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def conform_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily KPI mart with its week-over-week changes, in the stored daily_kpis shape.
+
+    Ids come from a hash of kpi_date, so a reload gives the same ids.
+    """
+    mart = kpi_mart(spark, data_dir)
+    wow = marts.kpis_vs_last_week(mart).select("kpi_date", "adr_vs_lw", "occ_vs_lw")
+    return conform_table(mart.join(wow, "kpi_date"), "daily_kpis", LOAD_TIME, natural_key=["kpi_date"])
+
+
+def demand_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand factors, expected occupancy and expected covers for every hotel and day of the history."""
+    hotels = tables(spark, data_dir).rooms.select("hotel_code").distinct()
+    return marts.demand_calendar(hotels, HISTORY_START, HISTORY_END, "live")
+
+
+def baseline_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar-rule occupancy for the 14 days after the last day of the KPI mart."""
+    from hospiq.operators.baselines import baseline_occupancy as rule
+    last = kpi_mart(spark, data_dir).agg(F.date_add(F.max("kpi_date"), 1).alias("first_day"))
+    return rule(last, "first_day", 14).select("forecast_date", "predicted_occupancy_pct", "day_of_week",
+                                              "confidence")

@@ -66,3 +66,9 @@ def lead_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversion_by_project(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     return realestate.conversion_by_project(t.leads, t.projects)
+
+
+def project_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One project's row of the inventory (project 1)."""
+    t = tables(spark, data_dir)
+    return realestate.project_inventory(t.projects, t.units, project_id=1)

@@ -95,3 +95,17 @@ def best_sales_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def margin_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return restaurant.margin_by_category(tables(spark, data_dir).menu_items)
+
+
+def service_day_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restaurant.service_day_sheet(sales_mart(spark, data_dir), REPORT_END)
+
+
+def baseline_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar-rule revenue per service for the 14 days after the last sale date."""
+    from hospiq.operators.baselines import baseline_sales_revenue
+    sales = sales_mart(spark, data_dir)
+    first = sales.select(F.date_add(F.max("sale_date"), 1)).scalar()
+    grid = sales.select("service_type").distinct().select(
+        "service_type", F.explode(F.sequence(first, F.date_add(first, 13))).alias("forecast_date"))
+    return grid.withColumn("predicted_revenue", baseline_sales_revenue(F.col("service_type"), F.col("forecast_date")))

@@ -39,6 +39,14 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
      .partitionBy(partition_col).parquet(path))
 
 
+def append_table(df: DataFrame, path: str, partition_col: str | None = None) -> None:
+    """Bulk append to a stored table, optionally partitioned (for example by month)."""
+    writer = df.write.mode("append")
+    if partition_col:
+        writer = writer.partitionBy(partition_col)
+    writer.parquet(path)
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """CSV with a header row, replacing earlier output."""
     df.write.mode("overwrite").option("header", True).csv(path)

@@ -251,3 +251,91 @@ def test_menu_margin_zero_price_and_negative(spark):
     assert got == {1: None, 2: -20.0, 3: 66.67}
     top = restaurant.top_margin_products(items).collect()
     assert [r.id for r in top] == [2, 1]  # NULL active is not active; NULL margin sorts last
+
+
+def test_demand_calendar_examples(spark):
+    one = spark.createDataFrame([("H1",)], "hotel_code string")
+    rows = {r.day: r for r in marts.demand_calendar(one, D(2024, 2, 10), D(2024, 3, 4)).collect()}
+    assert rows[D(2024, 2, 10)].expected_occupancy == 0.97  # 0.68 × 1.35 × 1.25 × 1.20 = 1.377, clamped
+    assert rows[D(2024, 3, 4)].expected_occupancy == pytest.approx(0.5168)
+    assert rows[D(2024, 3, 4)].covers_dinner == int(55 * 0.95 * 0.80)
+    dormant = {r.day: r for r in marts.demand_calendar(one, D(2024, 7, 5), D(2024, 7, 5), "dormant").collect()}
+    r = dormant[D(2024, 7, 5)]  # a Friday in July: high season and weekend
+    assert r.expected_occupancy == 0.9 and r.rate_factor == 1.37 and r.covers_breakfast == 90
+
+
+def test_rule_baselines_example(spark):
+    from hospiq.operators.baselines import baseline_occupancy, baseline_sales
+    start = spark.createDataFrame([(D(2024, 2, 10),)], "d date")
+    occ = baseline_occupancy(start, "d", 1).first()
+    assert occ.predicted_occupancy_pct == 90.0 and occ.confidence == "low"
+    sales = {r.service_type: r.predicted_revenue for r in baseline_sales(spark, ["dinner", "other"], D(2024, 2, 10), 1)
+             .collect()}
+    assert sales == {"dinner": 3900.0, "other": 780.0}
+
+
+def test_ticket_totals_example(spark):
+    bills = spark.createDataFrame([(1, Decimal("58.00"), Decimal("5.00")), (2, Decimal("1.00"), None)],
+                                  "id long, subtotal decimal(10,2), tip_amount decimal(10,2)")
+    lines = spark.createDataFrame([(1, 1, 2, Decimal("18.00")), (2, 1, 1, Decimal("22.00")),
+                                   (3, 99, 1, Decimal("5.00"))],  # a line of a bill that does not exist
+                                  "id long, ticket_id long, quantity int, unit_price decimal(10,2)")
+    got = {r.id: r for r in marts.ticket_totals(bills, lines).collect()}
+    assert (got[1].subtotal, got[1].tax_amount, got[1].total_amount) == (Decimal("58.00"), Decimal("7.54"),
+                                                                        Decimal("70.54"))
+    assert got[1].matches_till and not got[2].matches_till and got[2].subtotal == Decimal("0.00")
+    older = {r.id: r for r in marts.ticket_totals(bills, lines, include_tip=False).collect()}
+    assert older[1].total_amount == Decimal("65.54")
+
+
+def test_insert_if_absent_worked_case(spark, tmp_path):
+    from hospiq.sources import sinks
+    target = str(tmp_path / "store")
+    sinks.insert_if_absent(spark, target, spark.createDataFrame([("A", 1)], "k string, v int"), "k", ["v"], ["v"])
+    batch = spark.createDataFrame([("A", 2), ("B", 3), ("B", 4), (None, 5), (None, 6)], "k string, v int")
+    sinks.insert_if_absent(spark, target, batch, "k", ["v"], ["v"])
+    got = sorted((r.k or "", r.v) for r in spark.read.parquet(target).collect())
+    assert got == [("", 5), ("", 6), ("A", 1), ("B", 3)]
+
+
+def test_contract_price_rounds_to_hundreds(spark):
+    leads = spark.createDataFrame([(1, "converted", 7, TS(2024, 5, 1, tzinfo=UTC), None)],
+                                  "id long, status string, project_id long, updated_at timestamp, created_at timestamp")
+    units = spark.createDataFrame([(10, 7, "sold", Decimal("187000.00"))],
+                                  "id long, project_id long, status string, list_price decimal(14,2)")
+    c = realestate.price_contracts(leads, units).first()
+    expected = (Decimal("187000.00") * (1 - c.discount_pct / 100)).quantize(Decimal("1E2"), rounding="ROUND_HALF_UP")
+    assert c.final_price == expected and 0 <= c.discount_pct <= 8
+
+
+def test_conform_fills_defaults_and_keeps_nulls(spark):
+    from hospiq.sources.conform import conform_table
+    df = spark.createDataFrame([(D(2024, 1, 1), None)], "kpi_date date, adr_vs_lw double")
+    r = conform_table(df, "daily_kpis", TS(2025, 1, 1, tzinfo=UTC), natural_key=["kpi_date"]).first()
+    assert r.id is not None and r.adr_vs_lw is None and r.created_at is not None
+    units = conform_table(spark.createDataFrame([(1, "A-1")], "id long, unit_code string"), "units",
+                          TS(2025, 1, 1, tzinfo=UTC)).first()
+    assert units.status == "available" and units.parking_spots == 1 and units.bathrooms == Decimal("1.0")
+
+
+QUESTIONS = [  # invented chat questions, all sent on 2024-03-15
+    ("Ocupación de ayer", "hotel_occupancy", (D(2024, 3, 14), D(2024, 3, 14)), "hotel_kpis_daily"),
+    ("ingresos hotel último mes", "hotel_occupancy", (D(2024, 2, 14), D(2024, 3, 15)), "hotel_kpis_summary"),
+    ("ADR de hoy", "hotel_adr", (D(2024, 3, 15), D(2024, 3, 15)), "hotel_kpis_daily"),
+    ("proximos dias", "hotel_forecast", (D(2024, 2, 14), D(2024, 3, 15)), "unknown"),
+    ("departamento barato", "restaurant_sales", (D(2024, 2, 14), D(2024, 3, 15)), "realestate_funnel"),
+    ("unidades disponibles", "realestate_units", (D(2024, 2, 14), D(2024, 3, 15)), "realestate_units"),
+    ("funnel de leads", "realestate_funnel", (D(2024, 2, 14), D(2024, 3, 15)), "realestate_funnel"),
+    ("ayuda", "help", (D(2024, 2, 14), D(2024, 3, 15)), "unknown"),
+    ("buenos días", "unknown", (D(2024, 2, 14), D(2024, 3, 15)), "unknown"),
+]
+
+
+def test_question_table(spark):
+    msgs = spark.createDataFrame([(i, "s", q, TS(2024, 3, 15, 12, tzinfo=UTC)) for i, (q, *_) in enumerate(QUESTIONS)],
+                                 SCHEMAS["chat_messages"])
+    tags = {r.message_id: r.intent for r in tag_intents(msgs).collect()}
+    periods = {r.message_id: (r.start_date, r.end_date) for r in extract_periods(msgs).collect()}
+    routes = {r.message_id: r.report for r in route_questions(msgs).collect()}
+    for i, (_, intent, period, report) in enumerate(QUESTIONS):
+        assert (tags[i], periods[i], routes[i]) == (intent, period, report), QUESTIONS[i]
