@@ -54,8 +54,9 @@ def _score_table(df: DataFrame, label: str, score: str) -> DataFrame:
 def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
     """False- and true-positive rate at every distinct score threshold (score ≥ t is positive)."""
     s = _score_table(df, label, score)
-    everything = Window.partitionBy()
-    total_pos, total_neg = F.sum("pos").over(everything), F.sum("neg").over(everything)
+    rows = df.filter(F.col(score).isNotNull() & F.col(label).isNotNull())
+    total_pos = rows.select(F.count_if(F.col(label) == 1)).scalar()
+    total_neg = rows.select(F.count_if(F.col(label) != 1)).scalar()
     return s.select(F.col("t").alias("threshold"),
                     F.try_divide((total_neg - F.col("neg_below")).cast("double"), total_neg).alias("fpr"),
                     F.try_divide((total_pos - F.col("pos_below")).cast("double"), total_pos).alias("tpr"))

@@ -104,6 +104,17 @@ def train_lead_gbt(features: DataFrame, path: str | None = None, **params) -> tu
     return out, model
 
 
+def evaluate_lead_model(features: DataFrame, model: SavedClassifier) -> DataFrame:
+    """Holdout AUC and accuracy of a saved classifier on the same stratified split, without refitting."""
+    spark = features.sparkSession
+    frame = stratified_split(live_lead_frame(features), "converted", "lead_id").checkpoint()
+    scored = model.predict(frame.filter(F.col("split") == "test")).checkpoint()
+    auc = roc_auc(scored, "converted", "p").first()[0]
+    samples = frame.filter(F.col("split") == "train").count()
+    return spark.createDataFrame([("lead_gbt", samples, auc, _accuracy(scored))],
+                                 "model_name string, samples bigint, auc_roc double, accuracy double")
+
+
 def score_leads(features: DataFrame, model: SavedClassifier | None) -> DataFrame:
     """Conversion probability (0–100, 1 decimal) with risk and action tiers; rule score without a model."""
     if model is None:

@@ -47,6 +47,11 @@ def sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.daily_sales(bills(tables(spark, data_dir)))
 
 
+# Version of the saved models' inputs; a change of features or encoders takes a new version, so a
+# scoring job never loads a model trained on other inputs.
+MODEL_FORMAT = "v1"
+
+
 def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where the model ``name`` trained on ``data_dir`` is saved, below the shared checkpoint folder.
 
@@ -54,7 +59,7 @@ def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """
     import hashlib
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/hospiq/models/{tag}/{name}"
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/hospiq/models/{MODEL_FORMAT}/{tag}/{name}"
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

@@ -166,8 +166,11 @@ def train_all(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFr
 
     def sales():
         try:
-            out, _ = forecasting.train_sales_forests(sales_mart(spark, data_dir),
-                                                     path=model_path(spark, data_dir, SALES))
+            if reuse and _has_sales_models(spark, data_dir):
+                out = _evaluate_sales(spark, data_dir)
+            else:
+                out, _ = forecasting.train_sales_forests(sales_mart(spark, data_dir),
+                                                         path=model_path(spark, data_dir, SALES))
             return [("restaurant", f"sales_forest_{r['service_type']}", k, r[k], r["samples"], "trained")
                     for r in out.collect() for k in ("mae", "rmse")]
         except NotEnoughData:
@@ -175,8 +178,12 @@ def train_all(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFr
 
     def leads():
         try:
-            out, _ = lead_models.train_lead_gbt(_lead_features(spark, data_dir),
-                                                path=model_path(spark, data_dir, LEADS))
+            saved = lead_model(spark, data_dir, train_if_missing=False) if reuse else None
+            if saved is not None:
+                out = lead_models.evaluate_lead_model(_lead_features(spark, data_dir), saved)
+            else:
+                out, _ = lead_models.train_lead_gbt(_lead_features(spark, data_dir),
+                                                    path=model_path(spark, data_dir, LEADS))
             r = out.first()
             return [("realestate", "lead_gbt", k, r[k], r["samples"], "trained") for k in ("auc_roc", "accuracy")]
         except NotEnoughData:
@@ -187,6 +194,26 @@ def train_all(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFr
                                        "samples bigint, status string")
 
 
+def _has_sales_models(spark: SparkSession, data_dir: str) -> bool:
+    from hospiq.sources.sinks import path_exists
+    return path_exists(spark, f"{model_path(spark, data_dir, SALES)}/_last_values")
+
+
+def _evaluate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout error of the saved sales forests, without refitting."""
+    _, models = _sales_models(spark, data_dir)
+    feats = features.chronological_split(
+        forecasting.sales_features(forecasting.filled_daily_revenue(sales_mart(spark, data_dir))),
+        ["service_type"], "d", test_fraction="0.2")
+    rows = []
+    for service, model in models.items():
+        part = feats.filter(F.col("service_type") == service)
+        m = forecasting.regression_metrics(model.predict(part.filter(F.col("split") == "test")), [], "y",
+                                           "prediction").first()
+        rows.append((service, part.filter(F.col("split") == "train").count(), m["mae"], m["rmse"]))
+    return spark.createDataFrame(rows, "service_type string, samples bigint, mae double, rmse double")
+
+
 def _evaluate_occupancy(kpis: DataFrame, model: SavedRegressor) -> DataFrame:
     feats = features.chronological_split(forecasting.occupancy_features(kpis), [], "d", test_fraction="0.2")
     m = forecasting.regression_metrics(model.predict(feats.filter(F.col("split") == "test")), [], "y", "prediction")
