@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from hospiq.plans import features, hotel, questions, realestate, restaurant
+from hospiq.plans import features, hotel, loads, models, questions, realestate, restaurant, streams
 from hospiq.plans.reference_sql import jobs_with_sql, reference_sql
 from tests.frames import assert_same_rows
 
 JOBS = {}
-for module in (hotel, restaurant, realestate, features, questions):
+for module in (hotel, restaurant, realestate, features, questions, loads, models, streams):
     for name in dir(module):
         fn = getattr(module, name)
         if callable(fn) and getattr(fn, "__module__", None) == module.__name__:
