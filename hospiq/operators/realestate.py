@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hospiq.functions.numeric import dec_mean, dec_sum, ratio, to_double
 from hospiq.functions.ranking import positions_within
+from hospiq.sources.tables import utc_date
 
 STAGES = [(1, "Leads"), (2, "Contactados"), (3, "Calificados"), (4, "Visitas"), (5, "Contratos")]
 
@@ -76,7 +77,7 @@ def price_contracts(leads: DataFrame, units: DataFrame, max_discount_pct: int =
     return pairs.select(
         F.xxhash64("lead_id", "unit_id").alias("id"), "lead_id", "unit_id", "project_id", "list_price",
         discount.alias("discount_pct"), final.alias("final_price"),
-        F.to_date("signed_at").alias("signed_date"), F.lit("signed").alias("status"))
+        utc_date("signed_at").alias("signed_date"), F.lit("signed").alias("status"))
 
 
 def _contract_aggs():
