@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hospiq.functions.calendar import (FACTOR_TYPE, HOLIDAY_FACTOR, is_holiday_window, season_factor,
@@ -83,12 +83,17 @@ def daily_kpis_by_arrival(stays: DataFrame, rooms: DataFrame) -> DataFrame:
     return per_day.select("kpi_date", *_kpi_columns("occupied", "revenue", "rooms"))
 
 
-def compare_with_offset(kpis: DataFrame, days: int, cols: Sequence[str]) -> DataFrame:
-    """Each KPI row joined with the row ``days`` earlier (columns prefixed ``then_``)."""
-    then = kpis.select(F.date_add("kpi_date", days).alias("kpi_date"),
-                       *[F.col(c).alias(f"then_{c}") for c in cols],
-                       F.lit(True).alias("_then_found"))
-    return kpis.join(then, "kpi_date", "left")
+def compare_with_offset(kpis: DataFrame, days: int, cols: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Each KPI row with the values of the row exactly ``days`` earlier (columns prefixed ``then_``).
+
+    A range frame over the day number finds that row, or none when the day is
+    missing, so the mart is read once instead of being joined with itself; the
+    window is partitioned by the series keys and holds one row per day.
+    """
+    w = (Window.partitionBy(*keys).orderBy(F.unix_date("kpi_date"))
+         .rangeBetween(-days, -days))
+    return kpis.withColumns({**{f"then_{c}": F.first(c).over(w) for c in cols},
+                             "_then_found": F.when(F.count(F.lit(1)).over(w) > 0, F.lit(True))})
 
 
 def kpis_vs_last_week(kpis: DataFrame) -> DataFrame:
