@@ -31,6 +31,8 @@ LEAD_FOREST_PARAMS = dict(numTrees=200, maxDepth=8, seed=42)
 LIVE_CATEGORIES = ["source_channel", "interest_level", "unit_type_interest"]
 LIVE_FEATURES = [f"{c}_code" for c in LIVE_CATEGORIES] + ["n_interactions", "n_visits", "funnel_days",
                                                           "budget_max", "project_id_num"]
+# The same inputs under the names a reader of the model knows them by.
+LIVE_FEATURE_NAMES = LIVE_CATEGORIES + ["n_interactions", "n_visits", "funnel_days", "budget_max", "project_id"]
 
 
 def _numeric_inputs(df: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hospiq.operators import features, forecasting, lead_models, restaurant
 from hospiq.operators.forecasting import NotEnoughData, SavedRegressor
-from hospiq.operators.lead_models import (LIVE_CATEGORIES, LIVE_FEATURES, SavedClassifier)
+from hospiq.operators.lead_models import LIVE_CATEGORIES, LIVE_FEATURE_NAMES, SavedClassifier
 from hospiq.plans.common import AS_OF, kpi_mart, model_path, sales_mart, tables
 from hospiq.sources.tables import interactions
 
@@ -226,7 +226,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     last, sales_models = _sales_models(spark, data_dir)
     lead = lead_model(spark, data_dir)
     models = {"occupancy_gbt": (occ.pipeline.stages[-1], occ.features),
-              "lead_gbt": (lead.pipeline.stages[-1], LIVE_FEATURES)}
+              "lead_gbt": (lead.pipeline.stages[-1], LIVE_FEATURE_NAMES)}
     for s, m in sales_models.items():
         models[f"sales_forest_{s}"] = (m.pipeline.stages[-1], m.features)
     return lead_models.feature_importance(spark, models)
