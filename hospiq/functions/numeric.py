@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WIDE = "decimal(38,10)"
-
 
 def col_(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -123,3 +123,16 @@ def classification_report(df: DataFrame, label: str, prediction: str) -> DataFra
                 (F.col("f0") + F.col("f1")) / 2, F.col("n")),
             row("weighted avg", wmean("p0", "p1"), wmean("r0", "r1"), wmean("f0", "f1"), F.col("n"))]
     return c.select(F.inline(F.array(*rows)))
+
+
+def importance_matrix(importances: DataFrame, prefix: str = "sales_forest_") -> DataFrame:
+    """Feature × service table of the per-service models' importances (0 where a model lacks a feature).
+
+    ``importances`` has (model_name, feature, importance); models named
+    ``prefix + service`` become one column each.
+    """
+    rows = (importances.filter(F.col("model_name").startswith(prefix))
+            .withColumn("service_type", F.expr(f"substring(model_name, {len(prefix) + 1})")))
+    services = sorted(r[0] for r in rows.select("service_type").distinct().collect())
+    wide = rows.groupBy("feature").pivot("service_type", services).agg(F.first("importance"))
+    return wide.select("feature", *[F.coalesce(F.col(s), F.lit(0.0)).alias(s) for s in services])

@@ -106,21 +106,6 @@ def standardize(df: DataFrame, keys: Sequence[str], cols: Sequence[str], is_trai
     return df.withColumns(out)
 
 
-def scaler_stats(train: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row of training means and population deviations, to store beside a model."""
-    return train.agg(*[F.avg(c).alias(f"mean_{c}") for c in cols],
-                     *[F.stddev_pop(c).alias(f"sd_{c}") for c in cols])
-
-
-def apply_scaler(df: DataFrame, stats: dict[str, float], cols: Sequence[str]) -> DataFrame:
-    """Standardise with stored statistics (a zero deviation divides by 1)."""
-    out = {}
-    for c in cols:
-        sd = stats[f"sd_{c}"] or 1.0
-        out[c] = (F.col(c) - F.lit(stats[f"mean_{c}"])) / F.lit(sd if sd != 0 else 1.0)
-    return df.withColumns(out)
-
-
 def _interaction_summary(interactions: DataFrame) -> DataFrame:
     return (interactions.filter(F.col("lead_id").isNotNull()).groupBy("lead_id")
             .agg(F.count("*").alias("n_interactions"),

@@ -20,7 +20,6 @@ from hospiq.functions.numeric import ratio, to_double
 from hospiq.sources.tables import utc_date
 
 CANCELLED = ("cancelled", "no_show")
-KPI_COLUMNS = ["kpi_date", "total_rooms", "occupied_rooms", "occupancy_rate", "adr", "revpar", "total_revenue"]
 
 
 def valid_stays(stays: DataFrame) -> DataFrame:

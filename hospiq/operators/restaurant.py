@@ -82,10 +82,6 @@ def sales_trend(sales: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
             .orderBy("sale_date"))
 
 
-PRODUCT_COLUMNS = ["id", "name", "service_type", "sale_price", "cost_price", "margin_pct", "units_sold",
-                   "quantity_sold", "total_revenue", "is_fallback"]
-
-
 def top_margin_products(menu_items: DataFrame, limit: int = 10) -> DataFrame:
     """Active items with the highest margin, in the top-products shape with zero sales."""
     return (menu_items.filter(F.col("active") == F.lit(True))

@@ -230,3 +230,9 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     for s, m in sales_models.items():
         models[f"sales_forest_{s}"] = (m.pipeline.stages[-1], m.features)
     return lead_models.feature_importance(spark, models)
+
+
+def feature_importance_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importances of the per-service sales forests as a feature × service table."""
+    from hospiq.operators.evaluation import importance_matrix
+    return importance_matrix(feature_importance(spark, data_dir))
