@@ -3,7 +3,10 @@
 Sources are folders of Parquet files read with the declared schema; each new
 file is new data.  Repeated rows (client retries, reloads) are copies that
 arrive together, so they are dropped with ``dropDuplicatesWithinWatermark``,
-whose state only covers the watermark delay.  Running aggregates live in the
+whose state only covers the watermark delay.  The watermark is on the arrival
+time (upload time), and its delay is also how far out of order a row may
+arrive before it counts as late, so the delays are generous (days) while the
+state stays bounded.  Running aggregates live in the
 state store; each micro-batch's updated rows are merged into the stored table
 by replacing the touched partitions, which makes a replayed batch harmless.
 """

@@ -17,7 +17,7 @@ from hospiq.streaming.common import merge_updates, read_stream, run_available
 
 
 def stream_daily_sales(spark: SparkSession, source: str, store: str, checkpoint: str,
-                       files_per_batch: int | None = None, dedup_delay: str = "1 day") -> DataFrame:
+                       files_per_batch: int | None = None, dedup_delay: str = "7 days") -> DataFrame:
     """Process all bills available in ``source`` into the mart at ``store``; return the mart."""
     bills = (read_stream(spark, source, "sales_tickets", files_per_batch)
              .withWatermark("created_at", dedup_delay)

@@ -14,7 +14,7 @@ from hospiq.streaming.common import read_stream, run_available
 
 
 def stream_intent_tagging(spark: SparkSession, source: str, store: str, checkpoint: str,
-                          files_per_batch: int | None = None, dedup_delay: str = "1 hour",
+                          files_per_batch: int | None = None, dedup_delay: str = "1 day",
                           rules=INTENT_RULES) -> DataFrame:
     messages = (read_stream(spark, source, "chat_messages", files_per_batch)
                 .withWatermark("sent_at", dedup_delay)

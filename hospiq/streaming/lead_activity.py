@@ -13,7 +13,7 @@ from hospiq.streaming.common import key_bucket, merge_updates, read_stream, run_
 
 
 def stream_lead_activity(spark: SparkSession, source: str, store: str, checkpoint: str,
-                         files_per_batch: int | None = None, dedup_delay: str = "1 day") -> DataFrame:
+                         files_per_batch: int | None = None, dedup_delay: str = "7 days") -> DataFrame:
     contacts = (read_stream(spark, source, "interactions", files_per_batch)
                 .withWatermark("created_at", dedup_delay)
                 .dropDuplicatesWithinWatermark(["id"])
