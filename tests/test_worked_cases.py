@@ -339,3 +339,52 @@ def test_question_table(spark):
     routes = {r.message_id: r.report for r in route_questions(msgs).collect()}
     for i, (_, intent, period, report) in enumerate(QUESTIONS):
         assert (tags[i], periods[i], routes[i]) == (intent, period, report), QUESTIONS[i]
+
+
+def _kpis(spark, rows):
+    return spark.createDataFrame(rows, "kpi_date date, occupancy_rate double, adr double, revpar double, "
+                                       "total_revenue double")
+
+
+def test_year_ago_is_365_days_across_leap_day(spark):
+    kpis = _kpis(spark, [(D(2023, 3, 2), 40.0, 100.0, 40.0, 400.0), (D(2024, 3, 1), 50.0, 110.0, 55.0, 500.0),
+                         (D(2023, 3, 1), 10.0, 10.0, 1.0, 10.0)])
+    r = {x.kpi_date: x for x in hotel.hotel_daily_kpis(kpis).collect()}[D(2024, 3, 1)]
+    assert (r.occupancy_rate_delta, r.adr_delta, r.revenue_delta_pct) == (10.0, 10.0, 25.0)
+
+
+def test_summaries_with_an_empty_current_window(spark):
+    kpis = _kpis(spark, [(D(2024, 11, 15), 40.0, 100.0, 40.0, 100.0)])
+    rows = {r.kpi: r for r in hotel.hotel_kpi_summary(kpis, D(2025, 1, 1)).collect()}
+    assert rows["revenue"].value == 0.0 and rows["revenue"].delta_pct is None
+    sales = spark.createDataFrame([(D(2024, 11, 15), "bar", 1, 1, 100.0, 100.0)],
+                                  "sale_date date, service_type string, total_tickets long, total_covers long, "
+                                  "total_revenue double, avg_ticket double")
+    r = restaurant.sales_summary(sales, D(2025, 1, 1)).first()
+    assert r.total_revenue == 0.0 and r.avg_ticket == 0.0 and r.revenue_vs_prev_period_pct == -100.0
+
+
+def _menu(spark):
+    return spark.createDataFrame([(1, 1, "espresso", None, Decimal("4.00"), Decimal("1.00"), "bar", True, None),
+                                  (2, 1, "soup", None, Decimal("10.00"), Decimal("2.00"), "lunch", True, None)],
+                                 SCHEMAS["menu_items"])
+
+
+def test_top_products_counts_lines_and_quantities(spark):
+    bills = spark.createDataFrame([(7, TS(2024, 11, 20, tzinfo=UTC))], "id long, sale_datetime timestamp")
+    lines = spark.createDataFrame([(1, 7, 1, 3, Decimal("12.00")), (2, 7, 1, 2, Decimal("8.00"))],
+                                  "id long, ticket_id long, menu_item_id long, quantity int, total_price decimal(10,2)")
+    r = restaurant.top_products(lines, _menu(spark), bills, TS(2024, 12, 1, tzinfo=UTC)).first()
+    assert (r.id, r.units_sold, r.quantity_sold, r.total_revenue, r.is_fallback) == (1, 2, 5, 20.0, False)
+    # Nothing sold for lunch: the fallback lists top-margin items of every service.
+    rows = restaurant.top_products(lines, _menu(spark), bills, TS(2024, 12, 1, tzinfo=UTC), service_type="lunch").collect()
+    assert [r.id for r in rows] == [2, 1] and all(r.is_fallback for r in rows)
+
+
+def test_project_zero_is_a_filter(spark):
+    leads = spark.createDataFrame([(1, "new", 0), (2, "new", 5), (3, "converted", None)],
+                                  "id long, status string, project_id long")
+    inter = spark.createDataFrame([], "id long, lead_id long, interaction_type string")
+    only_zero = realestate.lead_funnel(leads, inter, project_id=0).filter("stage_order = 1").first()
+    everyone = realestate.lead_funnel(leads, inter).filter("stage_order = 1").first()
+    assert only_zero.lead_count == 1 and everyone.lead_count == 3
