@@ -54,26 +54,30 @@ def lead_sources(leads: DataFrame, project_id: int | None = None) -> DataFrame:
             .orderBy(F.desc("conversion_rate_pct"), "source_channel"))
 
 
-def price_contracts(leads: DataFrame, units: DataFrame, max_discount_pct: int = 8) -> DataFrame:
+def price_contracts(leads: DataFrame, units: DataFrame, max_discount_pct: int = 8,
+                    unit_statuses: tuple[str, ...] = ("sold", "reserved"), price_scale: int = -2) -> DataFrame:
     """Sale contracts: converted leads paired one-to-one with sold or reserved units of their project.
 
     Within a project, leads in order of conversion (updated_at, id) meet units
     in id order; pairing is an equi-join on (project, position), never all
     pairs.  Each contract gets a deterministic discount of 0 to
     ``max_discount_pct`` percent (two decimals) from a hash of lead and unit,
-    and the final price is the discounted list price to the nearest 100.
+    and the final price is the discounted list price rounded to
+    ``price_scale`` digits: the nearest 100 by default; the older rule pairs
+    sold units only (``unit_statuses=("sold",)``) and prices to the cent
+    (``price_scale=2``).
     """
     buyers = (leads.filter((F.col("status") == "converted") & F.col("project_id").isNotNull())
               .select(F.col("id").alias("lead_id"), "project_id",
                       F.coalesce("updated_at", "created_at").alias("signed_at")))
-    stock = (units.filter(F.col("status").isin("sold", "reserved") & F.col("project_id").isNotNull())
+    stock = (units.filter(F.col("status").isin(*unit_statuses) & F.col("project_id").isNotNull())
              .select(F.col("id").alias("unit_id"), "project_id", "list_price"))
     b = positions_within(buyers, ["project_id"], ["signed_at", "lead_id"])
     u = positions_within(stock, ["project_id"], ["unit_id"])
     pairs = b.join(u, ["project_id", "position"])
     discount = (F.pmod(F.xxhash64("lead_id", "unit_id"), F.lit(max_discount_pct * 100 + 1)) / 100
                 ).cast("decimal(5,2)")
-    final = F.round(F.col("list_price") * (F.lit(1) - discount / 100), -2).cast("decimal(14,2)")
+    final = F.round(F.col("list_price") * (F.lit(1) - discount / 100), price_scale).cast("decimal(14,2)")
     return pairs.select(
         F.xxhash64("lead_id", "unit_id").alias("id"), "lead_id", "unit_id", "project_id", "list_price",
         discount.alias("discount_pct"), final.alias("final_price"),

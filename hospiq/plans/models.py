@@ -143,13 +143,17 @@ def stratified_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- all models
 
-def train_all(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
+def train_all(spark: SparkSession, data_dir: str, reuse: bool = False, family: str = "live") -> DataFrame:
     """Retrain (or, with ``reuse``, reload and evaluate) the hotel, restaurant and lead models.
 
     The three domains train concurrently.  One row per (domain, model,
-    metric); a domain with too little data is reported as 'insufficient_data'
-    without failing the others.
+    metric); in the live family a domain with too little data is reported as
+    'insufficient_data' without failing the others.  ``family='older'`` runs
+    the ridge occupancy and sales models and the balanced lead forest, and
+    skips a domain with too little data.
     """
+    if family == "older":
+        return _train_older_family(spark, data_dir)
     kpis = kpi_mart(spark, data_dir)
 
     def hotel():
@@ -194,6 +198,33 @@ def train_all(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFr
                                        "samples bigint, status string")
 
 
+def _train_older_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    def hotel():
+        try:
+            r = forecasting.forecast_occupancy_ridge(kpi_mart(spark, data_dir), 14).first()
+            return [("hotel", "occupancy_ridge", k, r[k], None, "trained") for k in ("train_rmse", "train_mae")]
+        except NotEnoughData:
+            return []
+
+    def sales():
+        try:
+            r = forecasting.forecast_sales_ridge(sales_mart(spark, data_dir), 14).first()
+            return [("restaurant", "sales_ridge", k, r[k], None, "trained") for k in ("train_rmse", "train_mae")]
+        except NotEnoughData:
+            return []
+
+    def leads():
+        try:
+            r = lead_forest(spark, data_dir).select("holdout_auc").first()
+            return [("realestate", "lead_forest", "holdout_auc", r["holdout_auc"], None, "trained")]
+        except NotEnoughData:
+            return []
+
+    rows = [row for part in forecasting.run_concurrently([hotel, sales, leads]) for row in part]
+    return spark.createDataFrame(rows, "domain string, model_name string, metric string, value double, "
+                                       "samples bigint, status string")
+
+
 def _has_sales_models(spark: SparkSession, data_dir: str) -> bool:
     from hospiq.sources.sinks import path_exists
     return path_exists(spark, f"{model_path(spark, data_dir, SALES)}/_last_values")
@@ -236,3 +267,8 @@ def feature_importance_by_service(spark: SparkSession, data_dir: str) -> DataFra
     """Importances of the per-service sales forests as a feature × service table."""
     from hospiq.operators.evaluation import importance_matrix
     return importance_matrix(feature_importance(spark, data_dir))
+
+
+def train_all_older(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The older model family in one run: ridge occupancy and sales models and the balanced lead forest."""
+    return train_all(spark, data_dir, family="older")
