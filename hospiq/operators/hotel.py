@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hospiq.functions.numeric import dec, dec_mean, dec_sum, pct_change, ratio, to_double
 from hospiq.operators.marts import compare_with_offset, valid_stays
+from hospiq.sources.tables import utc_date
 
 DAY = dt.timedelta(days=1)
 
@@ -240,3 +241,18 @@ def hotel_period_totals(kpis: DataFrame, stays: DataFrame, start: dt.date, end:
                     to_double(dec_mean("revpar"), 2).alias("avg_revpar"),
                     to_double(F.max(dec("occupancy_rate")), 2).alias("max_occupancy"),
                     to_double(dec_sum("total_revenue"), 2).alias("total_revenue")).withColumn("stays", stay_count)
+
+
+def status_changes(reservations: DataFrame) -> DataFrame:
+    """Status transitions between consecutive versions of each stay, counted per day of the change.
+
+    Exact copies (same id and update time) collapse first; each stay's few
+    versions are ordered by update time in a window partitioned by stay id.
+    """
+    versions = reservations.select("id", "status", "updated_at").dropDuplicates(["id", "updated_at"])
+    w = Window.partitionBy("id").orderBy(F.col("updated_at").asc_nulls_first())
+    steps = versions.withColumn("old_status", F.lag("status").over(w)).withColumn("_n", F.row_number().over(w))
+    changed = steps.filter((F.col("_n") > 1) & ~F.col("old_status").eqNullSafe(F.col("status")))
+    return (changed.groupBy(utc_date("updated_at").alias("change_date"), "old_status",
+                            F.col("status").alias("new_status"))
+            .agg(F.count("*").alias("stays")))

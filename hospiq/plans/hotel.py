@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hospiq.operators import hotel, marts
 from hospiq.plans.common import (AS_OF, HISTORY_END, HISTORY_START, REPORT_END, REPORT_START, REPORT_YEAR,
-                                 kpi_mart, run_dir, tables)
+                                 covers_history, kpi_mart, run_dir, tables)
 from hospiq.sources.conform import conform_table
 from hospiq.sources.sinks import publish_mart
 from hospiq.sources.tables import current_stays
@@ -135,3 +135,15 @@ def baseline_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     last = kpi_mart(spark, data_dir).agg(F.date_add(F.max("kpi_date"), 1).alias("first_day"))
     return rule(last, "first_day", 14).select("forecast_date", "predicted_occupancy_pct", "day_of_week",
                                               "confidence")
+
+
+def build_daily_kpis_by_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily KPI mart per room type: a stay counts for the type of its room."""
+    t = tables(spark, data_dir)
+    return marts.daily_kpis(current_stays(t, where=covers_history()), t.rooms, HISTORY_START, HISTORY_END,
+                            keys=("room_type_id",))
+
+
+def status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stays changed from one status to another on each day (for example confirmed to cancelled)."""
+    return hotel.status_changes(tables(spark, data_dir).reservations)

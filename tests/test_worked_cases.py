@@ -388,3 +388,17 @@ def test_project_zero_is_a_filter(spark):
     only_zero = realestate.lead_funnel(leads, inter, project_id=0).filter("stage_order = 1").first()
     everyone = realestate.lead_funnel(leads, inter).filter("stage_order = 1").first()
     assert only_zero.lead_count == 1 and everyone.lead_count == 3
+
+
+def test_status_changes_between_versions(spark):
+    t1, t2, t3 = (TS(2024, 1, d, 12, tzinfo=UTC) for d in (1, 2, 3))
+    stays = _stays(spark, [
+        (1, "ota", "confirmed", D(2024, 3, 1), D(2024, 3, 2), "1.00", "1.00", t1, 1),
+        (1, "ota", "cancelled", D(2024, 3, 1), D(2024, 3, 2), "1.00", "1.00", t2, 1),
+        (1, "ota", "cancelled", D(2024, 3, 1), D(2024, 3, 2), "1.00", "1.00", t2, 1),  # a copy
+        (1, "ota", "cancelled", D(2024, 3, 1), D(2024, 3, 2), "1.00", "1.00", t3, 1),  # no change
+        (2, "ota", "confirmed", D(2024, 3, 1), D(2024, 3, 2), "1.00", "1.00", t1, 1),
+        (2, "ota", None, D(2024, 3, 1), D(2024, 3, 2), "1.00", "1.00", t3, 1),
+    ])
+    got = sorted(tuple(r) for r in hotel.status_changes(stays).collect())
+    assert got == [(D(2024, 1, 2), "confirmed", "cancelled", 1), (D(2024, 1, 3), "confirmed", None, 1)]
