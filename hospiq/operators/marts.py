@@ -134,13 +134,17 @@ def ticket_totals(bills: DataFrame, lines: DataFrame, tax_rate: str = "0.13",
                   include_tip: bool = True) -> DataFrame:
     """Bill subtotal, tax and total recomputed from the lines, with a till check.
 
-    Lines are summed per bill before the join, so a bill with many lines
-    sends one row through the shuffle per task.  ``include_tip=False`` gives
-    the older total of subtotal plus tax.
+    ``lines`` may still hold repeated copies of a line.  Lines are shuffled
+    once by bill: copies collapse and the bill's lines are summed inside that
+    partitioning, so no second shuffle is needed before the join with the
+    bills.  ``include_tip=False`` gives the older total of subtotal plus tax.
     """
     line_sums = (lines.filter(F.col("ticket_id").isNotNull())
+                 .select("ticket_id", "id", (F.col("unit_price") * F.col("quantity")).alias("amount"))
+                 .repartition("ticket_id")
+                 .dropDuplicates(["ticket_id", "id"])
                  .groupBy(F.col("ticket_id").alias("id"))
-                 .agg(F.sum(F.col("unit_price") * F.col("quantity")).alias("line_subtotal")))
+                 .agg(F.sum("amount").alias("line_subtotal")))
     money = "decimal(18,2)"
     j = bills.select("id", F.col("subtotal").alias("till_subtotal"), "tip_amount").join(line_sums, "id", "left")
     subtotal = F.coalesce(F.col("line_subtotal"), F.lit(0)).cast(money)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hospiq.operators import marts, restaurant
 from hospiq.plans.common import AS_OF, REPORT_END, REPORT_START, REPORT_YEAR, run_dir, sales_mart, tables
 from hospiq.sources.sinks import publish_mart
-from hospiq.sources.tables import bill_lines, bills
+from hospiq.sources.tables import bills, distinct_ids
 
 TOP_PRODUCTS_AS_OF = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
 
@@ -25,8 +25,9 @@ def menu_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bill totals from the lines; line copies collapse inside the operator's shuffle by bill."""
     t = tables(spark, data_dir)
-    return marts.ticket_totals(bills(t), bill_lines(t))
+    return marts.ticket_totals(bills(t), t.ticket_lines)
 
 
 def sales_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,10 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     cutoff = TOP_PRODUCTS_AS_OF - dt.timedelta(days=30)
     recent = bills(t, where=F.col("sale_datetime") >= F.lit(cutoff))
-    return restaurant.top_products(bill_lines(t), t.menu_items, recent, TOP_PRODUCTS_AS_OF, 30, None, 10)
+    # Line copies are identical, so lines are narrowed to the recent bills before they collapse.
+    recent_ids = recent.select(F.col("id").alias("ticket_id"))
+    lines = distinct_ids(t.ticket_lines.join(recent_ids, "ticket_id", "left_semi"))
+    return restaurant.top_products(lines, t.menu_items, recent, TOP_PRODUCTS_AS_OF, 30, None, 10)
 
 
 def top_margin_products(spark: SparkSession, data_dir: str) -> DataFrame:
