@@ -134,15 +134,15 @@ def ticket_totals(bills: DataFrame, lines: DataFrame, tax_rate: str = "0.13",
                   include_tip: bool = True) -> DataFrame:
     """Bill subtotal, tax and total recomputed from the lines, with a till check.
 
-    ``lines`` may still hold repeated copies of a line.  Lines are shuffled
-    once by bill: copies collapse and the bill's lines are summed inside that
-    partitioning, so no second shuffle is needed before the join with the
-    bills.  ``include_tip=False`` gives the older total of subtotal plus tax.
+    ``lines`` may still hold repeated copies of a line.  Copies collapse by
+    line id (spread evenly whatever the bill), then lines are summed per bill
+    with a map-side partial aggregate, so a bill with a very large share of
+    the lines is still one row per task in the shuffle.  ``include_tip=False``
+    gives the older total of subtotal plus tax.
     """
     line_sums = (lines.filter(F.col("ticket_id").isNotNull())
                  .select("ticket_id", "id", (F.col("unit_price") * F.col("quantity")).alias("amount"))
-                 .repartition("ticket_id")
-                 .dropDuplicates(["ticket_id", "id"])
+                 .dropDuplicates(["id"])
                  .groupBy(F.col("ticket_id").alias("id"))
                  .agg(F.sum("amount").alias("line_subtotal")))
     money = "decimal(18,2)"
