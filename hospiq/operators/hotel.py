@@ -256,3 +256,17 @@ def status_changes(reservations: DataFrame) -> DataFrame:
     return (changed.groupBy(utc_date("updated_at").alias("change_date"), "old_status",
                             F.col("status").alias("new_status"))
             .agg(F.count("*").alias("stays")))
+
+
+def channel_cancellation_rates(stays: DataFrame) -> DataFrame:
+    """Per booking channel and check-in month: stays, and the share that ended cancelled or as a no-show.
+
+    ``stays`` holds one current row per stay; a NULL status counts as neither.
+    """
+    lost = F.col("status").isin("cancelled", "no_show")
+    g = (stays.filter(F.col("checkin_date").isNotNull())
+         .groupBy(normalized_channel().alias("channel"), F.trunc("checkin_date", "month").alias("month_start"))
+         .agg(F.count("*").alias("stays"), F.count_if(F.col("status") == "cancelled").alias("cancelled"),
+              F.count_if(F.col("status") == "no_show").alias("no_shows"), F.count_if(lost).alias("lost")))
+    return g.select("channel", "month_start", "stays", "cancelled", "no_shows",
+                    ratio("lost", "stays", 1, times=100).alias("lost_pct"))

@@ -147,3 +147,8 @@ def build_daily_kpis_by_room_type(spark: SparkSession, data_dir: str) -> DataFra
 def status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stays changed from one status to another on each day (for example confirmed to cancelled)."""
     return hotel.status_changes(tables(spark, data_dir).reservations)
+
+
+def channel_cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellation and no-show share of the current stays per channel and check-in month."""
+    return hotel.channel_cancellation_rates(current_stays(tables(spark, data_dir)))

@@ -402,3 +402,16 @@ def test_status_changes_between_versions(spark):
     ])
     got = sorted(tuple(r) for r in hotel.status_changes(stays).collect())
     assert got == [(D(2024, 1, 2), "confirmed", "cancelled", 1), (D(2024, 1, 3), "confirmed", None, 1)]
+
+
+def test_channel_cancellation_rates(spark):
+    up = TS(2024, 1, 1, tzinfo=UTC)
+    stays = _stays(spark, [
+        (1, "ota", "cancelled", D(2024, 3, 1), D(2024, 3, 2), "1.00", "1.00", up, 1),
+        (2, " OTA", "no_show", D(2024, 3, 9), D(2024, 3, 10), "1.00", "1.00", up, 1),
+        (3, "ota", "confirmed", D(2024, 3, 20), D(2024, 3, 21), "1.00", "1.00", up, 1),
+        (4, "ota", None, D(2024, 4, 2), D(2024, 4, 3), "1.00", "1.00", up, 1),
+    ])
+    got = {(r.channel, r.month_start): (r.stays, r.cancelled, r.no_shows, r.lost_pct)
+           for r in hotel.channel_cancellation_rates(stays).collect()}
+    assert got == {("ota", D(2024, 3, 1)): (3, 1, 1, 66.7), ("ota", D(2024, 4, 1)): (1, 0, 0, 0.0)}
