@@ -18,25 +18,30 @@ KPI_COLUMNS = ["occupancy_rate", "adr", "revpar", "total_revenue"]
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar features of each day of the KPI mart in the hotel model's profile."""
     return features.calendar_features(kpi_mart(spark, data_dir).select("kpi_date"), "kpi_date", "hotel")
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occupancy 7, 14 and 30 days earlier, the series mean where fewer days precede."""
     k = kpi_mart(spark, data_dir).select("kpi_date", "occupancy_rate")
     return features.lag_features(k, [], "kpi_date", "occupancy_rate", [7, 14, 30])
 
 
 def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-row moving means of daily revenue per service in three window forms."""
     s = sales_mart(spark, data_dir).select("service_type", "sale_date", "total_revenue")
     return features.rolling_features(s, ["service_type"], "sale_date", "total_revenue", 7)
 
 
 def max_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ADR and RevPAR divided by their maximum over all days."""
     k = kpi_mart(spark, data_dir).select("kpi_date", "adr", "revpar")
     return features.max_normalize(k, [], ["adr", "revpar"]).select("kpi_date", "adr_norm", "revpar_norm")
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Z-scores of occupancy, ADR and RevPAR fitted on the training days only."""
     k = features.chronological_split(kpi_mart(spark, data_dir), [], "kpi_date", test_fraction="0.2")
     k = k.withColumn("is_train", F.col("split") == "train")
     cols = ["occupancy_rate", "adr", "revpar"]
@@ -44,21 +49,25 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lead_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-lead interaction counts, funnel span, budget and conversion label."""
     t = tables(spark, data_dir)
     return features.lead_activity_features(t.leads, interactions(t))
 
 
 def lead_age_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-lead interaction counts and whole days in the funnel at 2025-01-01."""
     t = tables(spark, data_dir)
     return features.lead_age_features(t.leads, interactions(t), AS_OF)
 
 
 def lead_recency_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-lead interaction count, last contact, project and days since creation and contact."""
     t = tables(spark, data_dir)
     return features.lead_recency_features(t.leads, interactions(t), t.projects)
 
 
 def impute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead attributes with NULLs filled by constants or the exact median budget."""
     leads = tables(spark, data_dir).leads.select(F.col("id").alias("lead_id"), "interest_level",
                                                  "unit_type_interest", "project_id",
                                                  F.col("budget_max").cast("double").alias("budget_max"))
@@ -70,6 +79,7 @@ LEAD_CATEGORIES = ["source_channel", "interest_level", "unit_type_interest"]
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted-order codes of lead categories fitted on leads created before July 2024."""
     leads = tables(spark, data_dir).leads.withColumnRenamed("id", "lead_id")
     train = leads.filter(F.col("created_at") < F.lit(LABEL_FIT_BEFORE))
     out = features.label_encode(train, leads, LEAD_CATEGORIES)
@@ -77,10 +87,12 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and quartiles of the daily KPIs."""
     return features.describe_features(kpi_mart(spark, data_dir), KPI_COLUMNS)
 
 
 def describe_features_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary with sketch quartiles of bill totals and nightly rates over the fact tables."""
     t = tables(spark, data_dir)
     b = bills(t).select(F.lit("bill_total").alias("feature"), F.col("total_amount").cast("double").alias("x"))
     s = current_stays(t).select(F.lit("stay_rate").alias("feature"),
@@ -89,6 +101,7 @@ def describe_features_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test labels per service series, the latest fifth testing."""
     s = sales_mart(spark, data_dir).select("service_type", "sale_date")
     return features.chronological_split(s, ["service_type"], "sale_date", test_fraction="0.2")
 
@@ -99,11 +112,13 @@ def _labelled_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 80/20 split of leads that keeps the conversion ratio in both parts."""
     return features.stratified_split(_labelled_leads(spark, data_dir), "converted", "lead_id", "0.2", 42).select(
         "lead_id", "converted", "split")
 
 
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-balancing weight of each lead for the conversion label."""
     return features.balanced_weights(_labelled_leads(spark, data_dir), "converted").select(
         "lead_id", "converted", "weight")
 
@@ -115,10 +130,12 @@ def _rule_scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_leads_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Additive rule score and recommended action of every lead."""
     return scoring.score_leads_by_rules(lead_activity_features(spark, data_dir))
 
 
 def lead_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk level, action, older priority and colour band of every lead's rule score."""
     return scoring.lead_tiers(score_leads_by_rules(spark, data_dir))
 
 
@@ -142,10 +159,12 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC AUC and accuracy of the rule score against conversion."""
     return evaluation.classifier_metrics(_rule_scored(spark, data_dir), "converted", "p")
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """False- and true-positive rates at every distinct rule-score threshold."""
     return evaluation.roc_curve(_rule_scored(spark, data_dir), "converted", "p")
 
 
@@ -154,8 +173,10 @@ def _rule_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts per actual and predicted conversion class of the rule score."""
     return evaluation.confusion_matrix(_rule_predicted(spark, data_dir), "converted", "predicted")
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support per class of the rule score."""
     return evaluation.classification_report(_rule_predicted(spark, data_dir), "converted", "predicted")

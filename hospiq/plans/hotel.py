@@ -21,37 +21,45 @@ def build_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_daily_kpis_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The older KPI mart: every current stay, any status, counts on its arrival day only."""
     t = tables(spark, data_dir)
     return marts.daily_kpis_by_arrival(current_stays(t), t.rooms)
 
 
 def build_daily_kpis_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily KPI mart per hotel of the chain, every hotel and every day of the history."""
     t = tables(spark, data_dir)
     return marts.daily_kpis(current_stays(t), t.rooms, HISTORY_START, HISTORY_END, keys=("hotel_code",))
 
 
 def kpis_vs_last_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week-over-week percent change of ADR and occupancy for each day of the KPI mart."""
     return marts.kpis_vs_last_week(kpi_mart(spark, data_dir))
 
 
 def price_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current stays repriced from their room type's base rate and the check-in day's demand factors."""
     t = tables(spark, data_dir)
     return marts.price_stays(current_stays(t), t.rooms, t.room_types)
 
 
 def hotel_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's KPIs with their change against the same date 365 days earlier."""
     return hotel.hotel_daily_kpis(kpi_mart(spark, data_dir))
 
 
 def hotel_kpi_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily KPIs of the reporting year, in date order."""
     return hotel.hotel_kpi_range(kpi_mart(spark, data_dir), REPORT_START, REPORT_END)
 
 
 def hotel_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly means, revenue and occupancy extremes of the reporting year."""
     return hotel.hotel_monthly_kpis(kpi_mart(spark, data_dir), REPORT_YEAR)
 
 
 def hotel_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last 30 days of KPIs against the 30 before, one row per KPI."""
     return hotel.hotel_kpi_summary(kpi_mart(spark, data_dir), AS_OF)
 
 
@@ -61,6 +69,7 @@ def _arrivals(start: dt.date, end: dt.date):
 
 
 def hotel_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid 2024 arrivals per booking channel: stays, revenue, revenue share, mean rate and length."""
     stays = current_stays(tables(spark, data_dir), where=_arrivals(REPORT_START, REPORT_END))
     return hotel.hotel_channel_mix(stays, REPORT_START, REPORT_END)
 
@@ -69,42 +78,50 @@ SEARCH = dict(start=dt.date(2024, 6, 1), end=dt.date(2024, 6, 30), channel="ota"
 
 
 def reservation_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First page (100) of June 2024 'ota' stays of guests from BO, newest check-in first."""
     t = tables(spark, data_dir)
     stays = current_stays(t, where=_arrivals(SEARCH["start"], SEARCH["end"]))
     return hotel.reservation_search(stays, t.guests, t.rooms, t.room_types, limit=100, offset=0, **SEARCH)
 
 
 def reservation_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of stays matching the same search before paging."""
     t = tables(spark, data_dir)
     stays = current_stays(t, where=_arrivals(SEARCH["start"], SEARCH["end"]))
     return hotel.reservation_count(stays, t.guests, **SEARCH)
 
 
 def hotel_guest_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 20 guest countries by valid 2024 arrivals, with revenue and mean nightly rate."""
     t = tables(spark, data_dir)
     stays = current_stays(t, where=_arrivals(REPORT_START, REPORT_END))
     return hotel.hotel_guest_countries(stays, t.guests, REPORT_START, REPORT_END)
 
 
 def room_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rooms with their room type's details, by room number."""
     t = tables(spark, data_dir)
     return hotel.room_catalog(t.rooms, t.room_types)
 
 
 def room_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rooms per room type by current status, types without rooms included."""
     t = tables(spark, data_dir)
     return hotel.room_availability(t.room_types, t.rooms)
 
 
 def occupancy_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, highest and lowest occupancy of December 2024 and its number of days."""
     return hotel.occupancy_stats(kpi_mart(spark, data_dir), dt.date(2024, 12, 1), dt.date(2024, 12, 31))
 
 
 def occupancy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean occupancy per month of history and per weekday."""
     return hotel.occupancy_profile(kpi_mart(spark, data_dir))
 
 
 def hotel_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row 2024 summary: mean KPIs, peak occupancy, revenue and confirmed or completed stays."""
     t = tables(spark, data_dir)
     stays = current_stays(t, where=_arrivals(REPORT_START, REPORT_END))
     return hotel.hotel_period_totals(kpi_mart(spark, data_dir), stays, REPORT_START, REPORT_END)

@@ -22,21 +22,25 @@ FIRST_LOAD = ["id", "reservation_code", "guest_id", "room_id", "checkin_date", "
 
 
 def load_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stays into a fresh store: current versions, checked, quarantined, by check-in month."""
     tables(spark, data_dir)
     return loaders.load_reservations(spark, data_dir, run_dir(spark, "load_reservations"))
 
 
 def load_restaurant_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load bills and lines into a fresh store with orphans and incomplete rows set aside."""
     tables(spark, data_dir)
     return loaders.load_restaurant_bills(spark, data_dir, run_dir(spark, "load_restaurant_bills"))
 
 
 def load_sales_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load leads and interactions into a fresh store with each lead's activity summary."""
     tables(spark, data_dir)
     return loaders.load_sales_leads(spark, data_dir, run_dir(spark, "load_sales_leads"))
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of the source schema's rules for every table and rule."""
     t = tables(spark, data_dir)
     return check_constraints(t.get, list(SCHEMAS))
 

@@ -24,11 +24,13 @@ LEADS = "lead_gbt"
 # ----------------------------------------------------------------- occupancy
 
 def train_occupancy_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the boosted occupancy model, save it with its scaler and report holdout error."""
     out, _ = forecasting.train_occupancy_gbt(kpi_mart(spark, data_dir), path=model_path(spark, data_dir, OCCUPANCY))
     return out
 
 
 def occupancy_model(spark: SparkSession, data_dir: str, train_if_missing: bool = True) -> SavedRegressor | None:
+    """The saved occupancy model of this data folder, trained first if none is stored."""
     path = model_path(spark, data_dir, OCCUPANCY)
     model = SavedRegressor.load(spark, path)
     if model is None and train_if_missing:
@@ -37,28 +39,34 @@ def occupancy_model(spark: SparkSession, data_dir: str, train_if_missing: bool =
 
 
 def forecast_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recursive 14-day occupancy forecast from the saved boosted model."""
     return forecasting.forecast_occupancy(kpi_mart(spark, data_dir), occupancy_model(spark, data_dir), 14)
 
 
 def holdout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against one-step-ahead predicted occupancy over the test days."""
     return forecasting.holdout_comparison(kpi_mart(spark, data_dir), occupancy_model(spark, data_dir))
 
 
 def time_series_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expanding-window validation of the occupancy model over five folds."""
     return forecasting.time_series_cv(kpi_mart(spark, data_dir), 5)
 
 
 def forecast_occupancy_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge occupancy model on complete days and its recursive 14-day forecast."""
     return forecasting.forecast_occupancy_ridge(kpi_mart(spark, data_dir), 14)
 
 
 def forecast_occupancy_with_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted model with lag 1 and previous-day rate features, forecast on the 0-1 scale."""
     return forecasting.forecast_occupancy_with_rates(kpi_mart(spark, data_dir), 14)
 
 
 # ----------------------------------------------------------------- restaurant
 
 def train_sales_forests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train one forest per restaurant service, save them with their last values, report error."""
     out, _ = forecasting.train_sales_forests(sales_mart(spark, data_dir), path=model_path(spark, data_dir, SALES))
     return out
 
@@ -77,15 +85,18 @@ def _sales_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
 
 
 def forecast_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """14-day revenue forecast per service from the saved forests, with the daily total."""
     last, models = _sales_models(spark, data_dir)
     return forecasting.forecast_sales(last, models, 14)
 
 
 def forecast_sales_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge model on total daily revenue and its recursive 14-day forecast."""
     return forecasting.forecast_sales_ridge(sales_mart(spark, data_dir), 14)
 
 
 def backtest_sales_forests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest of a forest per service on the zero-filled revenue pivot."""
     pivot = restaurant.revenue_pivot(sales_mart(spark, data_dir))
     services = list(restaurant.SERVICES)
     long = pivot.select(F.col("sale_date").alias("d"),
@@ -102,11 +113,13 @@ def _lead_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_lead_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the boosted lead classifier, save it with its encoders, report AUC and accuracy."""
     out, _ = lead_models.train_lead_gbt(_lead_features(spark, data_dir), path=model_path(spark, data_dir, LEADS))
     return out
 
 
 def lead_model(spark: SparkSession, data_dir: str, train_if_missing: bool = True) -> SavedClassifier | None:
+    """The saved lead classifier of this data folder, trained first if none is stored."""
     path = model_path(spark, data_dir, LEADS)
     model = SavedClassifier.load(path, LIVE_CATEGORIES)
     if model is None and train_if_missing:
@@ -115,21 +128,25 @@ def lead_model(spark: SparkSession, data_dir: str, train_if_missing: bool = True
 
 
 def score_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion probability, risk and action of every lead from the saved classifier."""
     return lead_models.score_leads(_lead_features(spark, data_dir), lead_model(spark, data_dir))
 
 
 def rank_active_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest 100 open leads scored and ranked by conversion probability."""
     t = tables(spark, data_dir)
     return lead_models.rank_active_leads(t.leads, interactions(t), lead_model(spark, data_dir), None, 100)
 
 
 def lead_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-balanced forest on lead age features: probability, recommendation, holdout AUC."""
     t = tables(spark, data_dir)
     age = features.lead_age_features(t.leads, interactions(t), AS_OF)
     return lead_models.lead_forest(age, t.leads)
 
 
 def top_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted classifier on recency features: the ten most likely leads."""
     t = tables(spark, data_dir)
     recency = features.lead_recency_features(t.leads, interactions(t), t.projects)
     from hospiq.functions.quantiles import exact_percentile
@@ -138,6 +155,7 @@ def top_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five stratified folds of the lead classifier: AUC per fold, mean and deviation."""
     return lead_models.stratified_cv(_lead_features(spark, data_dir), 5, 42)
 
 
@@ -253,6 +271,7 @@ def _evaluate_occupancy(kpis: DataFrame, model: SavedRegressor) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked feature importances of the saved tree models."""
     occ = occupancy_model(spark, data_dir)
     last, sales_models = _sales_models(spark, data_dir)
     lead = lead_model(spark, data_dir)

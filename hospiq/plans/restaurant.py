@@ -21,6 +21,7 @@ def build_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def menu_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross margin percent of every menu item."""
     return marts.menu_margin(tables(spark, data_dir).menu_items)
 
 
@@ -31,22 +32,27 @@ def ticket_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of 2024-12-31 per service with each service's share of the day."""
     return restaurant.sales_by_day(sales_mart(spark, data_dir), REPORT_END)
 
 
 def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly 2024 sales per service with the unweighted mean ticket."""
     return restaurant.sales_by_month(sales_mart(spark, data_dir), REPORT_YEAR)
 
 
 def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restaurant totals of the last 30 days and the revenue change against the 30 before."""
     return restaurant.sales_summary(sales_mart(spark, data_dir), AS_OF)
 
 
 def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily restaurant revenue over the last 30 days."""
     return restaurant.sales_trend(sales_mart(spark, data_dir), AS_OF, 30)
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten best sellers by revenue since 2024-11-01, or the top-margin items when nothing sold."""
     t = tables(spark, data_dir)
     cutoff = TOP_PRODUCTS_AS_OF - dt.timedelta(days=30)
     recent = bills(t, where=F.col("sale_datetime") >= F.lit(cutoff))
@@ -57,51 +63,63 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_margin_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten active items with the highest margin, in the top-products shape."""
     return restaurant.top_margin_products(tables(spark, data_dir).menu_items, 10)
 
 
 def menu_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every categorised menu item with its margin, by category then margin."""
     return restaurant.menu_catalog(tables(spark, data_dir).menu_items)
 
 
 def sales_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly 2024 revenue, covers and mean ticket per service, weeks from Monday."""
     return restaurant.sales_by_week(sales_mart(spark, data_dir), REPORT_START, REPORT_END)
 
 
 def sales_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2024 revenue, covers, mean ticket and trading days per service."""
     return restaurant.sales_by_service(sales_mart(spark, data_dir), REPORT_START, REPORT_END)
 
 
 def sales_month_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of January 2024 over all services."""
     return restaurant.sales_month_total(sales_mart(spark, data_dir), REPORT_YEAR, 1)
 
 
 def sales_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean 2024 revenue and covers per weekday (Sunday 0)."""
     return restaurant.sales_by_weekday(sales_mart(spark, data_dir), REPORT_START, REPORT_END)
 
 
 def revenue_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue with one column per service, 0.0 where a service did not trade."""
     return restaurant.revenue_pivot(sales_mart(spark, data_dir))
 
 
 def service_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per service summed by month and averaged by weekday on the zero-filled pivot."""
     return restaurant.service_profile(restaurant.revenue_pivot(sales_mart(spark, data_dir)))
 
 
 def sales_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row 2024 summary over the per-service rows."""
     by_service = restaurant.sales_by_service(sales_mart(spark, data_dir), REPORT_START, REPORT_END)
     return restaurant.sales_period_totals(by_service)
 
 
 def best_sales_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-history revenue, tickets and revenue per ticket with the best month."""
     return restaurant.best_sales_month(sales_mart(spark, data_dir))
 
 
 def margin_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean margin per menu category and the mean of those means."""
     return restaurant.margin_by_category(tables(spark, data_dir).menu_items)
 
 
 def service_day_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily sales mart's rows of 2024-12-31 by service."""
     return restaurant.service_day_sheet(sales_mart(spark, data_dir), REPORT_END)
 
 

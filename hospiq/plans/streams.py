@@ -17,12 +17,14 @@ from hospiq.streaming.lead_activity import stream_lead_activity as lead_activity
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the bills into a fresh daily sales mart and return it."""
     tables(spark, data_dir)
     run = run_dir(spark, "stream_daily_sales")
     return daily_sales_stream(spark, table_path(data_dir, "sales_tickets"), f"{run}/mart", f"{run}/checkpoint")
 
 
 def stream_lead_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the interactions into fresh per-lead contact counts and return them."""
     tables(spark, data_dir)
     run = run_dir(spark, "stream_lead_activity")
     return lead_activity_stream(spark, table_path(data_dir, "interactions"), f"{run}/activity",
@@ -30,6 +32,7 @@ def stream_lead_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_intent_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the chat questions into a fresh table of intent tags and return it."""
     tables(spark, data_dir)
     run = run_dir(spark, "stream_intent_tagging")
     return intent_stream(spark, table_path(data_dir, "chat_messages"), f"{run}/tags", f"{run}/checkpoint")
