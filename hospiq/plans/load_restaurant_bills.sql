@@ -10,7 +10,7 @@ sl AS (SELECT * FROM l WHERE id IS NOT NULL AND quantity IS NOT NULL AND unit_pr
          AND (ticket_id IS NULL OR ticket_id IN (SELECT id FROM sb))
          AND (menu_item_id IS NULL OR menu_item_id IN (SELECT id FROM menu_items))),
 s AS (SELECT ticket_id, count(*) AS n, sum(total_price) AS total FROM sl WHERE ticket_id IS NOT NULL GROUP BY 1)
-SELECT sb.id, sb.ticket_number, sb.sale_datetime, sb.service_type, sb.table_number, sb.covers, sb.subtotal, sb.tax_amount,
-       sb.tip_amount, sb.total_amount, sb.payment_method, sb.guest_id, sb.created_at,
+SELECT sb.id, sb.ticket_number, timezone('UTC', sb.sale_datetime) AS sale_datetime, sb.service_type, sb.table_number, sb.covers, sb.subtotal, sb.tax_amount,
+       sb.tip_amount, sb.total_amount, sb.payment_method, sb.guest_id, timezone('UTC', sb.created_at) AS created_at,
        coalesce(s.n, 0) AS line_count, CAST(coalesce(s.total, 0) AS DECIMAL(18, 2)) AS line_total
 FROM sb LEFT JOIN s ON s.ticket_id = sb.id

@@ -6,5 +6,5 @@ si AS (SELECT * FROM i WHERE id IS NOT NULL AND interaction_type IS NOT NULL AND
          AND (lead_id IS NULL OR lead_id IN (SELECT id FROM l))),
 s AS (SELECT lead_id, count(*) AS n, max(interaction_date) AS last_at FROM si WHERE lead_id IS NOT NULL GROUP BY 1)
 SELECT l.id, lower(trim(l.source_channel)) AS source_channel, l.status, l.project_id,
-       coalesce(s.n, 0) AS n_interactions, s.last_at AS last_interaction_at
+       coalesce(s.n, 0) AS n_interactions, timezone('UTC', s.last_at) AS last_interaction_at
 FROM l LEFT JOIN s ON s.lead_id = l.id

@@ -14,7 +14,8 @@ TABLES = ("room_types", "rooms", "guests", "reservations", "menu_items", "sales_
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # Reference SQL must not depend on the session zone: run it in a zone far from UTC.
+    con.execute("SET TimeZone = 'Asia/Kolkata'")
     for t in TABLES:
         path = Path(data_dir) / f"{t}.parquet"
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
