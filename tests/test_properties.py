@@ -53,3 +53,24 @@ def test_past_only_features_do_not_see_the_future(spark, cut):
         return {r.d: (r.lag_1, r.lag_7, r.mean_7) for r in out.filter(F.col("d") <= F.lit(days[cut + 1])).collect()}
 
     assert past_features(base) == past_features(changed)
+
+
+def test_contract_pairing_is_one_to_one_within_projects(spark, sf001):
+    from hospiq.operators import realestate
+    t = Tables(spark, sf001)
+    c = realestate.price_contracts(t.leads, t.units).collect()
+    assert len({r.lead_id for r in c}) == len(c) == len({r.unit_id for r in c})
+    buyers = {r.project_id: r["count"] for r in t.leads.filter((F.col("status") == "converted")
+                                                                & F.col("project_id").isNotNull())
+              .groupBy("project_id").count().collect()}
+    stock = {r.project_id: r["count"] for r in t.units.filter(F.col("status").isin("sold", "reserved")
+                                                              & F.col("project_id").isNotNull())
+             .groupBy("project_id").count().collect()}
+    per_project = {}
+    for r in c:
+        per_project[r.project_id] = per_project.get(r.project_id, 0) + 1
+    expected = {p: min(buyers[p], stock.get(p, 0)) for p in buyers if min(buyers[p], stock.get(p, 0)) > 0}
+    assert per_project == expected
+    units = {r.id: r.project_id for r in t.units.select("id", "project_id").collect()}
+    assert all(units[r.unit_id] == r.project_id for r in c)
+    assert all(r.final_price % 100 == 0 and 0 <= r.discount_pct <= 8 for r in c)
