@@ -112,3 +112,27 @@ def test_sales_forests_and_forecast(spark, sf001):
                                               F.first("total_predicted_revenue").alias("t")).collect()
     assert len(per_day) == 14 and all(abs(r.s - r.t) < 0.01 * 5 + 1e-6 for r in per_day)
     assert fc.filter(F.col("predicted_revenue") < 0).count() == 0
+
+
+def test_rank_active_leads_takes_the_newest_open_leads(spark, sf001):
+    from hospiq.plans import models as jobs
+    rows = jobs.rank_active_leads(spark, sf001).collect()
+    leads = tables(spark, sf001).leads
+    open_leads = leads.filter(F.col("status").isNotNull() & ~F.col("status").isin("converted", "lost"))
+    newest = [r.id for r in open_leads.orderBy(F.desc("created_at"), "id").limit(100).collect()]
+    assert sorted(r.lead_id for r in rows) == sorted(newest)
+    probs = [r.conversion_probability for r in rows]
+    assert probs == sorted(probs, reverse=True) and all(0 <= p <= 100 for p in probs)
+
+
+def test_lead_forest_outputs_are_consistent(spark, sf001):
+    from hospiq.plans import models as jobs
+    rows = jobs.lead_forest(spark, sf001).collect()
+    assert len(rows) == tables(spark, sf001).leads.count()
+    assert len({r.holdout_auc for r in rows}) == 1 and 0.5 < rows[0].holdout_auc <= 1
+    for r in rows:
+        assert 0 <= r.conversion_probability <= 1
+        assert abs(r.conversion_pct - 100 * r.conversion_probability) <= 0.01
+        tier = ("high_priority" if r.conversion_pct > 65 else "active_follow_up" if r.conversion_pct > 40
+                else "auto_nurture")
+        assert r.recommendation == tier or abs(r.conversion_pct - 65) < 0.01 or abs(r.conversion_pct - 40) < 0.01
