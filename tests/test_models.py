@@ -136,3 +136,22 @@ def test_lead_forest_outputs_are_consistent(spark, sf001):
         tier = ("high_priority" if r.conversion_pct > 65 else "active_follow_up" if r.conversion_pct > 40
                 else "auto_nurture")
         assert r.recommendation == tier or abs(r.conversion_pct - 65) < 0.01 or abs(r.conversion_pct - 40) < 0.01
+
+
+def test_sales_ridge_matches_numpy_and_floors_at_zero(spark, sf001):
+    series = forecasting.daily_total_revenue(sales_mart(spark, sf001))
+    days = [r.d for r in series.orderBy("d").collect()]
+    assert days == [days[0] + dt.timedelta(days=i) for i in range(len(days))]  # no gaps after zero-filling
+    feats = forecasting.RIDGE_CALENDAR + ["lag_7", "mean_7"]
+    df = series.withColumns(forecasting.calendar_columns("d", "ridge"))
+    df = features.lag_features(df, [], "d", "y", [7], fill="none").withColumn(
+        "mean_7", forecasting._full_prev_mean([], "d", "y", 7))
+    train = df.dropna(subset=feats)
+    coef = forecasting.fit_ridge(train, [], feats).first()
+    pdf = train.select(*feats, "y").toPandas()
+    x, y = pdf[feats].to_numpy(float), pdf["y"].to_numpy(float)
+    xc, yc = x - x.mean(0), y - y.mean()
+    w = np.linalg.solve(xc.T @ xc + np.eye(len(feats)), xc.T @ yc)
+    assert [coef[f"w_{f}"] for f in feats] == pytest.approx(list(w), rel=1e-6, abs=1e-9)
+    fc = forecasting.forecast_sales_ridge(sales_mart(spark, sf001), 14).collect()
+    assert len(fc) == 14 and all(r.predicted_revenue_usd >= 0 for r in fc)
