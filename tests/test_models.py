@@ -155,3 +155,11 @@ def test_sales_ridge_matches_numpy_and_floors_at_zero(spark, sf001):
     assert [coef[f"w_{f}"] for f in feats] == pytest.approx(list(w), rel=1e-6, abs=1e-9)
     fc = forecasting.forecast_sales_ridge(sales_mart(spark, sf001), 14).collect()
     assert len(fc) == 14 and all(r.predicted_revenue_usd >= 0 for r in fc)
+
+
+def test_backtest_laws(spark, sf001):
+    from hospiq.plans import models as jobs
+    rows = jobs.backtest_sales_forests(spark, sf001).collect()
+    assert {r.service_type for r in rows} <= {"breakfast", "lunch", "dinner", "bar", "room_service"} and rows
+    assert all(r.mae >= 0 and (r.r2 is None or r.r2 <= 1) for r in rows)
+    assert all(round(r.mae, 2) == r.mae and (r.r2 is None or round(r.r2, 4) == r.r2) for r in rows)
