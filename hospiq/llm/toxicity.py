@@ -110,7 +110,7 @@ def add_features(documents: DataFrame, lexicon: frozenset[str], text: str, kept:
 
 def learn_lexicon(sample: DataFrame, text: str, label: str, most: int = 400, least_documents: int = 4,
                   least_ratio: float = 12.0) -> frozenset[str]:
-    """Stems at least ``least_ratio`` times as frequent in toxic as in other documents, the most telling first."""
+    """Stems at least ``least_ratio`` times as frequent in toxic as in other documents, and beyond what chance explains."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             counts: dict[str, list[int]] = {}
@@ -123,9 +123,11 @@ def learn_lexicon(sample: DataFrame, text: str, label: str, most: int = 400, lea
     total = rows.groupBy("label").count().collect()
     n = {r["label"]: r["count"] for r in total}
     ratio = (F.col("toxic") / n.get(1, 1)) / ((F.col("other") + 0.5) / max(1, n.get(0, 1)))
+    by_chance = (F.col("toxic") + F.col("other")) * (n.get(1, 0) / max(1, sum(n.values())))
     found = (rows.mapInPandas(run, "stem string, other long, toxic long").groupBy("stem")
              .agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic"))
-             .where((F.col("toxic") >= least_documents) & (ratio >= least_ratio))
+             .where((F.col("toxic") >= least_documents) & (ratio >= least_ratio)
+                    & (F.col("toxic") - by_chance >= 3 * F.sqrt(by_chance + 1)))
              .orderBy(F.desc(ratio * F.sqrt("toxic")), "stem").limit(most).collect())
     return frozenset(r["stem"] for r in found)
 
