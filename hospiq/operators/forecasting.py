@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from hospiq.functions.calendar import PROFILE_FEATURES, calendar_columns, day_name
 from hospiq.operators.evaluation import regression_metrics
 from hospiq.operators.features import chronological_split, lag_features
+from hospiq.sources.sinks import path_exists
 
 SEED = 42
 # Boosted trees of the occupancy models: 200 trees, learning rate 0.05, depth 4, row subsample 0.8.
@@ -39,7 +40,8 @@ OCC_CLAMP = (35.0, 97.0)
 MIN_DAYS = 30
 
 
-ROWS_PER_TRAINING_PARTITION = 250_000
+# Tasks of a training job; the same for every input, since models depend on it.
+TRAINING_PARTITIONS = 4
 
 
 class NotEnoughData(ValueError):
@@ -58,15 +60,14 @@ def run_concurrently(tasks, parallelism: int = 8) -> list:
         return list(pool.map(lambda t: t(), tasks))
 
 
-def right_sized(df: DataFrame, rows: int) -> DataFrame:
-    """Training input with about ``ROWS_PER_TRAINING_PARTITION`` rows per partition.
+def fixed_layout(df: DataFrame) -> DataFrame:
+    """Training rows in ``TRAINING_PARTITIONS`` partitions and a fixed order.
 
-    Tree learners run a few jobs per tree; on small inputs, tasks over
-    near-empty partitions only add scheduling time, while large inputs keep
-    their parallelism.
+    Tree learners draw their row samples per partition, so the same rows must
+    lie alike whatever the layout of the input for the same model to result.
     """
-    wanted = max(1, -(-rows // ROWS_PER_TRAINING_PARTITION))
-    return df.coalesce(wanted) if df.rdd.getNumPartitions() > wanted else df
+    columns = [c for c, kind in df.dtypes if not kind.startswith(("map", "vector", "variant"))]
+    return df.repartition(TRAINING_PARTITIONS, *columns).sortWithinPartitions(*columns)
 
 
 # --------------------------------------------------------------------------- shared pieces
@@ -93,10 +94,10 @@ def _metrics_row(pred: DataFrame, label: str = "y", prediction: str = "predictio
     return {"rmse": m["rmse"], "mae": m["mae"], "r2": m["r2"], "n": m["n"]}
 
 
-def _hist_mean(hist: Column, n: int | None = None) -> Column:
-    """Mean of the last ``n`` elements of an array (all when ``n`` is None)."""
-    part = hist if n is None else F.slice(hist, -n, n)
-    return F.aggregate(part, F.lit(0.0), lambda acc, x: acc + x) / F.size(part)
+def _hist_mean(hist: Column, n: int) -> Column:
+    """Mean of the last ``n`` elements of ``hist``, or of all if it is shorter."""
+    last = F.slice(hist, F.greatest(F.size(hist) - n + 1, F.lit(1)), n)
+    return F.aggregate(last, F.lit(0.0), lambda a, x: a + x) / F.size(last)
 
 
 def _lag_from(hist: Column, k: int, fallback: Column) -> Column:
@@ -152,11 +153,11 @@ class SavedRegressor:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SavedRegressor | None:
-        try:
-            meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
-            return cls(PipelineModel.load(f"{path}/pipeline"), meta["stats"], meta["features"])
-        except Exception:
+        """The model saved at ``path``, or None if there is none; a damaged one raises an error."""
+        if not path_exists(spark, f"{path}/meta"):
             return None
+        meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
+        return cls(PipelineModel.load(f"{path}/pipeline"), meta["stats"], meta["features"])
 
 
 def fit_occupancy_gbt(train: DataFrame, features: Sequence[str] = OCC_FEATURES, label: str = "y",
@@ -175,7 +176,7 @@ def train_occupancy_gbt(kpis: DataFrame, keys: Sequence[str] = (), path: str | N
     n_days = feats.count()
     if n_days < MIN_DAYS:
         raise NotEnoughData(f"occupancy model needs {MIN_DAYS} days, got {n_days}")
-    feats = right_sized(feats, n_days)
+    feats = fixed_layout(feats)
     train = feats.filter(F.col("split") == "train")
     model = fit_occupancy_gbt(train, **params)
     m = _metrics_row(model.predict(feats.filter(F.col("split") == "test")))
@@ -271,7 +272,7 @@ def time_series_cv(kpis: DataFrame, n_splits: int = 5, keys: Sequence[str] = (),
     t = n // (n_splits + 1)
     if t == 0:
         raise NotEnoughData("too few days for time-series validation")
-    feats = right_sized(feats, n)
+    feats = fixed_layout(feats)
 
     def fold(k: int):
         def run():
@@ -376,7 +377,7 @@ def train_sales_forests(sales: DataFrame, path: str | None = None, **params) ->
     feats = chronological_split(sales_features(daily), ["service_type"], "d", test_fraction="0.2").checkpoint()
     if feats.count() < MIN_DAYS:
         raise NotEnoughData(f"sales forests need {MIN_DAYS} rows")
-    feats = right_sized(feats, feats.count())
+    feats = fixed_layout(feats)
 
     def fit_service(service: str):
         def run():
@@ -418,7 +419,7 @@ def forecast_sales(last_values: DataFrame, models: dict, horizon: int = 14) -> D
                               F.explode(F.sequence(first, F.date_add(first, horizon - 1))).alias("d"))
     h = F.col("hist")
     grid = grid.withColumns({**calendar_columns("d", "restaurant"),
-                             "lag_7": F.element_at(h, -7), "lag_14": F.element_at(h, -14),
+                             "lag_7": _lag_from(h, 7, _hist_mean(h, 7)), "lag_14": _lag_from(h, 14, _hist_mean(h, 7)),
                              "mean_7": _hist_mean(h, 7)}).checkpoint()
     parts = []
     for service, model in models.items():
@@ -449,7 +450,7 @@ def backtest_sales_forests(long_revenue: DataFrame, **params) -> DataFrame:
     df = lag_features(df, keys, "d", "y", [1, 7], fill="none").withColumn(
         "mean_7", _full_prev_mean(keys, "d", "y", 7))
     feats = chronological_split(df.dropna(subset=NB_SALES_FEATURES), keys, "d", train_fraction="0.85").checkpoint()
-    feats = right_sized(feats, feats.count())
+    feats = fixed_layout(feats)
 
     def fit_service(service: str):
         def run():

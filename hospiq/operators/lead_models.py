@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from hospiq.operators.evaluation import roc_auc
 from hospiq.operators.features import (apply_label_encoders, balanced_weights, fit_label_encoders,
                                        lead_activity_features, stratified_folds, stratified_split)
-from hospiq.operators.forecasting import GBT_PARAMS, NotEnoughData, right_sized, run_concurrently
+from hospiq.operators.forecasting import GBT_PARAMS, NotEnoughData, fixed_layout, run_concurrently
 from hospiq.operators.scoring import action, priority, risk_level, rule_points
+from hospiq.sources.sinks import path_exists
 
 MIN_LEADS = 50
 # Balanced random forest of the older lead model: 200 trees of depth 8.
@@ -62,12 +63,12 @@ class SavedClassifier:
 
     @classmethod
     def load(cls, path: str, categories: Sequence[str]) -> SavedClassifier | None:
-        try:
-            pipe = PipelineModel.load(f"{path}/pipeline")
-            encs = [StringIndexerModel.load(f"{path}/encoder_{c}") for c in categories]
-            return cls(pipe, encs, categories)
-        except Exception:
+        """The model saved at ``path``, or None if there is none; a damaged one raises an error."""
+        if not path_exists(SparkSession.active(), f"{path}/pipeline"):
             return None
+        pipe = PipelineModel.load(f"{path}/pipeline")
+        encs = [StringIndexerModel.load(f"{path}/encoder_{c}") for c in categories]
+        return cls(pipe, encs, categories)
 
 
 def _fit(train: DataFrame, categories: Sequence[str], features: Sequence[str], estimator) -> SavedClassifier:
@@ -93,7 +94,7 @@ def train_lead_gbt(features: DataFrame, path: str | None = None, **params) -> tu
     n = frame.count()
     if n < MIN_LEADS:
         raise NotEnoughData(f"lead model needs {MIN_LEADS} leads, got {n}")
-    frame = right_sized(frame, n)
+    frame = fixed_layout(frame)
     train = frame.filter(F.col("split") == "train")
     gbt = GBTClassifier(labelCol="converted", featuresCol="features", **{**GBT_PARAMS, **params})
     model = _fit(train, LIVE_CATEGORIES, LIVE_FEATURES, gbt)
@@ -165,7 +166,7 @@ def lead_forest(age_features: DataFrame, leads: DataFrame, **params) -> DataFram
     n = frame.count()
     if n < MIN_LEADS:
         raise NotEnoughData(f"lead forest needs {MIN_LEADS} leads")
-    frame = right_sized(frame, n)
+    frame = fixed_layout(frame)
     train = balanced_weights(frame.filter(F.col("split") == "train"), "converted")
     rf = RandomForestClassifier(labelCol="converted", featuresCol="features", weightCol="weight",
                                 **{**LEAD_FOREST_PARAMS, **params})
@@ -195,7 +196,7 @@ def top_prospects(recency: DataFrame, leads: DataFrame, budget_median: float | N
     n = frame.count()
     if n < MIN_LEADS:
         raise NotEnoughData(f"prospect model needs {MIN_LEADS} leads")
-    frame = right_sized(frame, n)
+    frame = fixed_layout(frame)
     gbt = GBTClassifier(labelCol="converted", featuresCol="features", **{**GBT_PARAMS, **params})
     model = _fit(frame.filter(F.col("split") == "train"), PROSPECT_CATEGORIES, PROSPECT_FEATURES, gbt)
     scored = model.predict(frame)
@@ -209,7 +210,7 @@ def stratified_cv(features: DataFrame, n_folds: int = 5, seed: int = 42, **param
     """Shuffled stratified folds of the live classifier: AUC per fold, mean and population deviation."""
     spark = features.sparkSession
     frame = stratified_folds(live_lead_frame(features), "converted", "lead_id", n_folds, seed).checkpoint()
-    frame = right_sized(frame, frame.count())
+    frame = fixed_layout(frame)
 
     def fold(k: int):
         def run():

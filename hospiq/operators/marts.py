@@ -66,7 +66,10 @@ def daily_kpis(stays: DataFrame, rooms: DataFrame, start: dt.date, end: dt.date,
                                                         F.sum("rev").alias("revenue"))
     spine = (rooms.groupBy(*keys).agg(F.count("*").alias("rooms"))
              .select(*keys, "rooms", F.explode(F.sequence(lo, hi)).alias("kpi_date")))
-    joined = (spine.join(per_day, [*keys, "kpi_date"], "left")
+    # Rooms without a key form their own series, so keys that are NULL match each other.
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"d.{c}")) for c in [*keys, "kpi_date"]]
+    joined = (spine.alias("s").join(per_day.alias("d"), same, "left")
+              .select(*[f"s.{c}" for c in [*keys, "kpi_date", "rooms"]], "occupied", "revenue")
               .select(*keys, "kpi_date", "rooms",
                       F.coalesce("occupied", F.lit(0)).cast("bigint").alias("occupied"),
                       F.coalesce("revenue", F.lit(0).cast("decimal(20,2)")).alias("revenue")))

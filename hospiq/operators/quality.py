@@ -40,7 +40,7 @@ def constraint_violations(read: Callable[[str], DataFrame], tables: list[str]) -
         for child, col, parent in FOREIGN_KEYS:
             if child != t or parent not in tables:
                 continue
-            parent_ids = read(parent).select(F.col(PRIMARY_KEY[parent]).alias(col)).distinct()
+            parent_ids = read(parent).select(F.col(PRIMARY_KEY[parent]).alias(col))
             orphans = df.filter(F.col(col).isNotNull()).join(parent_ids, col, "left_anti")
             parts.append(orphans.agg(F.count("*").alias("n")).select(
                 F.inline(F.array(_rule(t, "foreign_key", col, F.col("n"))))))

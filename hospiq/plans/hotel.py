@@ -29,7 +29,8 @@ def build_daily_kpis_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame
 def build_daily_kpis_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily KPI mart per hotel of the chain, every hotel and every day of the history."""
     t = tables(spark, data_dir)
-    return marts.daily_kpis(current_stays(t), t.rooms, HISTORY_START, HISTORY_END, keys=("hotel_code",))
+    return marts.daily_kpis(current_stays(t, where=covers_history()), t.rooms, HISTORY_START, HISTORY_END,
+                            keys=("hotel_code",))
 
 
 def kpis_vs_last_week(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,5 +59,5 @@ def upsert_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     tables(spark, data_dir)
     target = f"{run_dir(spark, 'upsert')}/reservations"
     feed = read_table(spark, data_dir, "reservations").select(*STAY_STATE)
-    sinks.merge_latest(spark, target, feed, "id", "updated_at")
-    return spark.read.parquet(target).select(*STAY_STATE)
+    sinks.merge_latest(target, feed, "id", "updated_at")
+    return sinks.read_merged(spark, target, "id", "updated_at").select(*STAY_STATE)

@@ -14,6 +14,7 @@ from hospiq.operators import features, forecasting, lead_models, restaurant
 from hospiq.operators.forecasting import NotEnoughData, SavedRegressor
 from hospiq.operators.lead_models import LIVE_CATEGORIES, LIVE_FEATURE_NAMES, SavedClassifier
 from hospiq.plans.common import AS_OF, kpi_mart, model_path, sales_mart, tables
+from hospiq.sources.sinks import path_exists
 from hospiq.sources.tables import interactions
 
 OCCUPANCY = "occupancy_gbt"
@@ -73,13 +74,10 @@ def train_sales_forests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sales_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
     path = model_path(spark, data_dir, SALES)
-    try:
-        last = spark.read.parquet(f"{path}/_last_values")
-        services = [r[0] for r in last.select("service_type").collect()]
-    except Exception:
+    if not path_exists(spark, f"{path}/_last_values"):
         forecasting.train_sales_forests(sales_mart(spark, data_dir), path=path)
-        last = spark.read.parquet(f"{path}/_last_values")
-        services = [r[0] for r in last.select("service_type").collect()]
+    last = spark.read.parquet(f"{path}/_last_values")
+    services = [r[0] for r in last.select("service_type").collect()]
     models = {s: m for s in services if (m := SavedRegressor.load(spark, f"{path}/{s}")) is not None}
     return last, models
 
@@ -244,7 +242,6 @@ def _train_older_family(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _has_sales_models(spark: SparkSession, data_dir: str) -> bool:
-    from hospiq.sources.sinks import path_exists
     return path_exists(spark, f"{model_path(spark, data_dir, SALES)}/_last_values")
 
 

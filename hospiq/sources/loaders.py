@@ -3,7 +3,7 @@
 Each loader reads the raw files with their declared schema, reduces repeated
 rows, tags every row that breaks a rule with the first reason it breaks, and
 writes the accepted rows and the quarantined rows to their own tables.
-Writes replace whole partitions, so a rerun on the same input, or a restart
+Writes replace whole tables, so a rerun on the same input, or a restart
 after a stop midway, leaves the same stored rows, none twice.  Reference
 checks are anti-joins against the parents' id columns.
 """
@@ -22,10 +22,16 @@ STAY_COLUMNS = ["id", "reservation_code", "guest_id", "room_id", "checkin_date",
 
 
 def _missing(df: DataFrame, col: str, parents: DataFrame, flag: str) -> DataFrame:
-    """Flag rows whose non-NULL ``col`` has no row in ``parents`` (a one-column id table)."""
-    ids = parents.select(F.col("id").alias(col)).distinct().withColumn(flag, F.lit(True))
-    return df.join(ids, col, "left").withColumn(
-        flag, F.col(col).isNotNull() & F.col(flag).isNull())
+    """Flag rows whose non-NULL ``col`` has no row in ``parents``.
+
+    Only the distinct values meet the parents, so a value (or NULL) that many
+    rows share is one row there; the few values without a parent are then
+    looked up by all rows.
+    """
+    missing = (df.select(F.col(col).alias("_value")).where("_value IS NOT NULL").distinct()
+               .join(parents.select(F.col("id").alias("_value")), "_value", "left_anti").withColumn(flag, F.lit(True)))
+    return df.join(missing, F.col(col) == F.col("_value"), "left").drop("_value").withColumn(
+        flag, F.coalesce(flag, F.lit(False)))
 
 
 def _held_by_smaller_id(df: DataFrame, code: str, flag: str) -> DataFrame:
@@ -40,9 +46,12 @@ def _nulls(cols: list[str]) -> list[tuple[Column, str]]:
 
 
 def _store(df: DataFrame, store: str, name: str, month: Column) -> None:
-    """Write accepted rows by month (replacing those months) and rejected rows with their reason."""
+    """Replace the stored table by the accepted rows, by month, and set rejected rows aside with their reason.
+
+    The checked rows are computed once, for both tables.
+    """
     df = df.withColumn("month", month)
-    df = df.drop(*[c for c in df.columns if c.startswith("_")])
+    df = df.drop(*[c for c in df.columns if c.startswith("_")]).checkpoint()
     accepted = df.filter(F.col("reject_reason").isNull()).drop("reject_reason")
     rejected = df.filter(F.col("reject_reason").isNotNull()).drop("month")
     write_partitioned(accepted, f"{store}/{name}", "month")

@@ -1,10 +1,10 @@
 """Writes that are safe to repeat.
 
 Plain Parquet folders have no transactions, so every write here is either a
-replacement of whole partitions (dynamic partition overwrite: a rerun or a
-restart after a failure rewrites the same partitions, never appends twice) or
-an append of rows proven absent from the store.  Anything read from the
-target folder is materialised before the same folder is written.
+replacement of a whole table from other data, an append of rows proven absent
+from the store, or an append of row versions of which readers take the latest.
+No write replaces rows that it has read from the same folder, so a stop at any
+point followed by a rerun loses nothing.
 """
 
 from __future__ import annotations
@@ -16,26 +16,24 @@ from pyspark.sql import functions as F
 
 from hospiq.sources.tables import latest_version
 
-MERGE_BUCKETS = 64
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True if ``path`` holds a readable Parquet table."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    """True if the folder ``path`` exists and holds files; an error while looking stops the job."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(folder) and any(f.getPath().getName()[0] not in "._" for f in files.listStatus(folder))
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replace the partitions of ``df`` in the table at ``path``, leaving other partitions alone.
+    """Replace the table at ``path`` by ``df``, partitioned by ``partition_col``.
+
+    Partitions that ``df`` no longer has go too.
 
     Rows are rebalanced by partition value (adaptive execution splits a
     partition that holds many rows), so files stay evenly sized.
     """
     (df.hint("rebalance", partition_col)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(partition_col).parquet(path))
 
 
@@ -53,7 +51,7 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def publish_mart(df: DataFrame, path: str, date_col: str) -> DataFrame:
-    """Store a daily mart partitioned by month (replacing those months), export it as CSV, read it back.
+    """Store a daily mart partitioned by month, export it as CSV, read it back.
 
     The CSV is written from the stored table, so the mart is computed once;
     the returned DataFrame reads the stored rows, which cuts the lineage.
@@ -91,23 +89,24 @@ def insert_if_absent(spark: SparkSession, target: str, batch: DataFrame, key: st
     return n
 
 
-def merge_latest(spark: SparkSession, target: str, changes: DataFrame, key: str = "id",
-                 version: str = "updated_at", buckets: int = MERGE_BUCKETS) -> None:
-    """Merge change rows into the table at ``target``: per key the row with the greatest version wins.
+def merge_latest(target: str, changes: DataFrame, key: str = "id", version: str = "updated_at") -> None:
+    """Add change rows to the versioned table at ``target``; per key the row with the greatest version is current.
 
-    The table is partitioned by a hash bucket of the key; only the buckets that
-    the changes touch are read, merged and rewritten, so replaying a feed, or
-    applying it in any order or in several batches, gives the same table.
+    Changes are appended, never rewritten, so the cost follows the size of the
+    feed.  Replaying a feed, or applying it in any order or in several batches,
+    gives the same current rows.  ``compact`` shortens a long history.
     """
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-    feed = changes.withColumn("key_bucket", bucket)
-    if path_exists(spark, target):
-        touched = feed.select("key_bucket").distinct()
-        stored = spark.read.parquet(target).join(touched, "key_bucket", "left_semi")
-        feed = stored.select(*feed.columns).unionByName(feed)
-    merged = latest_version(feed, key, version).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("key_bucket").parquet(target))
+    latest_version(changes, key, version).write.mode("append").parquet(target)
+
+
+def read_merged(spark: SparkSession, target: str, key: str = "id", version: str = "updated_at") -> DataFrame:
+    """The current row of every key of a table kept by ``merge_latest``."""
+    return latest_version(spark.read.parquet(target), key, version)
+
+
+def compact(spark: SparkSession, target: str, into: str, key: str = "id", version: str = "updated_at") -> None:
+    """Write only the current rows of a table kept by ``merge_latest`` to the new folder ``into``."""
+    read_merged(spark, target, key, version).write.mode("errorifexists").parquet(into)
 
 
 def reject_reasons(rules: Sequence[tuple[Column, str]]) -> Column:

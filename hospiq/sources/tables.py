@@ -56,17 +56,17 @@ def latest_version(df: DataFrame, key: str = "id", version: str = "updated_at",
     """One row per ``key``: the row with the greatest ``version`` (NULL versions lose).
 
     The newest version of each key is found from the two narrow columns alone
-    (a hash aggregate), and rows are kept by a left-semi join on (key,
-    version), so only the columns the caller uses are read and shuffled.
+    (a hash aggregate), and rows are kept by a left-semi join on the key, so
+    only the columns the caller uses are read, and they are shuffled once.
     ``where`` filters rows before the join, where it reaches the Parquet scan;
     that is exact because older versions fall out at the join whatever the
     filter.  Rows equal in key and version are copies and collapse to one.
     """
     order = F.coalesce(F.col(version), F.lit(_OLDEST))
-    newest = df.groupBy(key).agg(F.max(order).alias("_version"))
+    newest = df.groupBy(F.col(key).alias("_key")).agg(F.max(order).alias("_newest"))
     rows = df if where is None else df.filter(where)
     return (rows.withColumn("_version", order)
-            .join(newest, [key, "_version"], "left_semi")
+            .join(newest, (F.col(key) == F.col("_key")) & (F.col("_version") >= F.col("_newest")), "left_semi")
             .dropDuplicates([key])
             .drop("_version"))
 

@@ -1,20 +1,15 @@
 """Shared pieces of the streaming jobs.
 
 Sources are folders of Parquet files read with the declared schema; each new
-file is new data.  Repeated rows (client retries, reloads) are copies that
-arrive together, so they are dropped with ``dropDuplicatesWithinWatermark``,
-whose state only covers the watermark delay.  The watermark is on the arrival
-time (upload time), and its delay is also how far out of order a row may
-arrive before it counts as late, so the delays are generous (days) while the
-state stays bounded.  Running aggregates live in the
-state store; each micro-batch's updated rows are merged into the stored table
-by replacing the touched partitions, which makes a replayed batch harmless.
+file is new data.  Rows can arrive in any order and repeat at any time (client
+retries, reloads, backfills), so each micro-batch is compared with the ids that
+are already stored instead of with a time-limited state: no row is ever too
+late.  Results are computed from the stored rows, which makes a stop or a
+replayed batch harmless.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,27 +32,29 @@ def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: i
     return reader.parquet(source)
 
 
-def merge_updates(target: str, keys: Sequence[str], partition_col: str):
-    """A ``foreachBatch`` function replacing the rows of updated keys in the stored table.
+def store_new_rows(target: str, schema: str, key: str, time: str):
+    """A ``foreachBatch`` function that adds the rows whose ``key`` is not stored yet.
 
-    Only the partitions that hold updated keys are read and rewritten.
+    Each micro-batch is a partition of its own, which a replay replaces.  Copies
+    of a row are identical, so only the stored ids of the same months are read.
     """
-    keys = list(keys)
-
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        updates = updates.checkpoint()
-        if updates.isEmpty():
-            return
+    def store(rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        month = F.coalesce(F.date_format(time, "yyyy-MM"), F.lit("none"))
+        rows = rows.dropDuplicates([key]).withColumn("month", month)
         if path_exists(spark, target):
-            touched = updates.select(partition_col).distinct()
-            kept = (spark.read.parquet(target).join(touched, partition_col, "left_semi")
-                    .join(updates.select(*keys), keys, "left_anti"))
-            updates = kept.select(*updates.columns).unionByName(updates).checkpoint()
-        (updates.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(target))
+            months = [r["month"] for r in rows.select("month").distinct().collect()]
+            known = (read_stored(spark, target, schema)
+                     .where((F.col("batch") != batch_id) & F.col("month").isin(months)).select(F.col(key).alias("_known")))
+            rows = rows.join(known, F.col(key).eqNullSafe(F.col("_known")), "left_anti")
+        rows.write.mode("overwrite").partitionBy("month").parquet(f"{target}/batch={batch_id}")
+
+    return store
 
-    return merge
+
+def read_stored(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """The rows that ``store_new_rows`` has kept, with their ``batch`` and ``month``."""
+    return spark.read.schema(f"{schema}, batch long, month string").parquet(target)
 
 
 def run_available(query_builder) -> StreamingQuery:
@@ -67,7 +64,3 @@ def run_available(query_builder) -> StreamingQuery:
     if q.exception() is not None:
         raise q.exception()
     return q
-
-
-def key_bucket(col: str, buckets: int = 64):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")

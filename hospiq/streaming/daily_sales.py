@@ -1,40 +1,25 @@
 """Keep the daily sales mart current from bills arriving as a stream.
 
-Bills can arrive days after their sale, so the per-(day, service) running
-totals stay in the state store (a small, calendar-bounded key set) and each
-micro-batch rewrites the months whose days changed.  The result over the
-whole stream equals the batch mart over the same bills.
+Bills can arrive days or months after their sale.  The columns that the mart
+needs are stored once per bill, and the mart is computed from them, so it
+equals the batch mart over the same bills.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hospiq.functions.numeric import ratio, to_double
-from hospiq.sources.tables import utc_date
-from hospiq.streaming.common import merge_updates, read_stream, run_available
+from hospiq.operators.marts import daily_sales
+from hospiq.streaming.common import read_stored, read_stream, run_available, store_new_rows
 
-
-def stream_daily_sales(spark: SparkSession, source: str, store: str, checkpoint: str,
-                       files_per_batch: int | None = None, dedup_delay: str = "7 days") -> DataFrame:
-    """Process all bills available in ``source`` into the mart at ``store``; return the mart."""
-    bills = (read_stream(spark, source, "sales_tickets", files_per_batch)
-             .withWatermark("created_at", dedup_delay)
-             .dropDuplicatesWithinWatermark(["id"]))
-    totals = (bills.groupBy(utc_date("sale_datetime").alias("sale_date"), "service_type")
-              .agg(F.count("*").alias("total_tickets"),
-                   F.sum(F.coalesce(F.col("covers"), F.lit(0))).cast("bigint").alias("total_covers"),
-                   F.sum("total_amount").alias("revenue"))
-              .withColumn("month", F.date_format("sale_date", "yyyy-MM")))
-    run_available(totals.writeStream.outputMode("update")
-                  .option("checkpointLocation", checkpoint)
-                  .foreachBatch(merge_updates(store, ["sale_date", "service_type"], "month")))
-    return read_daily_sales(spark, store)
+BILL = "id long, sale_datetime timestamp, service_type string, covers int, total_amount decimal(10,2)"
 
 
-def read_daily_sales(spark: SparkSession, store: str) -> DataFrame:
-    mart = spark.read.parquet(store)
-    return mart.select("sale_date", "service_type", "total_tickets", "total_covers",
-                       to_double("revenue", 2).alias("total_revenue"),
-                       ratio("revenue", "total_tickets", 2).alias("avg_ticket"))
+def stream_daily_sales(spark: SparkSession, source: str, store: str, checkpoint: str,
+                       files_per_batch: int | None = None) -> DataFrame:
+    """Add all bills available in ``source`` to those at ``store``; return the mart."""
+    bills = read_stream(spark, source, "sales_tickets", files_per_batch).select(
+        "id", "sale_datetime", "service_type", "covers", "total_amount")
+    run_available(bills.writeStream.option("checkpointLocation", checkpoint)
+                  .foreachBatch(store_new_rows(store, BILL, "id", "sale_datetime")))
+    return daily_sales(read_stored(spark, store, BILL))

@@ -1,7 +1,7 @@
 """Maintain each lead's contact counts from interactions arriving as a stream.
 
-Running counts and first/last contact per lead stay in the state store; each
-micro-batch rewrites the hash buckets of the leads it updated.
+One narrow row per interaction is stored; counts and first and last contact per
+lead are computed from them.
 """
 
 from __future__ import annotations
@@ -9,23 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hospiq.streaming.common import key_bucket, merge_updates, read_stream, run_available
+from hospiq.streaming.common import read_stored, read_stream, run_available, store_new_rows
+
+CONTACT = "id long, lead_id long, interaction_type string, interaction_date timestamp"
 
 
 def stream_lead_activity(spark: SparkSession, source: str, store: str, checkpoint: str,
-                         files_per_batch: int | None = None, dedup_delay: str = "7 days") -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
+    """Add all interactions available in ``source`` to those at ``store``; return the activity per lead."""
     contacts = (read_stream(spark, source, "interactions", files_per_batch)
-                .withWatermark("created_at", dedup_delay)
-                .dropDuplicatesWithinWatermark(["id"])
-                .filter(F.col("lead_id").isNotNull()))
-    per_lead = (contacts.groupBy("lead_id")
-                .agg(F.count("*").alias("n_interactions"),
-                     F.count_if(F.col("interaction_type") == "showroom_visit").alias("n_visits"),
-                     F.min("interaction_date").alias("first_interaction_at"),
-                     F.max("interaction_date").alias("last_interaction_at"))
-                .withColumn("lead_bucket", key_bucket("lead_id")))
-    run_available(per_lead.writeStream.outputMode("update")
-                  .option("checkpointLocation", checkpoint)
-                  .foreachBatch(merge_updates(store, ["lead_id"], "lead_bucket")))
-    return spark.read.parquet(store).select("lead_id", "n_interactions", "n_visits", "first_interaction_at",
-                                            "last_interaction_at")
+                .select("id", "lead_id", "interaction_type", "interaction_date"))
+    run_available(contacts.writeStream.option("checkpointLocation", checkpoint)
+                  .foreachBatch(store_new_rows(store, CONTACT, "id", "interaction_date")))
+    return (read_stored(spark, store, CONTACT).filter(F.col("lead_id").isNotNull()).groupBy("lead_id")
+            .agg(F.count("*").alias("n_interactions"),
+                 F.count_if(F.col("interaction_type") == "showroom_visit").alias("n_visits"),
+                 F.min("interaction_date").alias("first_interaction_at"),
+                 F.max("interaction_date").alias("last_interaction_at")))

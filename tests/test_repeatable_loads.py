@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
+from decimal import Decimal
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from hospiq.operators import marts
+from hospiq.operators import forecasting, marts
 from hospiq.sources import loaders, sinks
+from hospiq.sources.schemas import SCHEMAS
 from hospiq.sources.tables import distinct_ids, latest_version, read_table
+from hospiq.streaming.common import read_stored, store_new_rows
 from hospiq.streaming.daily_sales import stream_daily_sales
 from hospiq.streaming.intent_tagging import stream_intent_tagging
 from hospiq.streaming.lead_activity import stream_lead_activity
@@ -69,13 +74,13 @@ def test_merge_latest_any_order_and_replay(spark, sf001):
     feed = read_table(spark, sf001, "reservations").select("id", "status", "updated_at")
     halves = feed.randomSplit([0.5, 0.5], seed=3)
     t1, t2 = f"{_fresh()}/a", f"{_fresh()}/b"
-    sinks.merge_latest(spark, t1, feed)
-    sinks.merge_latest(spark, t2, halves[1])
-    sinks.merge_latest(spark, t2, halves[0])
-    sinks.merge_latest(spark, t2, feed)  # replay
+    sinks.merge_latest(t1, feed)
+    sinks.merge_latest(t2, halves[1])
+    sinks.merge_latest(t2, halves[0])
+    sinks.merge_latest(t2, feed)  # replay
     expected = _rows(latest_version(feed))
-    assert _rows(spark.read.parquet(t1).select(*feed.columns)) == expected
-    assert _rows(spark.read.parquet(t2).select(*feed.columns)) == expected
+    assert _rows(sinks.read_merged(spark, t1).select(*feed.columns)) == expected
+    assert _rows(sinks.read_merged(spark, t2).select(*feed.columns)) == expected
 
 
 def _split_by_day(spark, src_file: str, order_col: str, out_dir: str, parts: int = 4) -> list[str]:
@@ -143,3 +148,90 @@ def test_time_zone_independent_dates(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
 
+
+def _bill(id, day, total="10.00"):
+    """An invented bill of ``day``."""
+    when = dt.datetime.fromisoformat(f"{day}T12:00:00+00:00")
+    return (id, f"TK{id}", when, "lunch", None, 2, Decimal(total), Decimal("0"), None, Decimal(total), "card", None, when)
+
+
+def test_rows_that_arrive_late_or_again_are_counted_once(spark):
+    source, work = _fresh(), _fresh()
+    files = [[_bill(1, "2024-03-20")], [_bill(2, "2024-03-28"), _bill(1, "2024-03-20")], [_bill(3, "2024-01-02")],
+             [_bill(2, "2024-03-28"), _bill(4, "2024-03-20", "5.00")]]
+    for i, rows in enumerate(files):
+        part = spark.createDataFrame(rows, SCHEMAS["sales_tickets"]).coalesce(1)
+        part.write.parquet(f"{work}/{i}")
+        name = next(f for f in os.listdir(f"{work}/{i}") if f.endswith(".parquet"))
+        shutil.copy(f"{work}/{i}/{name}", f"{source}/{i}.parquet")
+        mart = stream_daily_sales(spark, source, f"{work}/mart", f"{work}/checkpoint", files_per_batch=1)
+    assert {(str(r.sale_date), r.total_tickets, r.total_revenue) for r in mart.collect()} == {
+        ("2024-03-20", 2, 15.0), ("2024-03-28", 1, 10.0), ("2024-01-02", 1, 10.0)}
+
+
+def test_a_replayed_batch_replaces_itself(spark):
+    target = f"{_fresh()}/rows"
+    store = store_new_rows(target, "id long, at timestamp", "id", "at")
+    rows = spark.createDataFrame([(1, dt.datetime(2024, 1, 1)), (2, dt.datetime(2024, 1, 2))], "id long, at timestamp")
+    store(rows, 0)
+    store(rows.where("id = 1"), 1)
+    store(rows, 0)
+    assert sorted(r.id for r in read_stored(spark, target, "id long, at timestamp").collect()) == [1, 2]
+
+
+def test_a_read_error_stops_a_load_and_leaves_the_store(spark):
+    target = f"{_fresh()}/stays"
+    batch = spark.createDataFrame([(1, "a", 1), (2, "b", 1)], "id long, code string, version int")
+    sinks.insert_if_absent(spark, target, batch.where("id = 1"), "code", ["version"], ["id"])
+    damaged = next(f for f in os.listdir(target) if f.startswith("part-"))
+    whole = open(f"{target}/{damaged}", "rb").read()
+    os.chmod(f"{target}/{damaged}", 0o644)
+    crc = f"{target}/.{damaged}.crc"
+    if os.path.exists(crc):
+        os.remove(crc)
+    with open(f"{target}/{damaged}", "wb") as f:  # a footer damaged on purpose
+        f.write(whole[:-6] + b"??????")
+    before = sorted(os.listdir(target))
+    with pytest.raises(Exception):
+        sinks.insert_if_absent(spark, target, batch, "code", ["version"], ["id"])
+    assert sorted(os.listdir(target)) == before
+
+
+def test_a_second_load_leaves_no_old_month(spark, sf001):
+    store, moved = _fresh(), _fresh()
+    loaders.load_reservations(spark, sf001, store)
+    for name in ("guests", "rooms"):
+        os.symlink(f"{sf001}/{name}.parquet", f"{moved}/{name}.parquet")
+    stays = read_table(spark, sf001, "reservations")
+    later = stays.where(F.date_format("checkin_date", "yyyy-MM") != "2023-05").withColumns(
+        {c: F.when(F.col("id") % 7 == 0, F.add_months(c, 1)).otherwise(F.col(c)) for c in ("checkin_date", "checkout_date")})
+    later.write.parquet(f"{moved}/reservations.parquet")
+    loaders.load_reservations(spark, moved, store)
+    stored = spark.read.parquet(f"{store}/reservations")
+    assert stored.count() == stored.select("id").distinct().count()
+    assert stored.where("month = '2023-05' AND id % 7 <> 0").count() == 0
+
+
+def test_rooms_without_a_type_show_their_nights(spark):
+    stays = spark.createDataFrame([(1, 9, dt.date(2024, 1, 1), dt.date(2024, 1, 3), Decimal("80.00"), "checked_out")],
+                                  "id long, room_id long, checkin_date date, checkout_date date, rate_per_night decimal(10,2), status string")
+    rooms = spark.createDataFrame([(9, None), (8, 1)], "id long, room_type_id long")
+    rows = marts.daily_kpis(stays, rooms, dt.date(2024, 1, 1), dt.date(2024, 1, 2), keys=("room_type_id",)).collect()
+    assert len(rows) == 4
+    assert all((100.0 if r.room_type_id is None else 0.0) == float(r.occupancy_rate) for r in rows)
+
+
+def test_a_service_with_three_days_does_not_stop_the_forecast(spark):
+    last = spark.createDataFrame([("lunch", [1.0, 2.0, 3.0], dt.date(2024, 1, 4)), ("dinner", [5.0] * 30, dt.date(2024, 1, 4))],
+                                 "service_type string, hist array<double>, next_date date")
+    rows = forecasting.forecast_sales(last, {}, 14).collect()
+    assert len(rows) == 28 and all(r.predicted_revenue is not None for r in rows)
+
+
+def test_training_rows_lie_alike_whatever_the_input_layout(spark):
+    rows = spark.range(500).select("id", (F.col("id") % 7).cast("double").alias("x"))
+
+    def layout(df):
+        return [r for r in forecasting.fixed_layout(df).withColumn("part", F.spark_partition_id()).collect()]
+
+    assert layout(rows.coalesce(1)) == layout(rows.repartition(5))
