@@ -94,9 +94,9 @@ def _metrics_row(pred: DataFrame, label: str = "y", prediction: str = "predictio
     return {"rmse": m["rmse"], "mae": m["mae"], "r2": m["r2"], "n": m["n"]}
 
 
-def _hist_mean(hist: Column, n: int) -> Column:
-    """Mean of the last ``n`` elements of ``hist``, or of all if it is shorter."""
-    last = F.slice(hist, F.greatest(F.size(hist) - n + 1, F.lit(1)), n)
+def _hist_mean(hist: Column, n: int | None = None) -> Column:
+    """Mean of the last ``n`` elements of an array (all when ``n`` is None or the array is shorter)."""
+    last = hist if n is None else F.slice(hist, F.greatest(F.size(hist) - n + 1, F.lit(1)), n)
     return F.aggregate(last, F.lit(0.0), lambda a, x: a + x) / F.size(last)
 
 
