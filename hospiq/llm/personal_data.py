@@ -27,17 +27,20 @@ BASE = {
     # [A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     # [0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)
-    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "ip": r"(?=[0-9])(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     # [0-9]([ -]?[0-9])+
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 LOOSE = {
-    "secret": r"(?i)\b(?:password|passwd|pwd|token|secret|api[_-]?key)\b ?[=:] ?[\"']?[^\s\"',;]{6,200}[\"']?"
+    "secret": r"\b(?i:password|passwd|pwd|token|secret|api[_-]?key)\b ?[=:] ?[\"']?[^\s\"',;]{6,200}[\"']?"
               r"|\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\b(?:ghp|gho|sk|pk|xox[bp])[_-][0-9A-Za-z_-]{16,200}",
-    "phone_local": r"(?<![0-9+])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
+    "phone_local": r"(?=[0-9(])(?<![0-9+])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
     "email_written": r"(?i)[a-z0-9._%+-]{1,64} ?[\[(]at[\])] ?[a-z0-9-]{1,63}(?: ?(?:\.|[\[(]dot[\])]) ?[a-z0-9-]{1,63}){1,8}",
 }
+# A text without any of these strings has no match of the kind, so its pattern is not tried.
+NEEDED = {"email": ["@"], "phone": ["+"], "secret": ["=", ":", "AKIA", "ASIA", "ghp", "gho", "sk-", "sk_", "pk-", "pk_", "xox"],
+          "email_written": ["at]", "at)", "AT]", "AT)", "At]", "At)", "aT]", "aT)"]}
 LABELERS = ["pattern", "gazetteer", "context", "shape"]
 # Cue words before a candidate, common top-level domains, and key prefixes and toll-free codes known to the gazetteer.
 CUES = {"secret": r"(?i)(?:login|user|account|credential|access|auth|key|pass|config|export|env)",
@@ -97,15 +100,22 @@ def _spans(text: Column, kind: str, pattern: str, most_before: int = 0) -> Colum
 
 def base_spans(text: Column) -> Column:
     """Emails, IP addresses, cards and phones, in this order of kinds and then by start."""
-    needs = {"email": F.contains(text, F.lit("@")), "phone": F.contains(text, F.lit("+"))}
+    return F.concat(*[_needed_spans(text, k, p) for k, p in BASE.items()])
+
+
+def _may_match(text: Column, kind: str) -> Column:
+    return reduce(lambda a, b: a | b, [F.contains(text, F.lit(s)) for s in NEEDED[kind]]) if kind in NEEDED else F.lit(True)
+
+
+def _needed_spans(text: Column, kind: str, pattern: str, most_before: int = 0) -> Column:
     none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string,before:string>>")
-    return F.concat(*[F.when(needs[k], _spans(text, k, p)).otherwise(none) if k in needs else _spans(text, k, p)
-                      for k, p in BASE.items()])
+    spans = _spans(text, kind, pattern, most_before)
+    return F.when(_may_match(text, kind), spans).otherwise(none) if kind in NEEDED else spans
 
 
 def loose_candidates(text: Column, base: Column) -> Column:
     """Candidates of the looser kinds that do not overlap a base span."""
-    found = F.concat(*[_spans(text, k, p, most_before=40) for k, p in LOOSE.items()])
+    found = F.concat(*[_needed_spans(text, k, p, most_before=40) for k, p in LOOSE.items()])
     return F.filter(found, lambda c: ~F.exists(base, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
 
 
@@ -161,7 +171,7 @@ def train_span_classifier(documents: DataFrame, text: str = "text") -> dict[str,
     """
     t = F.col(text)
     candidates = (documents.where(t.isNotNull()).select(t.alias("text"))
-                  .where(t.rlike("|".join(LOOSE.values())))
+                  .where(reduce(lambda a, b: a | b, [_may_match(F.col("text"), k) & F.col("text").rlike(p) for k, p in LOOSE.items()]))
                   .select(F.explode(loose_candidates(F.col("text"), base_spans(F.col("text")))).alias("c")))
     patterns = stored(candidates.select(F.col("c.kind").alias("kind"), *[v.alias(k) for k, v in votes(F.col("c")).items()])
                       .groupBy("kind", *LABELERS).agg(F.count(F.lit(1)).alias("n")).coalesce(1), "vote-patterns")
