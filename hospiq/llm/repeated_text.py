@@ -1,10 +1,11 @@
 """Remove long byte strings that occur more than once, with suffix arrays of shards.
 
-Every string of ``length`` bytes has an anchor: the short substring with the
-smallest hash inside it.  Equal strings have equal anchors at the same place, so
-only the surroundings of anchors that occur more than once can repeat.  Equal
-surroundings are counted; of those that differ, one of each goes into a shard,
-where all surroundings of an anchor meet.
+Every string of ``length`` bytes has an anchor: the third of it with the
+smallest hash, the leftmost of several.  Equal strings have equal anchors at the
+same place, so only strings around anchors that occur more than once can repeat.
+Neighbouring strings with one anchor form a stretch, and each string lies in one
+stretch only.  Equal stretches are counted; of those that differ, one of each
+goes into a shard, where all stretches of an anchor meet.
 
 A shard's suffix array is built by induced sorting: suffixes are classified as
 smaller (S) or larger (L) than their successor, the leftmost-S substrings are
@@ -20,12 +21,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hospiq.llm.common import groups_of, stored
 
-ANCHOR = 32
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -59,30 +59,24 @@ class RollingHash:
         return h ^ (h >> np.uint64(29))
 
 
-def anchors(data: np.ndarray, length: int, rolling: RollingHash) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors of all strings of ``length`` bytes, and the hash of each one's surroundings."""
+def stretches(data: np.ndarray, length: int, rolling: RollingHash) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end, hash of the anchor and hash of the bytes of every stretch of ``data``, which holds ``length`` bytes or more."""
+    width = max(1, length // 3)
     prefix = rolling.prefix(data)
-    at = np.arange(len(data) - ANCHOR + 1)
-    h = rolling.between(prefix, at, at + ANCHOR)
-    window = length - ANCHOR + 1
-    low, width = h, 1
-    while width < window:
-        step = min(width, window - width)
-        low = np.minimum(low[:-step], low[step:])
-        width += step
-    # An anchor equals the least hash of a window that holds it.
-    most = low
-    pad = np.zeros(window - 1, np.uint64)
-    most = np.concatenate([pad, low, pad])
-    width = 1
-    while width < window:
-        step = min(width, window - width)
-        most = np.maximum(most[:-step], most[step:])
-        width += step
-    found = np.flatnonzero(h == most)
-    start, end = np.maximum(found + ANCHOR - length, 0), np.minimum(found + length, len(data))
-    around = rolling.between(prefix, start, end) ^ ((found - start).astype(np.uint64) * _ODD + (end - found).astype(np.uint64))
-    return found, h[found], around
+    at = np.arange(len(data) - width + 1)
+    h = rolling.between(prefix, at, at + width)
+    # Least hash of each string; the position in the low half makes the leftmost of equal hashes the least.
+    least = (h & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
+    anchors, seen = length - width + 1, 1
+    while seen < anchors:
+        step = min(seen, anchors - seen)
+        least = np.minimum(least[:-step], least[step:])
+        seen += step
+    cuts = np.flatnonzero(least[1:] != least[:-1]) + 1
+    first = np.concatenate([[0], cuts])
+    last = np.concatenate([cuts, [len(least)]]) + length - 1
+    anchor = h[(least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)]
+    return first, last, anchor, rolling.between(prefix, first, last) ^ ((last - first).astype(np.uint64) * _ODD)
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -228,12 +222,10 @@ def permuted_common_prefixes(text: np.ndarray, sa: np.ndarray, most: int) -> np.
     return np.minimum(shared, most)
 
 
-def repeated_starts(pieces: list[bytes], places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Strings of ``length`` bytes in a shard: start in the joined pieces, group of equal strings, and whether it repeats.
+def repeated_starts(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Strings of ``length`` bytes in a shard, sorted: start in the joined pieces, whether it repeats, and whether it is the first of its equals.
 
-    ``places`` numbers the first byte of each piece in its document; strings at
-    the same place are one occurrence.  Pieces are joined by a byte that UTF-8
-    does not use.
+    Pieces are joined by a byte that UTF-8 does not use.
     """
     data = np.frombuffer(b"\xff".join(pieces) + b"\xff", np.uint8)
     sizes = np.array([len(p) for p in pieces])
@@ -245,28 +237,17 @@ def repeated_starts(pieces: list[bytes], places: np.ndarray, length: int) -> tup
     order = sa[1:]
     order = order[left[order] >= length]
     # A string that does not fit its piece never equals one that does, so neighbours stay neighbours.
-    group = np.cumsum(shared[order] < length)
-    piece = np.searchsorted(starts, order, side="right") - 1
-    place = places[piece] + (order - starts[piece])
-    if not len(order):
-        return order, group, np.zeros(0, bool)
-    cuts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
-    several = np.minimum.reduceat(place, cuts) != np.maximum.reduceat(place, cuts)
-    return order, group, np.repeat(several, np.diff(np.append(cuts, len(order))))
-
-
-def _runs(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of the byte ranges that strings at the sorted ``starts`` cover."""
-    cut = np.flatnonzero(np.diff(starts) > length) + 1
-    return starts[np.concatenate([[0], cut])], starts[np.concatenate([cut - 1, [len(starts) - 1]])] + length
+    lead = shared[order] < length
+    return order, ~lead | np.append(~lead[1:], False), lead
 
 
 def find_repeats(documents: DataFrame, text: str, length: int, block: int = 4000, shard_bytes: int = 4 << 20) -> DataFrame:
-    """``hash, n_bytes, spans``: the repeated byte ranges of the distinct texts that occur once as a whole.
+    """``hash, n_bytes, start, end``: byte ranges that cover the strings found in two places of different texts or of one.
 
-    Texts are known by their hash and length.  Surroundings of an anchor with
-    more than ``block`` different ones are spread over several shards, whose
-    remaining strings are then compared by hash.
+    Texts are known by their hash and length, so copies of a whole text are one
+    text here.  The stretches of an anchor with more than ``block`` different
+    ones are spread over several shards, whose remaining strings are then
+    compared by hash.
     """
     t = F.col(text)
     rows = (documents.where(F.octet_length(t) >= length)
@@ -277,33 +258,32 @@ def find_repeats(documents: DataFrame, text: str, length: int, block: int = 4000
         for batch in batches:
             out = []
             for h, n, data in zip(batch["hash"].to_numpy(), batch["n_bytes"].to_numpy(), batch["data"]):
-                at, anchor, around = anchors(np.frombuffer(data, np.uint8), length, rolling)
-                out.append((np.full(len(at), h), np.full(len(at), n), at.astype(np.int32), anchor.view(np.int64), around.view(np.int64)))
+                first, last, anchor, content = stretches(np.frombuffer(data, np.uint8), length, rolling)
+                out.append((np.full(len(first), h), np.full(len(first), n), first.astype(np.int32), last.astype(np.int32),
+                            anchor.view(np.int64), content.view(np.int64)))
             if out:
-                yield pd.DataFrame(dict(zip(("hash", "n_bytes", "at", "anchor", "around"), map(np.concatenate, zip(*out)))))
+                yield pd.DataFrame(dict(zip(("hash", "n_bytes", "first", "last", "anchor", "content"), map(np.concatenate, zip(*out)))))
 
-    found = stored(rows.mapInPandas(locate, "hash long, n_bytes int, at int, anchor long, around long"), "anchors")
-    place = F.xxhash64("hash", "n_bytes", "at")
+    found = stored(rows.mapInPandas(locate, "hash long, n_bytes int, first int, last int, anchor long, content long"), "stretches")
+    place = F.xxhash64("hash", "n_bytes", "first")
     repeated = (found.select("anchor", place.alias("place")).groupBy("anchor").agg(F.min("place").alias("a"), F.max("place").alias("b"))
                 .where("a != b").select("anchor"))
     found = stored(found.join(repeated, "anchor", "left_semi"), "repeated-anchors")
-    around = stored(found.groupBy("anchor", "around")
-                    .agg(F.min(F.struct("hash", "n_bytes", "at")).alias("one"), F.min(place).alias("a"), F.max(place).alias("b"))
-                    .select("anchor", "around", "one.*", (F.col("a") != F.col("b")).alias("equal")), "surroundings")
+    distinct = stored(found.groupBy("anchor", "content")
+                      .agg(F.min(F.struct("hash", "n_bytes", "first", "last")).alias("one"), F.min(place).alias("a"), F.max(place).alias("b"))
+                      .select("anchor", "content", "one.*", (F.col("a") != F.col("b")).alias("equal")), "distinct-stretches")
 
-    # Bytes of one of each surroundings whose anchor has others.
-    several = (around.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Bytes of one of each stretch whose anchor has others.
+    several = (distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
                .select("anchor", F.ceil(F.col("n") / block).cast("int").alias("parts")))
-    first = F.greatest(F.col("at") + ANCHOR - length, F.lit(0))
-    last = F.least(F.col("at") + length, F.col("n_bytes"))
-    wanted = around.join(several, "anchor").withColumn("part", F.pmod(F.xxhash64("around"), F.col("parts")).cast("int"))
-    wanted = (wanted.groupBy("hash", "n_bytes")
-              .agg(F.collect_list(F.struct("anchor", "around", "part", "parts", first.alias("first"), last.alias("last"))).alias("wanted")))
+    wanted = (distinct.join(several, "anchor").groupBy("hash", "n_bytes")
+              .agg(F.collect_list(F.struct("anchor", "content", "parts", "first", "last")).alias("wanted")))
     pieces = (rows.join(wanted, ["hash", "n_bytes"])
-              .select("hash", "n_bytes", F.explode(F.transform("wanted", lambda w: F.struct(
-                  w["anchor"].alias("anchor"), w["around"].alias("around"), w["part"].alias("part"), w["parts"].alias("parts"),
-                  w["first"].alias("first"), F.substring("data", w["first"] + 1, w["last"] - w["first"]).alias("bytes")))).alias("w"))
-              .select("hash", "n_bytes", "w.*").withColumn("shard", F.xxhash64("anchor", "part")))
+              .select(F.explode(F.transform("wanted", lambda w: F.struct(
+                  w["anchor"].alias("anchor"), w["content"].alias("content"), w["parts"].alias("parts"),
+                  F.substring("data", w["first"] + 1, w["last"] - w["first"]).alias("bytes")))).alias("w"))
+              .select("w.*").dropDuplicates(["anchor", "content"])
+              .withColumn("shard", F.xxhash64("anchor", F.pmod(F.xxhash64("content"), F.col("parts")))))
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
@@ -311,36 +291,32 @@ def find_repeats(documents: DataFrame, text: str, length: int, block: int = 4000
         def compare() -> pd.DataFrame:
             shard = pd.concat(held, ignore_index=True)
             held.clear()
-            text_number = pd.factorize(pd.MultiIndex.from_arrays([shard["hash"], shard["n_bytes"]]))[0].astype(np.int64)
-            places = (text_number << 32) + shard["first"].to_numpy()
             contents = shard["bytes"].to_list()
-            order, group, repeats = repeated_starts(contents, places, length)
+            order, repeats, lead = repeated_starts(contents, length)
             begins = np.concatenate([[0], np.cumsum([len(p) + 1 for p in contents])])
-            piece = np.searchsorted(begins, order, side="right") - 1
-            inside = order - begins[piece]
-            out = []
-            by = np.lexsort((inside[repeats], piece[repeats]))
-            p, s = piece[repeats][by], inside[repeats][by]
-            cuts = np.flatnonzero(np.diff(p)) + 1
-            for own, starts in zip(np.split(p, cuts), np.split(s, cuts)):
-                if len(own):
-                    out += [(own[0], a, b, None) for a, b in zip(*_runs(starts, length))]
+            piece, start, end = [], [], []
+            if repeats.any():
+                # Pieces are a byte apart and strings fill them, so a range of starts never leaves its piece.
+                at = np.sort(order[repeats])
+                cuts = np.flatnonzero(np.diff(at) > 1) + 1
+                a, b = at[np.concatenate([[0], cuts])], at[np.concatenate([cuts - 1, [len(at) - 1]])]
+                piece = np.searchsorted(begins, a, side="right") - 1
+                start, end = a - begins[piece], b - begins[piece] + length
+            marks = pd.DataFrame({"piece": piece, "start": start, "end": end, "string": None})
             # Strings of anchors in several shards: one of each, to be compared with the other shards.
-            spread = shard["parts"].to_numpy()[piece] > 1 if len(piece) else np.zeros(0, bool)
-            lead = np.concatenate([[True], group[1:] != group[:-1]]) if len(group) else np.zeros(0, bool)
-            for k in np.flatnonzero(spread & (lead | ~repeats)):
-                own, a = piece[k], int(inside[k])
-                out.append((own, a, a + length, xxhash.xxh3_128_digest(contents[own][a:a + length])))
-            found = pd.DataFrame(out, columns=["piece", "start", "end", "string"])
-            own = shard.iloc[found["piece"].to_numpy(np.int64)].reset_index(drop=True)
-            return pd.DataFrame({"anchor": own["anchor"], "around": own["around"], "start": found["start"].astype(np.int32),
-                                 "end": found["end"].astype(np.int32), "string": found["string"],
-                                 "place": own["hash"].to_numpy() ^ (own["first"].to_numpy().astype(np.int64) + found["start"].to_numpy(np.int64))
-                                 * np.int64(0x1E3779B97F4A7C15)})
+            open_at = order[lead]
+            own = np.searchsorted(begins, open_at, side="right") - 1
+            spread = shard["parts"].to_numpy()[own] > 1
+            own, a = own[spread], open_at[spread] - begins[own[spread]]
+            strings = [xxhash.xxh3_128_digest(contents[p][i:i + length]) for p, i in zip(own, a)]
+            marks = pd.concat([marks, pd.DataFrame({"piece": own, "start": a, "end": a + length, "string": strings})])
+            source = shard.iloc[marks["piece"].to_numpy(np.int64)]
+            return pd.DataFrame({"anchor": source["anchor"].to_numpy(), "content": source["content"].to_numpy(),
+                                 "start": marks["start"].to_numpy(np.int32), "end": marks["end"].to_numpy(np.int32),
+                                 "string": marks["string"].to_numpy(object)})
 
         size = 0
         for group in groups_of(batches, "shard"):
-            group = group.drop_duplicates(["anchor", "around"])
             held.append(group)
             size += int(group["bytes"].str.len().sum())
             if size >= shard_bytes:
@@ -350,17 +326,26 @@ def find_repeats(documents: DataFrame, text: str, length: int, block: int = 4000
             yield compare()
 
     marks = stored(pieces.repartition("shard").sortWithinPartitions("shard").mapInPandas(
-        sort, "anchor long, around long, start int, end int, string binary, place long"), "sorted-shards")
+        sort, "anchor long, content long, start int, end int, string binary"), "sorted-shards")
     open_strings = marks.where("string IS NOT NULL")
-    across = (open_strings.groupBy("string").agg(F.min("place").alias("a"), F.max("place").alias("b")).where("a != b").select("string"))
-    spans = (marks.where("string IS NULL").select("anchor", "around", "start", "end")
-             .unionByName(open_strings.join(across, "string", "left_semi").select("anchor", "around", "start", "end"))
-             .unionByName(around.where("equal").select("anchor", "around", F.lit(0).alias("start"), (last - first).alias("end"))
-                          .where(F.col("end") >= length)))
-    begin = F.greatest(F.col("at") + ANCHOR - length, F.lit(0))
-    return (found.join(spans, ["anchor", "around"])
-            .select("hash", "n_bytes", (begin + F.col("start")).alias("start"), (begin + F.col("end")).alias("end"))
-            .groupBy("hash", "n_bytes").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
+    across = open_strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
+    spans = (marks.where("string IS NULL").drop("string")
+             .unionByName(open_strings.join(across, "string", "left_semi").drop("string"))
+             .unionByName(distinct.where("equal").select("anchor", "content", F.lit(0).alias("start"),
+                                                         (F.col("last") - F.col("first")).alias("end"))))
+    return (found.join(spans, ["anchor", "content"])
+            .select("hash", "n_bytes", (F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("end")).alias("end"))
+            .dropDuplicates())
+
+
+def merge_ranges(ranges: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, spans``: the ranges ``start, end`` of each key in order, with those that touch or overlap made one."""
+    before = Window.partitionBy(*keys).orderBy("start", "end")
+    reached = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    return (ranges.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+            .withColumn("run", F.sum("new").over(before.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*keys, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+            .groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
 
 
 def remove_repeats(documents: DataFrame, text: str = "text", length: int = 200) -> DataFrame:
@@ -378,21 +363,14 @@ def remove_repeats(documents: DataFrame, text: str = "text", length: int = 200)
     documents = documents.drop("n_bytes", "removed", "kept")
     key = documents.select(F.xxhash64(text).alias("hash"), F.octet_length(text).alias("n_bytes")).where(F.col("n_bytes") >= length)
     copied = (key.groupBy("hash", "n_bytes").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
-              .select("hash", "n_bytes", F.array(F.struct(F.lit(0).alias("start"), F.col("n_bytes").alias("end"))).alias("spans")))
-    spans = stored(find_repeats(documents, text, length).unionByName(copied).groupBy("hash", "n_bytes")
-                   .agg(F.flatten(F.collect_list("spans")).alias("spans")), "repeated-spans")
+              .select("hash", "n_bytes", F.lit(0).alias("start"), F.col("n_bytes").alias("end")))
+    spans = stored(merge_ranges(find_repeats(documents, text, length).unionByName(copied), ["hash", "n_bytes"]), "repeated-spans")
     spans = spans.withColumnsRenamed({"hash": "_hash", "n_bytes": "_bytes", "spans": "_spans"})
     zero = F.array().cast("array<struct<start:int,end:int>>")
-    # Merge ranges that touch; they come sorted by start.
-    merged = F.aggregate(F.array_sort("_spans"), zero, lambda a, s: F.when(
-        (F.size(a) > 0) & (F.element_at(a, -1)["end"] >= s["start"]),
-        F.concat(F.slice(a, 1, F.greatest(F.size(a) - 1, F.lit(0))), F.array(F.struct(
-            F.element_at(a, -1)["start"].alias("start"), F.greatest(F.element_at(a, -1)["end"], s["end"]).alias("end")))))
-        .otherwise(F.concat(a, F.array(s))))
     data = t.cast("binary")
     kept = F.aggregate(F.col("removed"), F.struct(F.lit(0).alias("at"), F.lit(b"").alias("data")), lambda a, s: F.struct(
         s["end"].alias("at"), F.concat(a["data"], F.substring(data, a["at"] + 1, s["start"] - a["at"])).alias("data")),
         lambda a: F.concat(a["data"], F.substring(data, a["at"] + 1, F.octet_length(data))))
     return (documents.join(spans, (F.xxhash64(text) == F.col("_hash")) & (F.octet_length(text) == F.col("_bytes")), "left")
-            .withColumns({"n_bytes": F.octet_length(t), "removed": F.coalesce(merged, zero)})
+            .withColumns({"n_bytes": F.octet_length(t), "removed": F.coalesce("_spans", zero)})
             .withColumn("kept", kept).drop("_hash", "_bytes", "_spans"))

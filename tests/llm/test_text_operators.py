@@ -82,7 +82,10 @@ def test_crowded_anchors_in_several_shards_give_the_same_result(spark):
     passage = prose(3, 60)
     values = [prose(50 + i, 40) + passage[i:230 + i] + prose(90 + i, 40) for i in range(25)]
     found = repeated_text.find_repeats(texts(spark, values), "text", 200, block=3, shard_bytes=2000)
-    gone = sum(sum(e - s for s, e in merge([(s.start, s.end) for s in r.spans])) for r in found.collect())
+    ranges: dict[int, list] = {}
+    for r in found.collect():
+        ranges.setdefault(r.hash, []).append((r.start, r.end))
+    gone = sum(e - s for spans in ranges.values() for s, e in merge(spans))
     assert gone == sum(len(v) for v in values) - sum(map(len, removed_by_hand(values, 200)))
 
 
