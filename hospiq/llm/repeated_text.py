@@ -266,8 +266,9 @@ def find_repeats(documents: DataFrame, text: str, length: int, block: int = 4000
 
     found = stored(rows.mapInPandas(locate, "hash long, n_bytes int, first int, last int, anchor long, content long"), "stretches")
     place = F.xxhash64("hash", "n_bytes", "first")
-    repeated = (found.select("anchor", place.alias("place")).groupBy("anchor").agg(F.min("place").alias("a"), F.max("place").alias("b"))
-                .where("a != b").select("anchor"))
+    # Stored, so that the join can split an anchor that very many texts share.
+    repeated = stored(found.select("anchor", place.alias("place")).groupBy("anchor")
+                      .agg(F.min("place").alias("a"), F.max("place").alias("b")).where("a != b").select("anchor"), "repeated-keys")
     found = stored(found.join(repeated, "anchor", "left_semi"), "repeated-anchors")
     distinct = stored(found.groupBy("anchor", "content")
                       .agg(F.min(F.struct("hash", "n_bytes", "first", "last")).alias("one"), F.min(place).alias("a"), F.max(place).alias("b"))
