@@ -1,16 +1,18 @@
 """Model evaluation as plain aggregations over (label, prediction) tables.
 
 Exact ROC AUC and ROC points need running sums in score order.  Scores are
-first grouped (one row per distinct score), then split into fixed score
-buckets; running sums are taken inside each bucket and shifted by the totals
-of the lower buckets, which come from a table with one row per bucket.  No
-window spans the whole table.
+first grouped (one row per distinct score), then split into buckets cut at
+score quantiles, so that clustered scores spread over tasks; running sums are
+taken inside each bucket and shifted by the totals of the lower buckets, which
+come from a table with one row per bucket.  No window spans the whole table.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,16 +31,18 @@ def regression_metrics(df: DataFrame, keys: Sequence[str], label: str, predictio
                     F.when(sst > 0, F.lit(1.0) - F.col("sse") / sst).alias("r2"))
 
 
-def _score_table(df: DataFrame, label: str, score: str) -> DataFrame:
-    """One row per distinct score with its positives and negatives, plus cumulative counts below it."""
+def _score_table(df: DataFrame, label: str, score: str) -> tuple[DataFrame, int, int]:
+    """One row per distinct score with its positives and negatives and those below it, and the two totals."""
     per_score = (df.filter(F.col(score).isNotNull() & F.col(label).isNotNull())
                  .groupBy(F.col(score).cast("double").alias("t"))
                  .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")))
-    lo = per_score.select(F.min("t")).scalar()
-    hi = per_score.select(F.max("t")).scalar()
-    span = F.when(hi > lo, hi - lo).otherwise(F.lit(1.0))
-    with_b = per_score.withColumn(
-        "_b", F.least(F.floor((F.col("t") - lo) / span * SCORE_BUCKETS), F.lit(SCORE_BUCKETS - 1)).cast("int"))
+    probs = [i / SCORE_BUCKETS for i in range(1, SCORE_BUCKETS)]
+    head = per_score.agg(F.percentile_approx("t", probs, 10 * SCORE_BUCKETS).alias("cuts"),
+                         F.coalesce(F.sum("pos"), F.lit(0)).alias("pos"),
+                         F.coalesce(F.sum("neg"), F.lit(0)).alias("neg")).first()
+    cuts = sorted({c for c in head["cuts"] or [] if math.isfinite(c)}) or [0.0]
+    with_b = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="t", outputCol="_b",
+                        handleInvalid="keep").transform(per_score)
     totals = with_b.groupBy("_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_b", F.coalesce(F.sum("_bp").over(before), F.lit(0)).alias("_op"),
@@ -46,17 +50,15 @@ def _score_table(df: DataFrame, label: str, score: str) -> DataFrame:
     inside = Window.partitionBy("_b").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
     local = with_b.withColumns({"_lp": F.coalesce(F.sum("pos").over(inside), F.lit(0)),
                                 "_ln": F.coalesce(F.sum("neg").over(inside), F.lit(0))})
-    return (local.join(offsets, "_b")
-            .select("t", "pos", "neg", (F.col("_op") + F.col("_lp")).alias("pos_below"),
-                    (F.col("_on") + F.col("_ln")).alias("neg_below")))
+    table = local.join(offsets, "_b").select("t", "pos", "neg", (F.col("_op") + F.col("_lp")).alias("pos_below"),
+                                             (F.col("_on") + F.col("_ln")).alias("neg_below"))
+    return table, head["pos"], head["neg"]
 
 
 def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
     """False- and true-positive rate at every distinct score threshold (score ≥ t is positive)."""
-    s = _score_table(df, label, score)
-    rows = df.filter(F.col(score).isNotNull() & F.col(label).isNotNull())
-    total_pos = rows.select(F.count_if(F.col(label) == 1)).scalar()
-    total_neg = rows.select(F.count_if(F.col(label) != 1)).scalar()
+    s, pos, neg = _score_table(df, label, score)
+    total_pos, total_neg = F.lit(pos), F.lit(neg)
     return s.select(F.col("t").alias("threshold"),
                     F.try_divide((total_neg - F.col("neg_below")).cast("double"), total_neg).alias("fpr"),
                     F.try_divide((total_pos - F.col("pos_below")).cast("double"), total_pos).alias("tpr"))
@@ -64,7 +66,7 @@ def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
 
 def roc_auc(df: DataFrame, label: str, score: str) -> DataFrame:
     """One row: the probability that a positive outscores a negative, ties counting half."""
-    s = _score_table(df, label, score)
+    s, _, _ = _score_table(df, label, score)
     won = F.sum(F.col("pos") * F.col("neg_below") + F.col("pos") * F.col("neg") / 2.0)
     g = s.agg(won.alias("won"), F.sum("pos").alias("p"), F.sum("neg").alias("n"))
     return g.select(F.when((F.col("p") > 0) & (F.col("n") > 0), F.col("won") / (F.col("p") * F.col("n")))
