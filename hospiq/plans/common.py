@@ -8,13 +8,14 @@ returns a lazy DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hospiq.operators import marts
 from hospiq.session import ensure_checkpoint_dir, work_dir
-from hospiq.sources.tables import Tables, bills, current_stays
+from hospiq.sources.tables import Tables, bills, current_stays, table_path
 
 # The history the daily marts cover, both ends included.
 HISTORY_START = dt.date(2023, 1, 1)
@@ -52,13 +53,26 @@ def sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 MODEL_FORMAT = "v1"
 
 
+# Tables that each saved model learns from.
+MODEL_TABLES = {"occupancy_gbt": ("reservations", "rooms"), "sales_forests": ("sales_tickets",),
+                "lead_gbt": ("leads", "interactions")}
+
+
+def data_version(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+    """A tag of the files of some tables; it changes when a file is added, removed or rewritten."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(data_dir, n) for n in names]).select("path", "length", "modificationTime"))
+    tag = files.agg(F.bit_xor(F.xxhash64("path", "length", F.unix_micros("modificationTime")))).first()[0]
+    return f"{(tag or 0) % 2 ** 64:016x}"
+
+
 def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where the model ``name`` trained on ``data_dir`` is saved, below the shared checkpoint folder.
+    """Where the model ``name`` trained on the present files of ``data_dir`` is saved, below the checkpoint folder.
 
-    Trainers overwrite it; scoring and forecasting jobs load it.
+    Trainers overwrite it; scoring and forecasting jobs load it.  New files in
+    the same folder lead to a new model.
     """
-    import hashlib
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    tag = data_version(spark, data_dir, MODEL_TABLES[name])
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/hospiq/models/{MODEL_FORMAT}/{tag}/{name}"
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,16 +140,21 @@ def lead_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.lead_tiers(score_leads_by_rules(spark, data_dir))
 
 
-def log_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the rule scores of every lead to the stored prediction log and return the logged batch."""
+def log_predictions(spark: SparkSession, data_dir: str, log: str | None = None) -> DataFrame:
+    """Append the rule scores of every lead to the prediction log at ``log`` and return this batch only.
+
+    Without ``log`` a new log is started.
+    """
     s = _rule_scored(spark, data_dir).withColumn("action", scoring.action(F.col("p")))
     batch = scoring.prediction_log(
         s, "lead_rules", LOG_TIME,
         inputs=["lead_id", "source_channel", "interest_level", "n_interactions", "n_visits"],
         outputs=["score", "action"], confidence=F.col("score") / 100)
-    log = f"{run_dir(spark, 'prediction_log')}/predictions_log"
-    sinks.append_table(batch.withColumn("model", F.col("model_name")), log, "model")
-    return spark.read.parquet(log).filter(F.col("prediction_date") == F.lit(LOG_TIME)).select(*batch.columns)
+    log = log or f"{run_dir(spark, 'prediction_log')}/predictions_log"
+    batch_id = uuid.uuid4().hex
+    rows = batch.withColumns({"batch_id": F.lit(batch_id), "model": F.col("model_name")})
+    sinks.append_table(rows, log, "model")
+    return spark.read.schema(rows.schema).parquet(log).filter(F.col("batch_id") == batch_id).select(*batch.columns)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
