@@ -270,3 +270,53 @@ def channel_cancellation_rates(stays: DataFrame) -> DataFrame:
               F.count_if(F.col("status") == "no_show").alias("no_shows"), F.count_if(lost).alias("lost")))
     return g.select("channel", "month_start", "stays", "cancelled", "no_shows",
                     ratio("lost", "stays", 1, times=100).alias("lost_pct"))
+
+
+def guest_repeat_rates(stays: DataFrame, guests: DataFrame) -> DataFrame:
+    """Guests who came back, and the days between their arrivals, per country and loyalty tier.
+
+    Stays are first counted per guest and arrival day, so a house account holds
+    at most one row per calendar day when its arrivals are put in order.
+    Further stays of one day are gaps of 0 days.
+    """
+    days = (valid_stays(stays).filter(F.col("guest_id").isNotNull())
+            .groupBy("guest_id", "checkin_date").agg(F.count("*").alias("n")))
+    guest = Window.partitionBy("guest_id")
+    in_order = guest.orderBy("checkin_date")
+    days = days.select(
+        "guest_id", F.sum("n").over(guest).alias("stays"), (F.row_number().over(in_order) == 1).alias("first"),
+        F.datediff(F.lead("checkin_date").over(in_order), "checkin_date").alias("gap"),
+        F.when(F.col("checkin_date").isNotNull(), F.lit(0)).alias("none"), (F.col("n") - 1).alias("more"))
+    people = guests.select(F.col("id").alias("guest_id"), F.upper(F.trim("country_code")).alias("country_code"),
+                           F.lower(F.trim("loyalty_tier")).alias("loyalty_tier"))
+    gaps = F.array(F.struct("gap", F.lit(1).cast("bigint").alias("times"), F.col("first").alias("counts")),
+                   F.struct(F.col("none").alias("gap"), F.col("more").alias("times"), F.lit(False).alias("counts")))
+    rows = days.join(people, "guest_id").select("country_code", "loyalty_tier", "stays", F.inline(gaps))
+    known = F.when(F.col("gap").isNotNull(), F.col("times"))
+    return (rows.groupBy("country_code", "loyalty_tier")
+            .agg(F.count_if("counts").alias("guests"),
+                 F.count_if(F.col("counts") & (F.col("stays") > 1)).alias("repeat_guests"),
+                 F.try_divide(F.sum(F.col("gap") * F.col("times")), F.sum(known)).alias("avg_days_between"),
+                 F.percentile("gap", F.lit(0.5), F.col("times")).alias("median_days_between"))
+            .select("country_code", "loyalty_tier", "guests", "repeat_guests",
+                    ratio("repeat_guests", "guests", 1, times=100).alias("repeat_rate_pct"),
+                    "avg_days_between", "median_days_between"))
+
+
+def double_bookings(stays: DataFrame) -> DataFrame:
+    """Pairs of valid stays that hold the same room for the same night.
+
+    The first shared night of a pair is the arrival of the later stay, so each
+    arrival is looked up among the nights of the other stays in the room and
+    every pair is found once.
+    """
+    rows = valid_stays(stays).filter(F.col("room_id").isNotNull() & (F.col("checkout_date") > F.col("checkin_date")))
+    later = rows.select("room_id", F.col("checkin_date").alias("first_night"), F.col("id").alias("later_id"),
+                        F.col("checkout_date").alias("later_end"))
+    nights = rows.select("room_id", "id", "checkin_date", "checkout_date", F.explode(
+        F.sequence("checkin_date", F.date_sub("checkout_date", 1))).alias("first_night"))
+    earlier = (F.col("checkin_date") < F.col("first_night")) | (F.col("id") < F.col("later_id"))
+    return (later.join(nights, ["room_id", "first_night"]).filter((F.col("id") != F.col("later_id")) & earlier)
+            .select(F.least("id", "later_id").alias("reservation_id"),
+                    F.greatest("id", "later_id").alias("other_reservation_id"), "room_id", "first_night",
+                    F.datediff(F.least("checkout_date", "later_end"), "first_night").alias("shared_nights")))

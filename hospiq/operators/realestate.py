@@ -188,3 +188,25 @@ def conversion_by_project(leads: DataFrame, projects: DataFrame) -> DataFrame:
     g = g.filter((F.col("_gid") == 1) | F.col("project_name").isNotNull())
     return g.select("project_name", (F.col("_gid") == 1).alias("is_overall"), "leads", "converted",
                     (F.col("converted") / F.col("leads")).alias("conversion_share"))
+
+
+def agent_results(leads: DataFrame, interactions: DataFrame) -> DataFrame:
+    """Leads, conversions, contacts and contact outcomes per sales agent; unnamed work is one row."""
+    def agent(c: str):
+        return F.nullif(F.trim(F.col(c)), F.lit("")).alias("agent")
+
+    assigned = leads.groupBy(agent("assigned_to")).agg(
+        F.count("*").alias("leads_assigned"), F.count_if(F.col("status") == "converted").alias("leads_converted"))
+    work = interactions.select(agent("agent_name"), "lead_id", "outcome")
+    reached = work.groupBy("agent").agg(F.count_distinct("lead_id").alias("leads_contacted"))
+    ended = (work.groupBy("agent", "outcome").agg(F.count("*").alias("contacts")).groupBy("agent")
+             .agg(F.sum("contacts").alias("contacts"),
+                  F.array_sort(F.collect_list(F.when(F.col("outcome").isNotNull(), F.struct("outcome", "contacts"))))
+                  .alias("outcomes")))
+    counts = ("leads_assigned", "leads_converted", "contacts", "leads_contacted")
+    rows = (assigned.unionByName(reached, allowMissingColumns=True).unionByName(ended, allowMissingColumns=True)
+            .groupBy("agent").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts],
+                                  F.flatten(F.collect_list("outcomes")).alias("outcomes")))
+    return rows.select("agent", "leads_assigned", "leads_converted",
+                       F.coalesce(ratio("leads_converted", "leads_assigned", 1, times=100), F.lit(0.0))
+                       .alias("conversion_rate_pct"), "contacts", "leads_contacted", "outcomes")

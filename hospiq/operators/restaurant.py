@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from hospiq.functions.calendar import day_name
 from hospiq.functions.numeric import dec, dec_mean, dec_sum, pct_change, ratio, to_double
-from hospiq.operators.marts import margin_pct
+from hospiq.operators.marts import margin_pct, valid_stays
+from hospiq.sources.tables import utc_date
 
 DAY = dt.timedelta(days=1)
 SERVICES = ("breakfast", "lunch", "dinner", "bar", "room_service")
@@ -95,16 +96,17 @@ def top_products(lines: DataFrame, menu_items: DataFrame, bills: DataFrame, as_o
                  period_days: int = 30, service_type: str | None = None, limit: int = 10) -> DataFrame:
     """Best sellers by revenue of bills at or after ``as_of − period_days``.
 
-    Lines are aggregated per item before they meet the (broadcast, fixed-size)
-    menu, so a best-selling item is one row per task in the shuffle.  When no
-    line qualifies, the top-margin items are returned instead, chosen with an
-    EXISTS subquery rather than a join.
+    Lines are narrowed to the recent bills before their copies collapse, and
+    aggregated per item before they meet the (broadcast, fixed-size) menu, so a
+    best-selling item is one row per task in the shuffle.  When no line
+    qualifies, the top-margin items are returned instead; the choice is made
+    over the two short lists.
     """
     if not 1 <= limit <= 50:
         raise ValueError("limit must be within 1..50")
     cutoff = as_of - dt.timedelta(days=period_days)
     recent = bills.filter(F.col("sale_datetime") >= F.lit(cutoff)).select(F.col("id").alias("ticket_id"))
-    per_item = (lines.join(recent, "ticket_id", "left_semi")
+    per_item = (lines.join(recent, "ticket_id", "left_semi").dropDuplicates(["id"])
                 .groupBy(F.col("menu_item_id").alias("id"))
                 .agg(F.count("*").alias("units_sold"), F.sum("quantity").alias("quantity_sold"),
                      F.sum("total_price").alias("revenue")))
@@ -115,8 +117,10 @@ def top_products(lines: DataFrame, menu_items: DataFrame, bills: DataFrame, as_o
                     F.col("quantity_sold").cast("bigint").alias("quantity_sold"),
                     to_double("revenue", 2).alias("total_revenue"), F.lit(False).alias("is_fallback"))
             .orderBy(F.desc("total_revenue"), "id").limit(limit))
-    fallback = top_margin_products(menu_items, limit).filter(~sold.exists())
-    return sold.unionByName(fallback)
+    either = sold.unionByName(top_margin_products(menu_items, limit))
+    return (either.withColumn("_chosen", F.min("is_fallback").over(Window.partitionBy()))
+            .filter(F.col("is_fallback") == F.col("_chosen")).drop("_chosen")
+            .orderBy(F.desc("total_revenue"), F.desc_nulls_last(F.when(F.col("is_fallback"), F.col("margin_pct"))), "id"))
 
 
 def menu_catalog(menu_items: DataFrame) -> DataFrame:
@@ -213,3 +217,25 @@ def margin_by_category(menu_items: DataFrame) -> DataFrame:
     g = (m.filter(F.col("category_id").isNotNull() & F.col("margin_pct").isNotNull())
          .groupBy("category_id").agg(F.count("*").alias("items"), F.avg("margin_pct").alias("avg_margin_pct")))
     return g.withColumn("overall_avg_margin_pct", F.avg("avg_margin_pct").over(Window.partitionBy()))
+
+
+def guest_restaurant_spend(bills: DataFrame, stays: DataFrame) -> DataFrame:
+    """Each service's revenue from guests in the house, other known guests and visitors.
+
+    Bills are summed per guest, day and service, and stays reduced to the days
+    on which a guest is in the house, before the two meet; a bill counts once
+    and a house account adds at most one row per day and service.
+    """
+    spent = (bills.groupBy("service_type", "guest_id", utc_date("sale_datetime").alias("day"))
+             .agg(F.count("*").alias("tickets"), F.sum("covers").alias("covers"), F.sum("total_amount").alias("revenue")))
+    present = (valid_stays(stays).filter(F.col("checkout_date") >= F.col("checkin_date"))
+               .select("guest_id", F.explode(F.sequence("checkin_date", "checkout_date")).alias("day"))
+               .distinct().withColumn("here", F.lit(True)))
+    kind = F.when(F.col("guest_id").isNull(), "visitor").when(F.col("here"), "in_house").otherwise("guest")
+    total = (spent.join(present, ["guest_id", "day"], "left").groupBy("service_type", kind.alias("customer_type"))
+             .agg(F.sum("tickets").alias("tickets"), F.coalesce(F.sum("covers"), F.lit(0)).alias("covers"),
+                  F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue")))
+    of_service = F.sum("revenue").over(Window.partitionBy("service_type"))
+    return total.select("service_type", "customer_type", "tickets", "covers", to_double("revenue", 2).alias("revenue"),
+                        ratio("revenue", "tickets", 2).alias("avg_ticket"),
+                        F.coalesce(ratio("revenue", of_service, 1, times=100), F.lit(0.0)).alias("revenue_share_pct"))

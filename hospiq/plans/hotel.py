@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hospiq.operators import hotel, marts
+from hospiq.operators import alerts, hotel, marts
 from hospiq.plans.common import (AS_OF, HISTORY_END, HISTORY_START, REPORT_END, REPORT_START, REPORT_YEAR,
-                                 covers_history, kpi_mart, run_dir, tables)
+                                 covers_history, kpi_mart, run_dir, sales_mart, tables)
 from hospiq.sources.conform import conform_table
 from hospiq.sources.sinks import publish_mart
 from hospiq.sources.tables import current_stays
@@ -170,3 +170,31 @@ def status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellation and no-show share of the current stays per channel and check-in month."""
     return hotel.channel_cancellation_rates(current_stays(tables(spark, data_dir)))
+
+
+def guest_repeat_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of guests who came back, and the days between their stays, per country and loyalty tier."""
+    t = tables(spark, data_dir)
+    return hotel.guest_repeat_rates(current_stays(t), t.guests)
+
+
+def double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rooms sold to two stays for the same night, so that the front desk can move one of them."""
+    return hotel.double_bookings(current_stays(tables(spark, data_dir)))
+
+
+def kpi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which occupancy, ADR, revenue or a restaurant service's sales left their four-week range."""
+    metrics = ("occupancy_rate", "adr", "total_revenue")
+    rooms = kpi_mart(spark, data_dir).select(
+        F.col("kpi_date").alias("alert_date"), F.lit("hotel").alias("subject"),
+        F.stack(F.lit(len(metrics)), *[x for m in metrics for x in (F.lit(m), F.col(m).cast("double"))])
+        .alias("metric", "value"))
+    sales = sales_mart(spark, data_dir).select(
+        F.col("sale_date").alias("alert_date"), F.col("service_type").alias("subject"), "total_revenue")
+    days = sales.select("subject").distinct().select(
+        "subject", F.explode(F.sequence(F.lit(HISTORY_START), F.lit(HISTORY_END))).alias("alert_date"))
+    services = days.join(sales, ["subject", "alert_date"], "left").select(
+        "alert_date", "subject", F.lit("total_revenue").alias("metric"),
+        F.coalesce(F.col("total_revenue").cast("double"), F.lit(0.0)).alias("value"))
+    return alerts.sharp_changes(rooms.unionByName(services))

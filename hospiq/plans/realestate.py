@@ -34,7 +34,7 @@ def contract_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def lead_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-stage lead funnel with rates against all leads, lost leads and overall conversion."""
     t = tables(spark, data_dir)
-    return realestate.lead_funnel(t.leads, interactions(t))
+    return realestate.lead_funnel(t.leads, t.interactions)
 
 
 def lead_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +85,9 @@ def project_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """One project's row of the inventory (project 1)."""
     t = tables(spark, data_dir)
     return realestate.project_inventory(t.projects, t.units, project_id=1)
+
+
+def agent_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads, conversions, contacts and contact outcomes per sales agent."""
+    t = tables(spark, data_dir)
+    return realestate.agent_results(t.leads, interactions(t))

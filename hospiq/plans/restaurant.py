@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hospiq.operators import marts, restaurant
 from hospiq.plans.common import AS_OF, REPORT_END, REPORT_START, REPORT_YEAR, run_dir, sales_mart, tables
 from hospiq.sources.sinks import publish_mart
-from hospiq.sources.tables import bills, distinct_ids
+from hospiq.sources.tables import bills, current_stays
 
 TOP_PRODUCTS_AS_OF = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
 
@@ -54,12 +54,7 @@ def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten best sellers by revenue since 2024-11-01, or the top-margin items when nothing sold."""
     t = tables(spark, data_dir)
-    cutoff = TOP_PRODUCTS_AS_OF - dt.timedelta(days=30)
-    recent = bills(t, where=F.col("sale_datetime") >= F.lit(cutoff))
-    # Line copies are identical, so lines are narrowed to the recent bills before they collapse.
-    recent_ids = recent.select(F.col("id").alias("ticket_id"))
-    lines = distinct_ids(t.ticket_lines.join(recent_ids, "ticket_id", "left_semi"))
-    return restaurant.top_products(lines, t.menu_items, recent, TOP_PRODUCTS_AS_OF, 30, None, 10)
+    return restaurant.top_products(t.ticket_lines, t.menu_items, t.sales_tickets, TOP_PRODUCTS_AS_OF, 30, None, 10)
 
 
 def top_margin_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,3 +126,9 @@ def baseline_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = sales.select("service_type").distinct().select(
         "service_type", F.explode(F.sequence(first, F.date_add(first, 13))).alias("forecast_date"))
     return grid.withColumn("predicted_revenue", baseline_sales_revenue(F.col("service_type"), F.col("forecast_date")))
+
+
+def guest_restaurant_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restaurant revenue per service from guests in the house, other known guests and visitors."""
+    t = tables(spark, data_dir)
+    return restaurant.guest_restaurant_spend(bills(t), current_stays(t))
