@@ -97,14 +97,16 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
 
     The sample is bounded: per language at most ``excerpts`` excerpts of
     ``excerpt_chars`` characters, taken at pseudo-random places of
-    pseudo-randomly chosen documents.  Letters beyond the ``max_letters`` most
-    frequent share one column.  Rows without a text or a language teach nothing.
+    pseudo-randomly chosen documents.  Copies of a text count once, so that they
+    do not fill the sample with one excerpt.  Letters beyond the ``max_letters``
+    most frequent share one column.  Rows without a text or a language teach nothing.
     """
     t = F.col(text)
     at = F.pmod(F.xxhash64(t, F.lit("place")), F.greatest(F.length(t) - excerpt_chars, F.lit(0)) + 1).cast("int") + 1
     rows = (labelled.where(t.isNotNull() & F.col(lang).isNotNull())
             .select(F.col(lang).cast("string").alias("lang"), t.substr(at, F.lit(excerpt_chars)).alias("excerpt"),
                     F.xxhash64(t, F.lit("choice")).alias("choice"))
+            .distinct()
             .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("choice", "excerpt")))
             .where(F.col("rank") <= excerpts).orderBy("lang", "rank").collect())
     samples: dict[str, list[str]] = {}

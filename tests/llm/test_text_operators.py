@@ -197,6 +197,13 @@ def test_held_out_texts_get_their_language(spark):
     assert [r.lang_score for r in rows[3:6]] == [0, 0, 0] and all(0 <= r.lang_score <= 1 for r in rows)
 
 
+def test_copies_of_a_text_do_not_fill_the_sample(spark):
+    rows = [(i, prose(i, 40), "aa", None, 0) for i in range(30)]
+    once = language.fit_language_model(spark.createDataFrame(rows, DOCUMENT), excerpts=20)
+    copied = language.fit_language_model(spark.createDataFrame(rows * 25, DOCUMENT), excerpts=20)
+    assert np.array_equal(copied.tables[0], once.tables[0])
+
+
 def test_phrases_equal_a_greedy_parse():
     sample, width = [1, 2, 1, 3, 1, 2, 2], 5
     table = language._parse_table(sample, width)
