@@ -33,20 +33,23 @@ BASE = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 LOOSE = {
-    "secret": r"\b(?i:password|passwd|pwd|token|secret|api[_-]?key)\b ?[=:] ?[\"']?[^\s\"',;]{6,200}[\"']?"
-              r"|\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\b(?:ghp|gho|sk|pk|xox[bp])[_-][0-9A-Za-z_-]{16,200}",
+    # A name that holds a keyword, such as access_token or DB_PASSWORD, and its whole value; words like secretary are no such names.
+    "secret": r"(?<!\w)(?i:(?>\w*?api-key|\w*?(?:password|passwd|pwd|token|secret|api_?key)(?!ar[iy]|io|i[sz]e|ive)))\w*+"
+              r" ?[=:] ?[\"']?[^\s\"',;]{6,}+[\"']?"
+              r"|\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\b(?:ghp|gho|sk|pk|xox[bp])[_-][0-9A-Za-z_-]{16,}+",
     "phone_local": r"(?=[0-9(])(?<![0-9+])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
     "email_written": r"(?i)[a-z0-9._%+-]{1,64} ?[\[(]at[\])] ?[a-z0-9-]{1,63}(?: ?(?:\.|[\[(]dot[\])]) ?[a-z0-9-]{1,63}){1,8}",
 }
 # A text without any of these strings has no match of the kind, so its pattern is not tried.
 NEEDED = {"email": ["@"], "phone": ["+"], "secret": ["=", ":", "AKIA", "ASIA", "ghp", "gho", "sk-", "sk_", "pk-", "pk_", "xox"],
           "email_written": ["at]", "at)", "AT]", "AT)", "At]", "At)", "aT]", "aT)"]}
+SPANS = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
 LABELERS = ["pattern", "gazetteer", "context", "shape"]
 # Cue words before a candidate, common top-level domains, and key prefixes and toll-free codes known to the gazetteer.
 CUES = {"secret": r"(?i)(?:login|user|account|credential|access|auth|key|pass|config|export|env)",
         "phone_local": r"(?i)(?:tel|phone|call|fax|mobile|cell|contact|whatsapp|teléfono|telefon|appel)",
         "email_written": r"(?i)(?:mail|contact|write|reach|kontakt|escrib|écri)"}
-GAZETTEER = {"secret": r"(?i)^(?:AKIA|ASIA|ghp|gho|sk|pk|xox|password|passwd|token|secret|api)",
+GAZETTEER = {"secret": r"(?i)^(?:AKIA|ASIA|ghp|gho|sk|pk|xox|\w*(?:password|passwd|token|secret|api))",
              "phone_local": r"^\(?(?:2[0-9]{2}|[3-9][0-9]{2})",
              "email_written": r"(?i)(?:com|org|net|edu|gov|io|info|de|fr|es|uk|eu)$"}
 STRICT = {"secret": r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]", "phone_local": r"[2-9][0-9]{2}\D{1,2}[2-9][0-9]{2}\D[0-9]{4}$",
@@ -83,8 +86,7 @@ def _spans(text: Column, kind: str, pattern: str, most_before: int = 0) -> Colum
     ``before`` is the text of up to ``most_before`` characters that precedes the match.
     """
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    shape = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
-    zero = F.struct(F.lit(0).alias("at"), F.array().cast(shape).alias("spans"))
+    zero = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
 
     def step(acc: Column, x: Column) -> Column:
         start = acc["at"] + F.length(x["gap"])
@@ -108,15 +110,41 @@ def _may_match(text: Column, kind: str) -> Column:
 
 
 def _needed_spans(text: Column, kind: str, pattern: str, most_before: int = 0) -> Column:
-    none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string,before:string>>")
+    none = F.array().cast(SPANS)
     spans = _spans(text, kind, pattern, most_before)
     return F.when(_may_match(text, kind), spans).otherwise(none) if kind in NEEDED else spans
 
 
+def _overlap(a: Column, b: Column) -> Column:
+    return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+
+def _outside(span: Column, base: Column) -> Column:
+    """The parts of ``span`` that no base span covers, as spans."""
+    inner = F.array_sort(F.transform(F.filter(base, lambda b: _overlap(b, span)),
+                                     lambda b: F.struct(b["start"].alias("start"), b["end"].alias("end"))))
+    stops = F.concat(inner, F.array(F.struct(span["end"].alias("start"), span["end"].alias("end"))))
+    zero = F.struct(span["start"].alias("at"), F.array().cast(SPANS).alias("parts"))
+
+    def step(a: Column, x: Column) -> Column:
+        part = F.struct(span["kind"].alias("kind"), a["at"].alias("start"), x["start"].alias("end"),
+                        F.substring(span["value"], a["at"] - span["start"] + 1, x["start"] - a["at"]).alias("value"),
+                        span["before"].alias("before"))
+        return F.struct(F.greatest(a["at"], x["end"]).alias("at"),
+                        F.when(x["start"] > a["at"], F.concat(a["parts"], F.array(part))).otherwise(a["parts"]).alias("parts"))
+
+    return F.aggregate(stops, zero, step)["parts"]
+
+
 def loose_candidates(text: Column, base: Column) -> Column:
-    """Candidates of the looser kinds that do not overlap a base span."""
+    """Candidates of the looser kinds that do not overlap a base span.
+
+    A credential may overlap one, as a long token can hold an address or a
+    number, if it is still a credential without it.
+    """
     found = F.concat(*[_needed_spans(text, k, p, most_before=40) for k, p in LOOSE.items()])
-    return F.filter(found, lambda c: ~F.exists(base, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
+    return F.filter(found, lambda c: ~F.exists(base, lambda b: _overlap(b, c)) | (
+        (c["kind"] == "secret") & F.array_join(_outside(c, base)["value"], "").rlike(LOOSE["secret"])))
 
 
 def votes(candidate: Column) -> dict[str, Column]:
@@ -206,13 +234,14 @@ def _accepted(candidate: Column, weights: dict[str, float]) -> Column:
 def find_personal_data(documents: DataFrame, weights: dict[str, float], text: str = "text") -> DataFrame:
     """``documents`` with ``base_spans`` and ``added_spans``, arrays of ``kind, start, end, value, before``.
 
-    Positions are code points of the whole text, the end exclusive.  A null or
-    empty text has no spans.  Columns of these names are replaced; repeated
+    Positions are code points of the whole text, the end exclusive.  Added spans
+    leave out what base spans cover.  A null or empty text has no spans.  Columns of these names are replaced; repeated
     rows are kept.
     """
-    t = F.coalesce(F.col(text), F.lit(""))
+    t, base = F.coalesce(F.col(text), F.lit("")), F.col("base_spans")
+    accepted = F.filter(loose_candidates(t, base), lambda c: _accepted(c, weights))
     return (documents.withColumn("base_spans", base_spans(t))
-            .withColumn("added_spans", F.filter(loose_candidates(t, F.col("base_spans")), lambda c: _accepted(c, weights))))
+            .withColumn("added_spans", F.flatten(F.transform(accepted, lambda c: _outside(c, base)))))
 
 
 def redact(text: Column, spans: Column) -> Column:

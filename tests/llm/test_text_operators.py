@@ -184,6 +184,20 @@ def test_credentials_are_learned_and_redacted(spark):
     assert all(("<secret>" in r.clean) == ("password" in r.text) and "9x8y7" not in r.clean for r in rows)
 
 
+def test_long_and_prefixed_credentials_go_whole(spark):
+    # Made-up credentials.
+    long = "".join(f"k{i}Zq." for i in range(200))
+    named = [f"access_token={long}", f"client_secret='{long}'", "DB_PASSWORD=k1x8y7z6w5", "my_token_api-key: k1x8y7z6w5", "sk_" + "a1B2c3D4" * 60,
+             f"token={long}&ip=10.0.0.1&x={long}"]
+    values = [f"login {v} end" for v in named] + [f"login {prose(i, 3)} password=k{i}9x8y7z6w5 end" for i in range(40)]
+    values += ["the secretary: Johnson1 spoke", "tokentoken" * 20000 + " password: me@mail.example.org"]
+    docs = texts(spark, values)
+    found = personal_data.find_personal_data(docs, personal_data.train_span_classifier(docs)).orderBy("doc_id")
+    clean = [r[0] for r in found.select(personal_data.redact(F.col("text"), F.concat("base_spans", "added_spans"))).collect()]
+    assert clean[:5] == ["login <secret> end"] * 5 and clean[5] == "login <secret><ip><secret> end"
+    assert clean[-2] == values[-2] and clean[-1].endswith("token password: <email>")
+
+
 # Language
 
 def test_held_out_texts_get_their_language(spark):
