@@ -26,7 +26,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Their content is not markup.
 RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
 # Never part of an article.
-DROPPED = frozenset("script style textarea title iframe noembed noframes xmp head nav footer aside form button select "
+DROPPED = frozenset("script style textarea title iframe noembed noframes xmp head nav footer aside button select "
                     "template noscript object svg canvas audio video map dialog menu".split())
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption "
                    "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search "
@@ -37,6 +37,8 @@ _ENDS = {"li": ({"li"}, frozenset(("ul", "ol"))), "dt": ({"dt", "dd"}, frozenset
          "dd": ({"dt", "dd"}, frozenset(("dl",))), "tr": ({"tr", "td", "th"}, frozenset(("table",))),
          "td": ({"td", "th"}, frozenset(("tr", "table"))), "th": ({"td", "th"}, frozenset(("tr", "table"))),
          "option": ({"option"}, frozenset(("select",)))}
+# Names that tell about the layout or wrap any content of a page builder: has-sidebar, no-comments, elementor-widget.
+_NEUTRAL = re.compile(r"(?<!\S)(?:(?:has|with|without|no)-\S+|elementor-widget(?:-(?:container|wrap))?(?!\S)|elementor-widget-)", re.I)
 # Words in class, id or role of page parts around the article.
 _AROUND = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|popup|modal|overlay|newsletter|"
@@ -44,36 +46,48 @@ _AROUND = re.compile(
     r"site-?header|page-?header|topbar|toolbar|comments?|comment-?list|disqus|replies|respond|share|sharing|social|"
     r"related|recommend\w*|outbrain|taboola|skip-?link|complementary|contentinfo|alert|search)(?:$|[\s_-])", re.I)
 
+# Those of them whose text is never the article, however long it is.
+_OTHER_TEXT = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|cookies?|consent|gdpr|newsletter|subscri\w+|comments?|comment-?list|"
+    r"disqus|replies|respond|related|recommend\w*|outbrain|taboola|footer|contentinfo)(?:$|[\s_-])", re.I)
+
 
 class Node:
-    """An element with its children in order; texts are plain strings among them."""
+    """An element with its children in order; texts are plain strings among them.
+
+    ``around`` is 1 if its name suggests a page part around the article, 2 if one with a text of its own.
+    """
 
-    __slots__ = ("tag", "children", "parent", "skip", "chars", "tags", "link_chars", "link_tags", "density", "sum")
+    __slots__ = ("tag", "children", "parent", "skip", "around", "chars", "tags", "link_chars", "link_tags", "density", "sum")
 
-    def __init__(self, tag: str, parent: Node | None, skip: bool = False):
-        self.tag, self.parent, self.skip, self.children = tag, parent, skip, []
+    def __init__(self, tag: str, parent: Node | None, skip: bool = False, around: int = 0):
+        self.tag, self.parent, self.skip, self.around, self.children = tag, parent, skip, around, []
 
 
-def _around(tag: str, attributes: str, parent: Node) -> bool:
+def _judge(tag: str, attributes: str, parent: Node) -> tuple[bool, int]:
+    """Whether an element is skipped in any case, and its ``around``."""
     if tag in DROPPED:
-        return True
+        return True, 0
     if tag == "header":
         while parent is not None:
             if parent.tag in ("article", "main"):
-                return False
+                return False, 0
             parent = parent.parent
-        return True
+        return True, 0
+    around = int(tag == "form")
     if not attributes or tag in ("html", "body", "article", "main"):
-        return False
+        return False, around
     for name, a, b, c in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), a or b or c
         if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
+            return True, 0
         if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I):
-            return True
+            return True, 0
         if name in ("class", "id", "role") and _AROUND.search(value):
-            return True
-    return False
+            value = _NEUTRAL.sub(" ", value)
+            if _AROUND.search(value):
+                around = max(around, 2 if _OTHER_TEXT.search(value) else 1)
+    return False, around
 
 
 def parse(html: str) -> Node:
@@ -116,7 +130,7 @@ def parse(html: str) -> Node:
                 node = node.parent
             if last is not None and last.parent is not None:
                 here = last.parent
-        node = Node(tag, here, _around(tag, m[3], here))
+        node = Node(tag, here, *_judge(tag, m[3], here))
         here.children.append(node)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*[^>]*>", re.I).search(html, at)
@@ -155,6 +169,49 @@ def measure(nodes: list[Node], body: Node) -> None:
         node.sum = node.sum or node.density
 
 
+def _densest(body: Node) -> Node:
+    return max((n for n in _kept(body) if n.tag in BLOCKS or n is body), key=lambda n: n.sum)
+
+
+def _holders(nodes: list[Node]) -> set[Node]:
+    """``nodes`` and all elements around them."""
+    found: set[Node] = set()
+    for node in nodes:
+        while node is not None and node not in found:
+            found.add(node)
+            node = node.parent
+    return found
+
+
+def _skip_page_parts(root: Node, body: Node) -> None:
+    """Skip the elements named like page parts, except those that hold the article.
+
+    Wrappers of the article often carry such names.  An element holds it if the
+    densest node or most of the text outside links lies in it, unless an
+    ``article`` or ``main`` lies beside it.  Elements named like a text of their
+    own, such as comments, are judged first and must hold a ``main`` or ``h1``
+    too.  If nothing would be left, the elements around the densest node stay.
+    """
+    for kind in (2, 1):
+        nodes = _kept(root)
+        if not any(n.around == kind for n in nodes):
+            continue
+        measure(nodes, body)
+        densest = _holders([_densest(body)])
+        holders = _holders([n for n in nodes if n.tag in (("main", "h1") if kind == 2 else ("main", "article")) and n.chars])
+        inside: set[Node] = set()
+        text = body.chars - body.link_chars
+        for n in nodes:
+            if n.tag in ("article", "main") or n.parent in inside:
+                inside.add(n)
+            if n.around == kind:
+                beside = n not in holders and (kind == 2 or bool(holders) and n not in inside)
+                n.skip = beside or n not in densest and 2 * (n.chars - n.link_chars) <= text
+        if not any(isinstance(c, str) and not c.isspace() for n in _kept(body) for c in n.children):
+            for n in densest:
+                n.skip = False
+
+
 def _blocks(node: Node) -> Iterator[str]:
     """The text of each block below ``node`` in page order."""
     inline: list[str] = []
@@ -188,10 +245,10 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     root = parse(html)
-    nodes = _kept(root)
-    body = next((n for n in nodes if n.tag == "body"), root)
-    measure(nodes, body)
-    best = max((n for n in _kept(body) if n.tag in BLOCKS or n is body), key=lambda n: n.sum)
+    body = next((n for n in _kept(root) if n.tag == "body"), root)
+    _skip_page_parts(root, body)
+    measure(_kept(root), body)
+    best = _densest(body)
     threshold, node = best.density, best
     while node is not body and node.parent is not None:
         node = node.parent

@@ -281,6 +281,19 @@ def test_main_text_leaves_page_parts_out(spark):
     assert (rows[2], rows[3], rows[4], rows[6]) == ("", "", "plain <text", "deep")
 
 
+def test_wrappers_named_like_page_parts_keep_their_article():
+    article = "".join(f"<p>{prose(i, 40)}.</p>" for i in range(4))
+    want = "\n".join(f"{prose(i, 40)}." for i in range(4))
+    side = "<div class=sidebar><p>Short side text</p></div>"
+    talk = "<div id=comments>" + "".join(f"<p>{prose(50 + i, 60)}</p>" for i in range(9)) + "</div>"
+    for start, end in [("<div class='content has-sidebar'>", "</div>"), ("<form id=aspnetForm>", "</form>"), ("<div class='page widget'>", "</div>"),
+                       ("<div class='elementor-widget elementor-widget-text-editor'>", "</div>")]:
+        assert html_text.main_text(f"<body>{start}{article}{side}{end}{talk}</body>") == want
+    parts = "".join(f"<div class='elementor-widget elementor-widget-text-editor'><p>{prose(i, 40)}.</p></div>" for i in range(4))
+    assert html_text.main_text(f"<body><div>{parts}</div>{side}</body>") == want
+    assert html_text.main_text(f"<body><article>{article}</article><div class=sidebar>{talk}</div></body>") == want
+
+
 def test_archives_round_trip(spark):
     long = "<p>" + prose(4, 100) + "</p>"
     pages = spark.createDataFrame([(i, f"http://x/{i}", "<html>" + prose(i, 200)) for i in range(300)]
