@@ -45,10 +45,12 @@ def word_encoder(tokenizer_path: str) -> Callable[[str], bytes]:
     """A function from a text to its token ids, as little-endian unsigned 32-bit integers.
 
     For tokenizers that lower-case, split into words and drop white space:
-    tokens then never cross words, and each distinct word is encoded once.
+    tokens then never cross words, and each distinct word is encoded once.  A text
+    that holds an added token, such as an end mark, is left to the tokenizer.
     """
     tokenizer = Tokenizer.from_file(tokenizer_path)
     to_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    added = [t.content.lower() for t in tokenizer.get_added_tokens_decoder().values()]
 
     def pack(ids: list[int]) -> bytes:
         return np.array(ids, "<u4").tobytes()
@@ -57,8 +59,11 @@ def word_encoder(tokenizer_path: str) -> Callable[[str], bytes]:
     chunk = _Remembered(lambda c: pack(tokenizer.encode(c, add_special_tokens=False).ids), 100_000)
 
     def encode(text: str) -> bytes:
+        lower = text.lower()
+        if any(t in lower for t in added):
+            return pack(tokenizer.encode(text, add_special_tokens=False).ids)
         if not _OTHER.search(text):
-            return b"".join(map(word.__getitem__, _WORDS.findall(text.lower())))
+            return b"".join(map(word.__getitem__, _WORDS.findall(lower)))
         return b"".join(b"".join(map(word.__getitem__, _WORDS.findall(c.lower()))) if not _OTHER.search(c) else chunk[c]
                         for c in _SPACE.split(text))
 

@@ -37,7 +37,8 @@ def empty(spark):
 # Packing
 
 def test_pieces_are_binary_lengths_and_join_to_the_tokens(spark):
-    values = ["Hello, WORLD 42's", "", None, "naïve Ünï – “x” 中文 ²½ don't\x0b!", prose(1, 900), "   ", "it's we'll"]
+    values = ["Hello, WORLD 42's", "", None, "naïve Ünï – “x” 中文 ²½ don't\x0b!", prose(1, 900), "   ", "it's we'll",
+              "one<|endoftext|> two <|startoftext|>three", "中文 <|endoftext|> x"]
     path = packing.default_tokenizer()
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(path)
