@@ -1,10 +1,10 @@
-"""Near-duplicate join on word n-grams with a MinHash LSH forest.
+"""Near-duplicate join on word n-grams with banded MinHash signatures.
 
-Documents become sets of hashed word n-grams; equal sets are joined as one.  A
-signature of MinHash values per tree places every set in a forest of prefix
-tries.  Two sets are compared if they share a node at the search depth of any
-tree.  That depth starts at the full signature and is shortened until a pair at
-the similarity threshold is found with the target probability.  All pairs found are
+Documents become sets of hashed word n-grams; equal sets are joined as one.  Each
+tree hashes a fixed number of MinHash values of a set to one node, and two sets
+are compared if they share the node of any tree.  That number is the largest at
+which a pair at the similarity threshold is found with the target probability.
+All pairs found are
 verified by their exact Jaccard similarity.
 
 Crowded nodes are compared in blocks, and a pair that shares several trees is
