@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -50,3 +50,17 @@ def groups_of(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFram
         rest = batch.iloc[start:]
     if rest is not None and len(rest):
         yield rest
+
+
+class Remembered(dict):
+    """Results of ``make`` by argument; emptied when ``most`` are held."""
+
+    def __init__(self, make: Callable[[str], bytes], most: int = 600_000):
+        super().__init__()
+        self._make, self._most = make, most
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= self._most:
+            self.clear()
+        value = self[key] = self._make(key)
+        return value

@@ -21,26 +21,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from hospiq.llm.common import Remembered
+
 # Texts of these characters only are split here; all others are left to the tokenizer.
 _OTHER = re.compile(r"[^\t\n\r -~¡«»¿À-ÖØ-öø-ÿ]")
 _WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
 _SPACE = re.compile(r"[ \t\n\r]+")
 
 
-class _Remembered(dict):
-    """Results of ``make`` by argument; emptied when ``most`` are held."""
-
-    def __init__(self, make: Callable[[str], bytes], most: int = 600_000):
-        super().__init__()
-        self._make, self._most = make, most
-
-    def __missing__(self, key: str) -> bytes:
-        if len(self) >= self._most:
-            self.clear()
-        value = self[key] = self._make(key)
-        return value
-
-
 def word_encoder(tokenizer_path: str) -> Callable[[str], bytes]:
     """A function from a text to its token ids, as little-endian unsigned 32-bit integers.
 
@@ -55,8 +43,8 @@ def word_encoder(tokenizer_path: str) -> Callable[[str], bytes]:
     def pack(ids: list[int]) -> bytes:
         return np.array(ids, "<u4").tobytes()
 
-    word = _Remembered(lambda w: pack([t.id for piece, _ in to_bytes(w) for t in tokenizer.model.tokenize(piece)]))
-    chunk = _Remembered(lambda c: pack(tokenizer.encode(c, add_special_tokens=False).ids), 100_000)
+    word = Remembered(lambda w: pack([t.id for piece, _ in to_bytes(w) for t in tokenizer.model.tokenize(piece)]))
+    chunk = Remembered(lambda c: pack(tokenizer.encode(c, add_special_tokens=False).ids), 100_000)
 
     def encode(text: str) -> bytes:
         lower = text.lower()

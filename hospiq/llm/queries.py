@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hospiq.llm import (decontaminate, html_text, language, near_duplicates, neighbours, packing, personal_data,
-                        repeated_text, toxicity, warc)
+from hospiq.llm import (decontaminate, html_text, language, lexical_search, near_duplicates, neighbours, packing,
+                        personal_data, pieces, repeated_text, toxicity, warc)
 from hospiq.llm.common import held_out, read
 
 
@@ -97,3 +97,18 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", F.col("n_bytes").cast("long"), removed.cast("long").alias("n_removed"),
                         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and the text they decode to, as checksums."""
+    model = pieces.default_model()
+    encoded = read(spark, data_dir, "documents").select("doc_id", pieces.encode_pieces(F.col("text"), model).alias("ids"))
+    decoded = encoded.withColumn("decoded", pieces.decode_pieces(F.col("ids"), model))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return lexical_search.rank_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
