@@ -31,6 +31,7 @@ from hospiq.llm.common import Remembered
 # if no piece of the vocabulary holds one; if any does, texts stay whole.
 PARTS = r"\n|▁*(?:[A-Za-zÀ-ÖØ-öø-ɏ]+|[^▁\nA-Za-zÀ-ÖØ-öø-ɏ]+)|▁+"
 CROSSING = r"\n.|.\n|[^▁]▁|[A-Za-zÀ-ÖØ-öø-ɏ][^A-Za-zÀ-ÖØ-öø-ɏ]|[^▁A-Za-zÀ-ÖØ-öø-ɏ][A-Za-zÀ-ÖØ-öø-ɏ]"
+ROWS = 500  # texts that a worker returns at a time
 
 
 def default_model() -> str:
@@ -122,7 +123,7 @@ def piece_encoder(model_path: str) -> Callable[[str], np.ndarray]:
         return array("i", ids[::-1]).tobytes()
 
     parts = re.compile(PARTS if not any(map(re.compile(CROSSING).search, vocabulary)) else "(?s:.+)")
-    known = Remembered(encode_part, 400_000)
+    known = Remembered(encode_part, 300_000)
 
     def encode(text: str) -> np.ndarray:
         return np.frombuffer(b"".join([known[part] for part in parts.findall(model.normalize(text))]), "i4")
@@ -131,16 +132,20 @@ def piece_encoder(model_path: str) -> Callable[[str], np.ndarray]:
 
 
 def encode_pieces(text: Column, model_path: str) -> Column:
-    """The SentencePiece ids of a text, without begin and end ids, as an array of integers.
+    """The SentencePiece ids of a text and the text they decode to, as ``ids`` and ``decoded``.
 
-    For byte-pair models with byte fallback.  A null or empty text has no ids.
+    For byte-pair models with byte fallback.  Begin and end ids are left out.  A
+    null or empty text has no ids and decodes to an empty text.
     """
 
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids array<int>, decoded string")
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encode = piece_encoder(model_path)
+        decode = SentencePieceProcessor(model_file=model_path).decode
         for texts in batches:
-            yield pd.Series([encode(t or "") for t in texts], dtype=object)
+            for start in range(0, len(texts), ROWS):
+                ids = [encode(text or "") for text in texts.iloc[start:start + ROWS]]
+                yield pd.DataFrame({"ids": ids, "decoded": [decode(own.tolist()) if len(own) else "" for own in ids]})
 
     return encoded(text)
 
@@ -150,8 +155,8 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
 
     @F.pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = SentencePieceProcessor(model_file=model_path)
+        decode = SentencePieceProcessor(model_file=model_path).decode
         for rows in batches:
-            yield pd.Series([model.decode(r.tolist()) if r is not None and len(r) else "" for r in rows], dtype=object)
+            yield pd.Series([decode(own.tolist()) if own is not None and len(own) else "" for own in rows], dtype=object)
 
     return decoded(ids)

@@ -101,10 +101,10 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and the text they decode to, as checksums."""
-    model = pieces.default_model()
-    encoded = read(spark, data_dir, "documents").select("doc_id", pieces.encode_pieces(F.col("text"), model).alias("ids"))
-    decoded = encoded.withColumn("decoded", pieces.decode_pieces(F.col("ids"), model))
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+    encoded = (read(spark, data_dir, "documents")
+               .select("doc_id", pieces.encode_pieces(F.col("text"), pieces.default_model()).alias("found"))
+               .select("doc_id", "found.*"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
