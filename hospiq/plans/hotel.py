@@ -7,12 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hospiq.operators import alerts, hotel, marts
+from hospiq.operators import alerts, availability, customers, folios, guest_counts, hotel, marts
 from hospiq.plans.common import (AS_OF, HISTORY_END, HISTORY_START, REPORT_END, REPORT_START, REPORT_YEAR,
                                  covers_history, kpi_mart, run_dir, sales_mart, tables)
 from hospiq.sources.conform import conform_table
-from hospiq.sources.sinks import publish_mart
-from hospiq.sources.tables import current_stays
+from hospiq.sources.sinks import publish_mart, write_partitioned
+from hospiq.sources.tables import bills, current_stays
 
 
 def build_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,3 +198,33 @@ def kpi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         "alert_date", "subject", F.lit("total_revenue").alias("metric"),
         F.coalesce(F.col("total_revenue").cast("double"), F.lit(0.0)).alias("value"))
     return alerts.sharp_changes(rooms.unionByName(services))
+
+
+def build_stay_folios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stay's room amount with the bills charged to the room; the charges are stored, by the reason if they fit no stay."""
+    t = tables(spark, data_dir)
+    stays = current_stays(t)
+    charges = f"{run_dir(spark, 'stay_folios')}/room_charges"
+    folios.assign_room_charges(bills(t), stays).write.partitionBy("reason").parquet(charges)
+    return folios.stay_folios(stays, spark.read.parquet(charges))
+
+
+def build_customer_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per customer over hotel guests and property leads, with stays, spending and purchases."""
+    t = tables(spark, data_dir)
+    return customers.customer_directory(t.guests, t.leads, current_stays(t), bills(t))
+
+
+def free_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each room is free within the history."""
+    t = tables(spark, data_dir)
+    return availability.free_rooms(current_stays(t, where=covers_history()), t.rooms, HISTORY_START, HISTORY_END)
+
+
+def unique_guests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different guests per month, year, hotel, channel and country, from daily summaries stored by month."""
+    t = tables(spark, data_dir)
+    daily = guest_counts.daily_guests(current_stays(t, where=covers_history()), t.rooms, t.guests, HISTORY_START, HISTORY_END)
+    path = f"{run_dir(spark, 'unique_guests')}/daily"
+    write_partitioned(daily.withColumn("month", F.date_format("day", "yyyy-MM")), path, "month")
+    return guest_counts.guests_by_period(spark.read.parquet(path).drop("month"))

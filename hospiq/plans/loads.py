@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hospiq.operators.quality import constraint_violations as check_constraints
-from hospiq.plans.common import run_dir, tables
+from hospiq.plans import refresh
+from hospiq.plans.common import HISTORY_END, HISTORY_START, run_dir, tables
 from hospiq.sources import loaders, sinks
 from hospiq.sources.schemas import SCHEMAS
 from hospiq.sources.tables import read_table
@@ -61,3 +62,9 @@ def upsert_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "reservations").select(*STAY_STATE)
     sinks.merge_latest(target, feed, "id", "updated_at")
     return sinks.read_merged(spark, target, "id", "updated_at").select(*STAY_STATE)
+
+
+def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all extracts and rebuild both daily marts in a fresh store; report rows and control totals per table."""
+    tables(spark, data_dir)
+    return refresh.nightly_refresh(spark, data_dir, run_dir(spark, "nightly_refresh"), "first", HISTORY_START, HISTORY_END)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hospiq.operators import marts, restaurant
+from hospiq.operators import baskets, marts, restaurant
 from hospiq.plans.common import AS_OF, REPORT_END, REPORT_START, REPORT_YEAR, run_dir, sales_mart, tables
 from hospiq.sources.sinks import publish_mart
 from hospiq.sources.tables import bills, current_stays
@@ -132,3 +132,9 @@ def guest_restaurant_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restaurant revenue per service from guests in the house, other known guests and visitors."""
     t = tables(spark, data_dir)
     return restaurant.guest_restaurant_spend(bills(t), current_stays(t))
+
+
+def items_sold_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of menu items on the same bill, with how much more often than by chance."""
+    t = tables(spark, data_dir)
+    return baskets.items_sold_together(t.ticket_lines, t.menu_items)

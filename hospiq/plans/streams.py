@@ -11,16 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hospiq.plans.common import run_dir, tables
 from hospiq.sources.tables import table_path
+from hospiq.streaming.chat_sessions import stream_chat_sessions as chat_session_stream
 from hospiq.streaming.daily_sales import stream_daily_sales as daily_sales_stream
 from hospiq.streaming.intent_tagging import stream_intent_tagging as intent_stream
 from hospiq.streaming.lead_activity import stream_lead_activity as lead_activity_stream
+from hospiq.streaming.lead_followups import stream_lead_followups as followup_stream
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bills into a fresh daily sales mart and return it."""
     tables(spark, data_dir)
     run = run_dir(spark, "stream_daily_sales")
-    return daily_sales_stream(spark, table_path(data_dir, "sales_tickets"), f"{run}/mart", f"{run}/checkpoint")
+    return daily_sales_stream(spark, table_path(data_dir, "sales_tickets"), f"{run}/store", f"{run}/checkpoint")
 
 
 def stream_lead_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +38,18 @@ def stream_intent_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     tables(spark, data_dir)
     run = run_dir(spark, "stream_intent_tagging")
     return intent_stream(spark, table_path(data_dir, "chat_messages"), f"{run}/tags", f"{run}/checkpoint")
+
+
+def stream_chat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the chat questions into a fresh store of conversations and return them."""
+    tables(spark, data_dir)
+    run = run_dir(spark, "stream_chat_sessions")
+    return chat_session_stream(spark, table_path(data_dir, "chat_messages"), f"{run}/store", f"{run}/checkpoint")
+
+
+def stream_lead_followups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream leads and interactions and return the leads that nobody contacted within two days."""
+    tables(spark, data_dir)
+    run = run_dir(spark, "stream_lead_followups")
+    return followup_stream(spark, table_path(data_dir, "leads"), table_path(data_dir, "interactions"), f"{run}/leads",
+                           f"{run}/checkpoint")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hospiq.sources.sinks import reject_reasons, write_partitioned
-from hospiq.sources.tables import distinct_ids, latest_version, read_table
+from hospiq.sources.tables import distinct_ids, latest_version, read_table, with_rows_without_id
 
 STAY_COLUMNS = ["id", "reservation_code", "guest_id", "room_id", "checkin_date", "checkout_date", "nights",
                 "adults", "children", "channel", "trip_purpose", "rate_per_night", "total_amount", "status",
@@ -60,7 +60,8 @@ def _store(df: DataFrame, store: str, name: str, month: Column) -> None:
 
 def load_reservations(spark: SparkSession, raw_dir: str, store: str) -> DataFrame:
     """Stored stays: latest version per id, checked, channel normalised, with nights."""
-    stays = latest_version(read_table(spark, raw_dir, "reservations"))
+    raw = read_table(spark, raw_dir, "reservations")
+    stays = with_rows_without_id(latest_version(raw), raw)
     stays = _missing(stays, "guest_id", read_table(spark, raw_dir, "guests"), "_no_guest")
     stays = _missing(stays, "room_id", read_table(spark, raw_dir, "rooms"), "_no_room")
     stays = _held_by_smaller_id(stays, "reservation_code", "_dup_code")
@@ -83,7 +84,8 @@ BILL_COLUMNS = ["id", "ticket_number", "sale_datetime", "service_type", "table_n
 
 def load_restaurant_bills(spark: SparkSession, raw_dir: str, store: str) -> DataFrame:
     """Stored bills and lines, one row per id, with each bill's line count and line total."""
-    bills = distinct_ids(read_table(spark, raw_dir, "sales_tickets"))
+    raw = read_table(spark, raw_dir, "sales_tickets")
+    bills = with_rows_without_id(distinct_ids(raw), raw)
     bills = _missing(bills, "guest_id", read_table(spark, raw_dir, "guests"), "_no_guest")
     bills = _held_by_smaller_id(bills, "ticket_number", "_dup_number")
     reason = reject_reasons(_nulls(["id", "ticket_number", "sale_datetime", "service_type", "subtotal",
@@ -94,7 +96,8 @@ def load_restaurant_bills(spark: SparkSession, raw_dir: str, store: str) -> Data
     _store(bills, store, "sales_tickets", F.date_format("sale_datetime", "yyyy-MM"))
     stored_bills = spark.read.parquet(f"{store}/sales_tickets")
 
-    lines = distinct_ids(read_table(spark, raw_dir, "ticket_lines"))
+    raw = read_table(spark, raw_dir, "ticket_lines")
+    lines = with_rows_without_id(distinct_ids(raw), raw)
     bill_months = stored_bills.select(F.col("id").alias("ticket_id"), F.col("month").alias("_bill_month"))
     lines = lines.join(bill_months, "ticket_id", "left").withColumn(
         "_no_bill", F.col("ticket_id").isNotNull() & F.col("_bill_month").isNull())
@@ -124,7 +127,8 @@ def load_sales_leads(spark: SparkSession, raw_dir: str, store: str) -> DataFrame
     _store(leads, store, "leads", F.date_format("created_at", "yyyy-MM"))
     stored_leads = spark.read.parquet(f"{store}/leads")
 
-    inter = distinct_ids(read_table(spark, raw_dir, "interactions"))
+    raw = read_table(spark, raw_dir, "interactions")
+    inter = with_rows_without_id(distinct_ids(raw), raw)
     inter = _missing(inter, "lead_id", stored_leads.select("id"), "_no_lead")
     reason = reject_reasons(_nulls(["id", "interaction_type", "interaction_date"])
                             + [(F.col("_no_lead"), "unknown_lead")])

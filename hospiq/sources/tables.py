@@ -80,6 +80,11 @@ def distinct_ids(df: DataFrame, key: str = "id", where: Column | None = None) ->
     return rows.dropDuplicates([key])
 
 
+def with_rows_without_id(reduced: DataFrame, df: DataFrame, key: str = "id") -> DataFrame:
+    """Rows reduced by ``key``, with the distinct rows of ``df`` that have no key, so that a load can set them aside."""
+    return reduced.where(F.col(key).isNotNull()).unionByName(df.where(F.col(key).isNull()).distinct())
+
+
 def current_stays(tables: Tables, where: Column | None = None) -> DataFrame:
     """Reservations reduced to the current version of each stay (optionally filtered first)."""
     return latest_version(tables.reservations, where=where)

@@ -64,3 +64,29 @@ def run_available(query_builder) -> StreamingQuery:
     if q.exception() is not None:
         raise q.exception()
     return q
+
+
+def keep_results(store, rows_at: str, schema: str, results_at: str, keys: list[str], compute):
+    """A ``foreachBatch`` function that stores new rows and renews the results of the keys they touch.
+
+    ``store`` is a function of ``store_new_rows`` for ``rows_at``.  After each
+    micro-batch, ``compute`` gets all stored rows of the touched keys, and its result
+    goes to a partition of that batch, which a replay replaces.  ``read_results``
+    takes each key's rows from its newest batch, so older ones are corrected
+    without being rewritten.
+    """
+    def update(rows: DataFrame, batch_id: int) -> None:
+        store(rows, batch_id)
+        if path_exists(rows.sparkSession, rows_at):
+            kept = read_stored(rows.sparkSession, rows_at, schema)
+            touched = kept.where(F.col("batch") == batch_id).select(*keys).distinct()
+            compute(kept.join(touched, keys, "left_semi")).write.mode("overwrite").parquet(f"{results_at}/batch={batch_id}")
+
+    return update
+
+
+def read_results(spark: SparkSession, results_at: str, keys: list[str]) -> DataFrame:
+    """The current results that ``keep_results`` has stored."""
+    results = spark.read.parquet(results_at)
+    newest = results.groupBy(*keys).agg(F.max("batch").alias("batch"))
+    return results.join(newest, [*keys, "batch"], "left_semi").drop("batch")
