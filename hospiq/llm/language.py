@@ -99,7 +99,8 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
     ``excerpt_chars`` characters, taken at pseudo-random places of
     pseudo-randomly chosen documents.  Copies of a text count once, so that they
     do not fill the sample with one excerpt.  Letters beyond the ``max_letters``
-    most frequent share one column.  Rows without a text or a language teach nothing.
+    most frequent share one column.  Rows without a text or a language teach nothing;
+    without any that do, the model knows no language.
     """
     t = F.col(text)
     at = F.pmod(F.xxhash64(t, F.lit("place")), F.greatest(F.length(t) - excerpt_chars, F.lit(0)) + 1).cast("int") + 1
@@ -113,8 +114,6 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
     for r in rows:
         samples.setdefault(r["lang"], []).append(r["excerpt"].lower())
     samples = {k: v for k, v in samples.items() if any(c.isalpha() for x in v for c in x)}
-    if not samples:
-        raise ValueError("no labelled text to learn languages from")
     counts = Counter(c for texts in samples.values() for x in texts for c in x if c.isalpha())
     common = [c for c, _ in sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:max_letters]]
     width = len(common) + 3  # no letter, the common letters, any other letter, padding
@@ -171,9 +170,11 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
     Whole texts are parsed, in lines of 512 letters.  ``lang_score`` is the
     probability of the winner among the languages, judged on at most 50
     letters; ties go to the first language in order.  A text that is null or
-    has no letter gets ``und``, score 0 and null bits.  Columns of these names
-    are replaced; all others are kept.
+    has no letter gets ``und``, score 0 and null bits, and so does every text if the
+    model knows no language.  Columns of these names are replaced; all others are kept.
     """
+    if not model.languages:
+        return documents.withColumns({"lang_pred": F.lit(UNKNOWN), "lang_score": F.lit(0.0), "bits_per_letter": F.lit(None).cast("double")})
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(vars(model))
     added = "lang_pred string, lang_score double, bits_per_letter double"

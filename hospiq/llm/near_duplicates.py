@@ -171,20 +171,20 @@ def join_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str
     nothing and form their own class.  Repeated rows are copies of each other.
     """
     depth = search_depth(threshold, trees, longest, recall)
-    kind = dict(documents.dtypes)[doc_id]
     chosen = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("key binary, nodes binary")
+    def place(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(n, trees, depth)
         for batch in batches:
             keys, nodes = [], []
-            for t in batch["text"].array:
+            for t in batch.array:
                 s = shingler.shingles(t) if isinstance(t, str) else ()
                 keys.append(xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None)
                 nodes.append(shingler.nodes(s) if len(s) else None)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].array, "key": keys, "nodes": nodes})
+            yield pd.DataFrame({"key": keys, "nodes": nodes}, dtype=object)
 
-    rows = stored(chosen.mapInPandas(place, f"doc_id {kind}, key binary, nodes binary"), "shingled")
+    rows = stored(chosen.select("doc_id", place("text").alias("place")).select("doc_id", "place.*"), "shingled")
     sets = stored(rows.where("key IS NOT NULL").groupBy("key", "nodes")
                   .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
                   .withColumn("id", F.monotonically_increasing_id()), "shingle-sets")

@@ -78,7 +78,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, key: st
 
     ``is_query`` marks the queries; all other rows and the other queries are
     candidates.  ``score`` is the exact cosine of the given vectors; ties go to
-    the smaller id.  Queries with fewer candidates return what they find.
+    the smaller id.  Queries whose buckets hold fewer than ``k`` candidates are
+    compared with all vectors.
 
     A vector that is null, zero, of another length than most, or that holds a
     null or non-finite component takes no part.  Of equal vectors only the
@@ -142,6 +143,16 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, key: st
     keys = ["bucket", "row_part", "query_part"]
     found = (spread(asked, "query", "row").groupBy(*keys).cogroup(spread(rows, "row", "query").groupBy(*keys))
              .applyInPandas(best, f"query_id {kind[key]}, vec_id {kind[key]}, score double"))
+    found = stored(found, "neighbours-found")
+    enough = found.groupBy("query_id").agg(F.count_distinct("vec_id").alias("n")).where(F.col("n") >= k)
+    rest = stored(asked.join(enough, F.col("id") == F.col("query_id"), "left_anti").select("id", "vector"), "neighbours-rest")
+    if rest.head(1):
+        blocks = -(-rows.count() // block)
+        every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+        own = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block")
+        found = found.unionByName(
+            rest.select("id", "vector", every).groupBy("block").cogroup(rows.select("id", "vector", own).groupBy("block"))
+            .applyInPandas(best, f"query_id {kind[key]}, vec_id {kind[key]}, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -58,10 +58,16 @@ def word_encoder(tokenizer_path: str) -> Callable[[str], bytes]:
     return encode
 
 
-def piece_lengths(n: int, max_length: int) -> list[int]:
-    """The powers of two, largest first and none above ``max_length``, that sum to ``n``."""
-    whole, rest = divmod(n, max_length)
-    return [max_length] * whole + [1 << b for b in range(rest.bit_length() - 1, -1, -1) if rest >> b & 1]
+def _pieces(tokens: Column, max_length: int) -> Column:
+    """Start and length of a document's pieces: as many of ``max_length`` as fit, then one per binary digit of the rest."""
+    whole, rest = F.floor(tokens / max_length), tokens % max_length
+    full = F.transform(F.slice(F.sequence(F.lit(0).cast("long"), whole), F.lit(1), whole.cast("int")),
+                       lambda i: F.struct((i * max_length).alias("start"), F.lit(max_length).cast("long").alias("length")))
+    powers = F.array(*[F.lit(1 << bit).cast("long") for bit in range(max_length.bit_length() - 2, -1, -1)] or [F.lit(0).cast("long")])
+    digits = F.filter(powers, lambda power: rest.bitwiseAND(power) > 0)
+    # Larger digits come first, so a piece starts after those of the rest that are larger than it.
+    last = F.transform(digits, lambda power: F.struct((tokens - rest % (power * 2)).alias("start"), power.alias("length")))
+    return F.concat(full, last)
 
 
 def pack_power_of_two(documents: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text",
@@ -81,27 +87,20 @@ def pack_power_of_two(documents: DataFrame, tokenizer_path: str, doc_id: str = "
         raise ValueError("max_length must be a power of two")
     end = np.array([end_id], "<u4").tobytes()
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("binary")
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encode = word_encoder(tokenizer_path)
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                rows = []
-                part = batch.iloc[at:at + 500]
-                for key, value in zip(part["doc_id"].array, part["text"].array):
-                    ids = (encode(value) if isinstance(value, str) else b"") + end
-                    start = 0
-                    for n in piece_lengths(len(ids) // 4, max_length):
-                        rows.append((key, start, n, len(ids) // 4, ids[4 * start:4 * (start + n)]))
-                        start += n
-                yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids"]).astype(
-                    {"doc_id": part["doc_id"].dtype})
-
-    chosen = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    kind = chosen.schema["doc_id"].dataType.simpleString()
-    return (chosen.mapInPandas(pieces, f"doc_id {kind}, start long, length long, doc_tokens long, ids binary")
-            .withColumn("sequence_id", F.monotonically_increasing_id())
-            .withColumn("offset", F.lit(0).cast("long"))
-            .select("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"))
+        for texts in batches:
+            for at in range(0, len(texts), 500):
+                yield pd.Series([(encode(t) if isinstance(t, str) else b"") + end for t in texts.iloc[at:at + 500]], dtype=object)
+
+    tokens = F.octet_length("tokens").cast("long") / 4
+    return (documents.select(F.col(doc_id).alias("doc_id"), encoded(F.col(text)).alias("tokens"))
+            .withColumn("doc_tokens", tokens.cast("long"))
+            .select("doc_id", "tokens", "doc_tokens", F.explode(_pieces(F.col("doc_tokens"), max_length)).alias("piece"))
+            .select("doc_id", "piece.start", "piece.length", "doc_tokens", F.monotonically_increasing_id().alias("sequence_id"),
+                    F.lit(0).cast("long").alias("offset"),
+                    F.substring("tokens", F.col("piece.start").cast("int") * 4 + 1, F.col("piece.length").cast("int") * 4).alias("ids")))
 
 
 def default_tokenizer() -> str:

@@ -38,11 +38,12 @@ NEAR = 5
 
 @dataclass
 class ToxicityModel:
-    """The learned stems and the two fitted models."""
+    """The learned stems and the two fitted models, or only the share of toxic labels if one kind of label was missing."""
 
     lexicon: frozenset[str]
-    trees: GBTClassificationModel
-    calibration: IsotonicRegressionModel
+    trees: GBTClassificationModel | None
+    calibration: IsotonicRegressionModel | None
+    share: float
 
 
 def stems(word: str) -> list[str]:
@@ -137,8 +138,8 @@ def fit_toxicity_model(labelled: DataFrame, text: str = "text", label: str = "to
     """Fit on at most about ``most_rows`` labelled documents, chosen pseudo-randomly by their key.
 
     Three quarters of them teach the lexicon and the trees, the rest the
-    calibration.  Rows without a text or a label teach nothing.  Both labels
-    must occur.
+    calibration.  Rows without a text or a label teach nothing.  If either label
+    does not occur, every document will score the share of toxic labels (0 without any).
     """
     rows = (labelled.where(F.col(text).isNotNull() & F.col(label).isin(0, 1))
             .select(F.col(text).alias("text"), F.col(label).cast("double").alias("label"),
@@ -146,17 +147,17 @@ def fit_toxicity_model(labelled: DataFrame, text: str = "text", label: str = "to
     count = rows.count()
     rows = stored(rows.where(F.col("draw") < 1_000_000 * most_rows / max(count, most_rows)), "toxicity-sample")
     teach = F.pmod("draw", F.lit(4)) > 0
+    share = rows.agg(F.avg("label")).first()[0] or 0.0
+    if rows.where(teach).select("label").distinct().count() < 2 or not rows.where(~teach).head(1):
+        return ToxicityModel(frozenset(), None, None, share)
     lexicon = learn_lexicon(rows.where(teach), "text", "label")
     ready = stored(add_features(rows, lexicon, "text", ["label", "draw"]).coalesce(4), "toxicity-features")
     ready = _vector(ready)
-    taught = ready.where(teach)
-    if taught.select("label").distinct().count() < 2:
-        raise ValueError("labelled documents of both kinds are needed")
     model = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=5, seed=seed,
-                          featuresCol="vector", labelCol="label").fit(taught)
+                          featuresCol="vector", labelCol="label").fit(ready.where(teach))
     scored = _raw_score(model, ready.where(~teach))
     calibration = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(scored)
-    return ToxicityModel(lexicon, model, calibration)
+    return ToxicityModel(lexicon, model, calibration, share)
 
 
 def _vector(df: DataFrame) -> DataFrame:
@@ -176,6 +177,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, key: str = "doc_i
     A null text counts as empty; texts without a word have all features 0.
     Repeated rows and null keys are scored like any other row.
     """
+    if model.trees is None:
+        return documents.select(key, F.lit(model.share).alias("score"))
     ready = _vector(add_features(documents, model.lexicon, text, [key]))
     scored = model.calibration.transform(_raw_score(model.trees, ready))
     return scored.select(key, F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)).alias("score"))

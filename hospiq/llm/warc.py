@@ -26,12 +26,13 @@ from hospiq.session import work_dir
 
 DICTIONARY_FRAME = 0x184D2A5D
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+LEAST_BYTES = 100  # shorter payloads are stored again instead of being referred to
 _MANIFEST = "path string, records long, payload_bytes long, file_bytes long"
 _RECORD = ("record_id string, record_type string, refers_to string, target_uri string, payload_bytes long, "
            "payload_digest string, payload binary")
 
 
-def revisits(pages: DataFrame, key: str = "page_id", html: str = "html", least_bytes: int = 100) -> DataFrame:
+def revisits(pages: DataFrame, key: str = "page_id", html: str = "html", least_bytes: int = LEAST_BYTES) -> DataFrame:
     """``digest binary, original``: the smallest key of every payload of ``least_bytes`` or more that occurs again."""
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
     return (pages.where(F.octet_length(html) >= least_bytes)
@@ -52,13 +53,12 @@ def _record(kind: str, page: object, uri: str, payload: bytes, digest: str, orig
 
 
 def train(records: list[bytes], size: int) -> bytes:
-    """A dictionary of at most ``size`` bytes, or none if the records are too few or too small to train on."""
-    if len(records) < 16 or sum(map(len, records)) < 10 * size:
-        return b""
+    """A dictionary of at most ``size`` bytes and a tenth of the records; their beginning if they are too few to train on."""
+    size = min(size, max(1000, sum(map(len, records)) // 10))
     try:
         return zstandard.train_dictionary(size, records, k=200, d=8).as_bytes()
     except zstandard.ZstdError:
-        return b""
+        return b"".join(records)[:size]
 
 
 def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", html: str = "html",
@@ -73,17 +73,19 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     final name when it is complete, and a repeated task writes the same names,
     so a lost executor leaves no partial archive.
 
-    A null page is an empty payload, and a null url is empty.  Repeated keys
-    are written as separate records.
+    A null page is an empty payload, and a null url or key is empty.  Repeated
+    keys are written as separate records.
     """
     payload = F.coalesce(F.col(html), F.lit(""))
     rows = pages.select(F.col(key).alias("page"), F.regexp_replace(F.coalesce(F.col(url).cast("string"), F.lit("")), r"[\r\n]+", " ").alias("url"),
                         payload.cast("binary").alias("payload"))
     known = revisits(pages, key, html)
-    rows = (rows.withColumn("digest", F.unhex(F.sha2("payload", 256)))
-            .join(known, "digest", "left")
+    rows = rows.withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    # Short payloads, such as those of empty pages, are never revisits and stay where they are.
+    short = F.octet_length("payload") < LEAST_BYTES
+    rows = (rows.where(~short).join(known, "digest", "left").unionByName(rows.where(short), allowMissingColumns=True)
             .withColumn("original", F.when(F.col("original") == F.col("page"), None).otherwise(F.col("original")))
-            .select("page", "url", F.lower(F.hex("digest")).alias("digest"), "payload",
+            .select(F.coalesce(F.col("page").cast("string"), F.lit("")).alias("page"), "url", F.lower(F.hex("digest")).alias("digest"), "payload",
                     F.col("original").cast("string").alias("original"), F.spark_partition_id().alias("part")))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -99,10 +101,9 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
                 state["temporary"] = f"{base}/{state['name']}.{id(waiting)}-{pd.Timestamp.now().value}.part"
                 state["out"] = files.open_output_stream(state["temporary"], compression=None)
                 words = train(waiting, dictionary_bytes)
-                if words:
-                    packed = zstandard.ZstdCompressor(level=9).compress(words)
-                    state["out"].write(struct.pack("<II", DICTIONARY_FRAME, len(packed)) + packed)
-                shared = zstandard.ZstdCompressionDict(words) if words else None
+                packed = zstandard.ZstdCompressor(level=9).compress(words)
+                state["out"].write(struct.pack("<II", DICTIONARY_FRAME, len(packed)) + packed)
+                shared = zstandard.ZstdCompressionDict(words)
                 state["packer"] = zstandard.ZstdCompressor(level=3, dict_data=shared, write_checksum=True)
             for record in waiting:
                 state["out"].write(state["packer"].compress(record))
@@ -176,7 +177,7 @@ def parse_record(record: bytes) -> tuple:
     warc = _headers(head)
     http, _, payload = block[:int(warc["content-length"])].partition(b"\r\n\r\n")
     digest = warc["warc-payload-digest"].removeprefix("sha256:")
-    plain = lambda x: x[len("<urn:page:"):-1] if x else None
+    plain = lambda x: x[len("<urn:page:"):-1] or None if x else None
     if warc["warc-type"] == "response" and hashlib.sha256(payload).hexdigest() != digest:
         raise ValueError(f"the payload of {warc['warc-record-id']} does not match its digest")
     return (plain(warc["warc-record-id"]), warc["warc-type"], plain(warc.get("warc-refers-to")),

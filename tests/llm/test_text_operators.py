@@ -339,3 +339,41 @@ def test_pipeline_decisions_take_effect(spark, tmp_path):
     assert set(kept) == {*range(20), 23} and kept[23].endswith(" <email>")
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(kept)
+
+
+def test_unlabelled_and_empty_tables_have_a_result(spark, empty, tmp_path):
+    labelled = spark.createDataFrame([], "doc_id long, text string, toxic int, lang string")
+    docs = texts(spark, ["some words", "123", None])
+    for rows, n in ((empty, 0), (docs, 3)):
+        scores = toxicity.score_toxicity(rows, toxicity.fit_toxicity_model(labelled)).collect()
+        found = language.identify_languages(rows, language.fit_language_model(labelled)).collect()
+        assert [r.score for r in scores] == [0.0] * n and [r.lang_pred for r in found] == ["und"] * n
+    for name, rows in {"none": [], "unlabelled": [(1, "some words", None, "s", 10), (2, "12", None, "s", 2)]}.items():
+        folder = f"{tmp_path}/{name}"
+        spark.createDataFrame(rows, DOCUMENT).write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame([], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+        assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == ({1} if rows else set())
+
+
+def test_large_ids_stay_unchanged_beside_a_null_id(spark, tmp_path):
+    ids = [2 ** 60 + i for i in range(1, 21)] + [None, 2 ** 60 + 1]
+    rows = [(i, prose(k, 40), None, "s", 1) for k, i in enumerate(ids)]
+    docs = spark.createDataFrame(rows, DOCUMENT).coalesce(1)
+    given = sorted(ids, key=str)
+    packed = packing.pack_power_of_two(docs, packing.default_tokenizer()).select("doc_id", "doc_tokens", "length").collect()
+    assert {r.doc_id for r in packed} == set(ids)
+    assert sum(r.length for r in packed) == sum({(r.doc_id, r.doc_tokens): r.doc_tokens for r in packed}.values())
+    classes = near_duplicates.join_near_duplicates(docs).collect()
+    assert sorted((r.doc_id for r in classes), key=str) == given and not any(r.n_links for r in classes)
+    # Different texts stay, also those that share an id or have none.
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.doc_id for r in kept), key=str) == given
+    pages = docs.select(F.col("doc_id").alias("page_id"), F.col("text").alias("url"), F.col("text").alias("html"))
+    records = warc.read_archives(warc.write_archives(pages, warc.archive_folder(pages))).collect()
+    assert sorted((r.record_id for r in records), key=str) == sorted((i and str(i) for i in ids), key=str)
+
+
+def test_small_tables_return_all_candidates(spark):
+    rows = [(i, np.random.default_rng(i).normal(size=64).tolist()) for i in range(4)]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True)).collect()
+    assert sorted((r.query_id, r.vec_id) for r in found) == [(a, b) for a in range(4) for b in range(4) if a != b]
