@@ -21,18 +21,30 @@ JUDGED_CHARS = 100
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter and longer ones that resemble no language of the labelled documents."""
-    found = language.identify_languages(docs, language.fit_language_model(docs))
+    """Drop documents without a letter and longer ones that resemble no language of the labelled documents.
+
+    Null texts have no letter.  Repeated rows all stay.  Without labelled documents
+    no language is known, and every document with a letter stays.
+    """
+    model = language.fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_languages(docs, model)
     foreign = (F.col("bits_per_letter") > MOST_BITS_PER_LETTER) & (F.length("text") >= JUDGED_CHARS)
     return found.where((F.col("lang_pred") != language.UNKNOWN) & ~foreign).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates; documents without an id stay."""
-    classes = near_duplicates.join_near_duplicates(docs)
-    kept = classes.where("class_id = doc_id").select("doc_id")
-    return (docs.where("doc_id IS NOT NULL").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .unionByName(docs.where("doc_id IS NULL")).select(docs.columns))
+    """Keep the document with the smallest id of every group of near duplicates.
+
+    Documents are told apart by their id and text, so different texts with one id,
+    or without any, are judged each by itself.  Of repeated rows one stays.
+    """
+    number = F.coalesce(F.lpad(F.col("doc_id").cast("string"), 20, "0"), F.lit("none"))
+    row = F.concat_ws(" ", number, F.md5(F.coalesce("text", F.lit("")).cast("binary")))
+    classes = near_duplicates.join_near_duplicates(docs.select(row.alias("row"), "text"), doc_id="row")
+    kept = classes.where("class_id = doc_id").select(F.col("doc_id").alias("row"))
+    return docs.withColumn("row", row).join(kept, "row", "left_semi").dropDuplicates(["row"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
