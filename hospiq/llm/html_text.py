@@ -2,9 +2,10 @@
 
 For every node of a page's element tree the density is its characters per tag,
 lowered the more of both are links.  Text-rich nodes side by side add up: the
-node whose child blocks have the largest density sum holds the article.  The
-smallest density on the path from that node to the body is the threshold above
-which other parts of the page count as text too.
+node whose child blocks have the largest density sum is the core of the article,
+which also takes in the rest of the ``article`` or ``main`` around it, or else of its
+parent.  The smallest density on the path from there to the body is the threshold
+above which other parts of the page count as text too.
 """
 
 from __future__ import annotations
@@ -18,9 +19,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Attributes as browsers read them: only a quote right after the equals sign opens a quoted value.
+_NAME, _VALUE = r"(?:=?[^\s/>=]++|=)", r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
+_ATTRIBUTE = re.compile(rf"({_NAME})(?:\s*+=\s*+({_VALUE}))?+")
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
+    rf"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{_NAME}(?:\s*+=\s*+{_VALUE})?+)*+)>", re.S)
+_TELLING = frozenset("class id role hidden aria-hidden style".split())
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Their content is not markup.
@@ -77,8 +81,10 @@ def _judge(tag: str, attributes: str, parent: Node) -> tuple[bool, int]:
     around = int(tag == "form")
     if not attributes or tag in ("html", "body", "article", "main"):
         return False, around
-    for name, a, b, c in _ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), a or b or c
+    for name, value in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), value.strip("\"'")
+        if name not in _TELLING:
+            continue
         if name == "hidden" or name == "aria-hidden" and value == "true":
             return True, 0
         if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I):
@@ -93,9 +99,9 @@ def _judge(tag: str, attributes: str, parent: Node) -> tuple[bool, int]:
 def parse(html: str) -> Node:
     """The element tree of a page; unclosed and misplaced tags are repaired as browsers do for common cases."""
     root = here = Node("html", None)
-    at, find = 0, _TOKEN.search
+    at, find, last_end = 0, _TOKEN.search, html.rfind(">") + 1
     while True:
-        m = find(html, at)
+        m = find(html, at, last_end)
         text = html[at:m.start() if m else len(html)]
         if text:
             here.children.append(unescape(text) if "&" in text else text)
@@ -212,6 +218,27 @@ def _skip_page_parts(root: Node, body: Node) -> None:
                 n.skip = False
 
 
+def _article(core: Node, body: Node) -> Node:
+    """The element that holds the whole article around its densest part.
+
+    That is the nearest ``article``, else the nearest ``main``, else the parent;
+    menus beside the densest part of a parent are skipped.
+    """
+    for tag in ("article", "main"):
+        node = core
+        while node is not None and node.tag != tag:
+            node = node.parent
+        if node is not None:
+            return node
+    parent = core.parent
+    if core is body or parent is None or parent is body:
+        return core
+    for node in parent.children:
+        if not isinstance(node, str) and not node.skip and node is not core and 2 * node.link_chars > node.chars:
+            node.skip = True
+    return parent
+
+
 def _blocks(node: Node) -> Iterator[str]:
     """The text of each block below ``node`` in page order."""
     inline: list[str] = []
@@ -248,7 +275,7 @@ def main_text(html: str | None) -> str:
     body = next((n for n in _kept(root) if n.tag == "body"), root)
     _skip_page_parts(root, body)
     measure(_kept(root), body)
-    best = _densest(body)
+    best = _article(_densest(body), body)
     threshold, node = best.density, best
     while node is not body and node.parent is not None:
         node = node.parent

@@ -108,6 +108,10 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
             .select(F.col(lang).cast("string").alias("lang"), t.substr(at, F.lit(excerpt_chars)).alias("excerpt"),
                     F.xxhash64(t, F.lit("choice")).alias("choice"))
             .distinct()
+            # First within a sixty-fourth of each language, so that no task ranks a whole one.
+            .withColumn("part", F.pmod("choice", F.lit(64)))
+            .withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy("choice", "excerpt")))
+            .where(F.col("rank") <= excerpts)
             .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("choice", "excerpt")))
             .where(F.col("rank") <= excerpts).orderBy("lang", "rank").collect())
     samples: dict[str, list[str]] = {}

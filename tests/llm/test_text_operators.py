@@ -377,3 +377,24 @@ def test_small_tables_return_all_candidates(spark):
     rows = [(i, np.random.default_rng(i).normal(size=64).tolist()) for i in range(4)]
     found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True)).collect()
     assert sorted((r.query_id, r.vec_id) for r in found) == [(a, b) for a in range(4) for b in range(4) if a != b]
+
+
+def test_the_whole_article_is_kept_around_its_densest_part():
+    long, more = (f"<p>{prose(i, 80)}.</p>" * 3 for i in (1, 2))
+    text = lambda page: html_text.main_text(f"<body><nav><a href=/>Home</a></nav>{page}<footer>(c)</footer></body>").split("\n")
+    assert text(f"<article><section>{long}{more}</section><section><p>Short end.</p></section></article>")[-1] == "Short end."
+    for tag in ("article", "main", "div"):
+        lines = text(f"<{tag}><div><h1>Headline</h1></div><div>{long}{more}</div><ul><li>One<li>Two</ul><p>Bye.</p></{tag}>")
+        assert (lines[0], lines[-3:], len(lines)) == ("Headline", ["One", "Two", "Bye."], 10)
+    menu = "<ul><li><a href=a>Other page</a><li><a href=b>Another page</a></ul>"
+    assert "Other page" not in text(f"<div>{menu}<div>{long}{more}</div></div>")
+
+
+def test_broken_attributes_lose_no_text_and_no_time():
+    import time
+    assert html_text.main_text('<p class="x"">One.</p><p>Two.</p>') == "One.\nTwo."
+    assert html_text.main_text("<img alt=Don't><p>One.</p><p title='a>b'>Two.</p><p id = \"c\"class=d>Three.</p><br/>") == "One.\nTwo.\nThree."
+    for part in ("<p class=\"x\"\">text ", "<a b='c\" ", "<p a=\"", "<p '", "< p <", "<a =\"'>"):
+        start = time.process_time()
+        html_text.main_text(part * (1_000_000 // len(part)))
+        assert time.process_time() - start < 20, part
