@@ -33,6 +33,13 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """The names, each lengthened until ``df`` has no column of that name."""
+    taken = {c.lower() for c in df.columns}
+    longest = max(map(len, taken), default=0)
+    return [name if name.lower() not in taken else name.ljust(longest + 1, "_") for name in names]
+
+
 def groups_of(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
     """The rows of each key from batches sorted by it."""
     rest = None

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hospiq.llm.common import stored
+from hospiq.llm.common import free_names, stored
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -91,13 +91,14 @@ def find_benchmark_text(documents: DataFrame, items: DataFrame, doc_id: str = "d
                      .where((start >= 0) & (start + length <= F.size("words"))
                             & (F.slice("words", F.greatest(start, F.lit(0)) + 1, length) == F.col("window")))
                      .select("_id", "_hash", start.alias("start"), (start + length).alias("end"), "items"))
+    own_hash, hit_id, hit_hash = free_names(documents, "_hash", "_hit_id", "_hit_hash")
     hits = (reduce(DataFrame.unionByName, found).groupBy("_id", "_hash")
             .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("hit_spans"),
                  F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("hit_items"))
-            .withColumnsRenamed({"_id": "_hit_id", "_hash": "_hit_hash"}))
-    joined = (documents.withColumns({"_hash": same[1], "n_words": F.coalesce(F.size(words(F.col(text))), F.lit(0))})
+            .withColumnsRenamed({"_id": hit_id, "_hash": hit_hash}))
+    joined = (documents.withColumns({own_hash: same[1], "n_words": F.coalesce(F.size(words(F.col(text))), F.lit(0))})
               .withColumn("n_words", F.greatest("n_words", F.lit(0)).cast("long"))
-              .join(hits, F.col(doc_id).eqNullSafe(F.col("_hit_id")) & (F.col("_hash") == F.col("_hit_hash")), "left"))
+              .join(hits, F.col(doc_id).eqNullSafe(F.col(hit_id)) & (F.col(own_hash) == F.col(hit_hash)), "left"))
     return (joined.withColumns({"n_hit": F.coalesce(_covered(F.col("hit_spans")), F.lit(0)).cast("long"),
                                 "hit_items": F.coalesce("hit_items", F.array().cast("array<string>"))})
-            .drop("_hash", "_hit_id", "_hit_hash"))
+            .drop(own_hash, hit_id, hit_hash))

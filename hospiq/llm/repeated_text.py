@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hospiq.llm.common import groups_of, stored
+from hospiq.llm.common import free_names, groups_of, stored
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -366,12 +366,13 @@ def remove_repeats(documents: DataFrame, text: str = "text", length: int = 200)
     copied = (key.groupBy("hash", "n_bytes").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
               .select("hash", "n_bytes", F.lit(0).alias("start"), F.col("n_bytes").alias("end")))
     spans = stored(merge_ranges(find_repeats(documents, text, length).unionByName(copied), ["hash", "n_bytes"]), "repeated-spans")
-    spans = spans.withColumnsRenamed({"hash": "_hash", "n_bytes": "_bytes", "spans": "_spans"})
+    own_hash, own_bytes, own_spans = free_names(documents, "_hash", "_bytes", "_spans")
+    spans = spans.withColumnsRenamed({"hash": own_hash, "n_bytes": own_bytes, "spans": own_spans})
     zero = F.array().cast("array<struct<start:int,end:int>>")
     data = t.cast("binary")
     kept = F.aggregate(F.col("removed"), F.struct(F.lit(0).alias("at"), F.lit(b"").alias("data")), lambda a, s: F.struct(
         s["end"].alias("at"), F.concat(a["data"], F.substring(data, a["at"] + 1, s["start"] - a["at"])).alias("data")),
         lambda a: F.concat(a["data"], F.substring(data, a["at"] + 1, F.octet_length(data))))
-    return (documents.join(spans, (F.xxhash64(text) == F.col("_hash")) & (F.octet_length(text) == F.col("_bytes")), "left")
-            .withColumns({"n_bytes": F.octet_length(t), "removed": F.coalesce("_spans", zero)})
-            .withColumn("kept", kept).drop("_hash", "_bytes", "_spans"))
+    return (documents.join(spans, (F.xxhash64(text) == F.col(own_hash)) & (F.octet_length(text) == F.col(own_bytes)), "left")
+            .withColumns({"n_bytes": F.octet_length(t), "removed": F.coalesce(own_spans, zero)})
+            .withColumn("kept", kept).drop(own_hash, own_bytes, own_spans))

@@ -398,3 +398,12 @@ def test_broken_attributes_lose_no_text_and_no_time():
         start = time.process_time()
         html_text.main_text(part * (1_000_000 // len(part)))
         assert time.process_time() - start < 20, part
+
+
+def test_columns_named_like_working_ones_are_kept(spark):
+    docs = spark.createDataFrame([(1, prose(1, 80), 5, 6, 7), (2, prose(1, 80), 5, 6, 7)], "doc_id long, text string, _hash int, _spans int, _hit_id int")
+    items = spark.createDataFrame([(1, prose(1, 12))], "item_id long, text string")
+    for found in (repeated_text.remove_repeats(docs), decontaminate.find_benchmark_text(docs, items)):
+        assert {(r["_hash"], r["_spans"], r["_hit_id"]) for r in found.collect()} == {(5, 6, 7)}
+    assert {bytes(r.kept) for r in repeated_text.remove_repeats(docs).collect()} == {b""}
+    assert all(r.n_hit == 12 for r in decontaminate.find_benchmark_text(docs, items).collect())
