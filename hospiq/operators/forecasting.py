@@ -40,8 +40,9 @@ OCC_CLAMP = (35.0, 97.0)
 MIN_DAYS = 30
 
 
-# Tasks of a training job; the same for every input, since models depend on it.
-TRAINING_PARTITIONS = 4
+# Tasks of a training job: one for so many rows, and at least the smaller number.
+ROWS_PER_TASK = 200_000
+LEAST_TASKS = 4
 
 
 class NotEnoughData(ValueError):
@@ -60,14 +61,16 @@ def run_concurrently(tasks, parallelism: int = 8) -> list:
         return list(pool.map(lambda t: t(), tasks))
 
 
-def fixed_layout(df: DataFrame) -> DataFrame:
-    """Training rows in ``TRAINING_PARTITIONS`` partitions and a fixed order.
+def fixed_layout(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Training rows in an order and a number of partitions that follow from the rows alone.
 
     Tree learners draw their row samples per partition, so the same rows must
-    lie alike whatever the layout of the input for the same model to result.
+    lie alike whatever the layout of the input for the same model to result.  ``df``
+    is counted, so it should be stored.
     """
+    tasks = max(LEAST_TASKS, -(-df.count() // rows_per_task))
     columns = [c for c, kind in df.dtypes if not kind.startswith(("map", "vector", "variant"))]
-    return df.repartition(TRAINING_PARTITIONS, *columns).sortWithinPartitions(*columns)
+    return df.repartition(tasks, *columns).sortWithinPartitions(*columns)
 
 
 # --------------------------------------------------------------------------- shared pieces

@@ -1,9 +1,9 @@
 """Schema-rule checks over the raw tables.
 
-For each table one aggregation pass counts NULLs in every NOT NULL column and
-the rows beyond the first per value of the primary key and of each UNIQUE
-column (count − distinct count; NULLs never conflict).  Foreign keys are
-anti-joins of the child's non-NULL values against the parent's ids.  Every
+For each table one aggregation pass counts NULLs in every NOT NULL column.  The
+primary key and each UNIQUE column are counted by value on their own, reading
+that column only: all rows of a value but one are violations, and NULLs never
+conflict.  Foreign keys are anti-joins of the child's non-NULL values against the parent's ids.  Every
 rule yields a row, violations or not.
 """
 
@@ -31,12 +31,12 @@ def constraint_violations(read: Callable[[str], DataFrame], tables: list[str]) -
         for c in NOT_NULL.get(t, ()):
             aggs.append(F.count_if(F.col(c).isNull()).alias(f"nn_{c}"))
             checks.append(("not_null", c, f"nn_{c}"))
-        uniques = [("primary_key", PRIMARY_KEY[t])] + [("unique", c) for tt, c in UNIQUE if tt == t]
-        for rule, c in uniques:
-            aggs.append((F.count(c) - F.count_distinct(c)).alias(f"{rule}_{c}"))
-            checks.append((rule, c, f"{rule}_{c}"))
-        row = df.agg(*aggs)
-        parts.append(row.select(F.inline(F.array(*[_rule(t, r, c, F.col(a)) for r, c, a in checks]))))
+        if aggs:
+            parts.append(df.agg(*aggs).select(F.inline(F.array(*[_rule(t, r, c, F.col(a)) for r, c, a in checks]))))
+        for rule, c in [("primary_key", PRIMARY_KEY[t])] + [("unique", c) for tt, c in UNIQUE if tt == t]:
+            per_value = df.where(F.col(c).isNotNull()).groupBy(c).agg((F.count("*") - 1).alias("more"))
+            parts.append(per_value.agg(F.coalesce(F.sum("more"), F.lit(0)).alias("n")).select(
+                F.inline(F.array(_rule(t, rule, c, F.col("n"))))))
         for child, col, parent in FOREIGN_KEYS:
             if child != t or parent not in tables:
                 continue

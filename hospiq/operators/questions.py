@@ -114,6 +114,9 @@ def answer_messages(messages: DataFrame, kpis: DataFrame, sales: DataFrame, unit
     # The distinct keys feed five answer branches: materialise them once (a small table).
     keys = keyed.select("intent", "k_start", "k_end").distinct().checkpoint()
 
+    # So do the days of the hotel mart, two of them.
+    kpis = kpis.select("kpi_date", "occupancy_rate", "adr", "revpar", "total_revenue").checkpoint()
+
     # Occupancy over each distinct period: explode the period into days, equi-join the mart.
     periods = keys.filter(F.col("intent") == "hotel_occupancy")
     period_days = periods.select("k_start", "k_end", F.explode(F.sequence("k_start", "k_end")).alias("kpi_date"))

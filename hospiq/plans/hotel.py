@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hospiq.operators import alerts, availability, customers, folios, guest_counts, hotel, marts
+from hospiq.operators import alerts, availability, customers, folios, guest_counts, hotel, marts, pace
 from hospiq.plans.common import (AS_OF, HISTORY_END, HISTORY_START, REPORT_END, REPORT_START, REPORT_YEAR,
                                  covers_history, kpi_mart, run_dir, sales_mart, tables)
 from hospiq.sources.conform import conform_table
@@ -228,3 +228,8 @@ def unique_guests(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'unique_guests')}/daily"
     write_partitioned(daily.withColumn("month", F.date_format("day", "yyyy-MM")), path, "month")
     return guest_counts.guests_by_period(spark.read.parquet(path).drop("month"))
+
+
+def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Room nights and revenue booked for each night at six moments before it, against the year before."""
+    return pace.booking_pace(tables(spark, data_dir).reservations, HISTORY_START, HISTORY_END)
