@@ -61,7 +61,7 @@ def upsert_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     target = f"{run_dir(spark, 'upsert')}/reservations"
     feed = read_table(spark, data_dir, "reservations").select(*STAY_STATE)
     sinks.merge_latest(target, feed, "id", "updated_at")
-    return sinks.read_merged(spark, target, "id", "updated_at").select(*STAY_STATE)
+    return sinks.read_merged(spark, target).select(*STAY_STATE)
 
 
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hospiq.operators import realestate
+from hospiq.operators import offers, realestate
 from hospiq.plans.common import tables
 from hospiq.sources.tables import interactions
 
@@ -91,3 +91,9 @@ def agent_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads, conversions, contacts and contact outcomes per sales agent."""
     t = tables(spark, data_dir)
     return realestate.agent_results(t.leads, interactions(t))
+
+
+def offer_units_to_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Available units that meet each open lead's wishes, with the five cheapest to offer."""
+    t = tables(spark, data_dir)
+    return offers.offer_units(t.leads, t.units)

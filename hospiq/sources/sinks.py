@@ -2,7 +2,7 @@
 
 Plain Parquet folders have no transactions, so every write here is either a
 replacement of a whole table from other data, an append of rows proven absent
-from the store, or an append of row versions of which readers take the latest.
+from the store, or a merge into new files that readers take up once it is finished.
 No write replaces rows that it has read from the same folder, so a stop at any
 point followed by a rerun loses nothing.
 """
@@ -89,24 +89,51 @@ def insert_if_absent(spark: SparkSession, target: str, batch: DataFrame, key: st
     return n
 
 
-def merge_latest(target: str, changes: DataFrame, key: str = "id", version: str = "updated_at") -> None:
-    """Add change rows to the versioned table at ``target``; per key the row with the greatest version is current.
-
-    Changes are appended, never rewritten, so the cost follows the size of the
-    feed.  Replaying a feed, or applying it in any order or in several batches,
-    gives the same current rows.  ``compact`` shortens a long history.
-    """
-    latest_version(changes, key, version).write.mode("append").parquet(target)
-
+def _merges(spark: SparkSession, target: str) -> list[tuple[int, bool]]:
+    """Numbers of the merges at ``target``, and whether each was finished."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(target)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    found = [f.getPath() for f in files.listStatus(folder) if f.getPath().getName().startswith("merge=")]
+    return [(int(p.getName()[6:]), files.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))) for p in found]
 
-def read_merged(spark: SparkSession, target: str, key: str = "id", version: str = "updated_at") -> DataFrame:
-    """The current row of every key of a table kept by ``merge_latest``."""
-    return latest_version(spark.read.parquet(target), key, version)
 
+def merge_latest(target: str, changes: DataFrame, key: str = "id", version: str = "updated_at", buckets: int = 64) -> None:
+    """Merge change rows into the table at ``target``, which holds one row per ``key``: that with the greatest ``version``.
 
-def compact(spark: SparkSession, target: str, into: str, key: str = "id", version: str = "updated_at") -> None:
-    """Write only the current rows of a table kept by ``merge_latest`` to the new folder ``into``."""
-    read_merged(spark, target, key, version).write.mode("errorifexists").parquet(into)
+    Rows lie in ``buckets`` by key (the number must stay the same for a table).  A
+    merge writes the buckets that it changes anew, into a folder of its own, and
+    readers take each bucket from its newest finished merge.  A stop therefore
+    leaves the table as it was, changes may come in any order and in any number of
+    batches, and a replay writes nothing.
+    """
+    spark = changes.sparkSession
+    rows = latest_version(changes, key, version).withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    merges = _merges(spark, target)
+    if any(done for _, done in merges):
+        stored = _current_buckets(spark, target)
+        held = stored.select(F.col(key).alias("_key"), F.col(version).alias("_held"))
+        newer = F.col(version).isNotNull() & (F.col("_held").isNull() | (F.col(version) > F.col("_held")))
+        rows = rows.join(held, (F.col(key) == F.col("_key")) & ~newer, "left_anti").checkpoint()
+        if rows.isEmpty():
+            return
+        changed = F.broadcast(rows.select("bucket").distinct())
+        rows = latest_version(stored.join(changed, "bucket", "left_semi").unionByName(rows), key, version)
+    number = max((n for n, _ in merges), default=-1) + 1
+    rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{target}/merge={number}")
+
+
+def _current_buckets(spark: SparkSession, target: str) -> DataFrame:
+    done = [f"{target}/merge={n}" for n, done in _merges(spark, target) if done]
+    rows = spark.read.option("basePath", target).parquet(*done)
+    newest = F.broadcast(rows.groupBy("bucket").agg(F.max("merge").alias("merge")))
+    return rows.join(newest, ["bucket", "merge"], "left_semi").drop("merge")
+
+
+def read_merged(spark: SparkSession, target: str) -> DataFrame:
+    """The rows of a table kept by ``merge_latest``, one per key."""
+    return _current_buckets(spark, target).drop("bucket")
 
 
 def reject_reasons(rules: Sequence[tuple[Column, str]]) -> Column:

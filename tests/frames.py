@@ -25,6 +25,10 @@ def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        v = tuple(v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(map(_norm, v))
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, float) and math.isnan(v):

@@ -7,6 +7,7 @@ import os
 import shutil
 import tempfile
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -81,6 +82,24 @@ def test_merge_latest_any_order_and_replay(spark, sf001):
     expected = _rows(latest_version(feed))
     assert _rows(sinks.read_merged(spark, t1).select(*feed.columns)) == expected
     assert _rows(sinks.read_merged(spark, t2).select(*feed.columns)) == expected
+    # The table itself holds one row per stay, and replaying the feed adds no files.
+    assert sinks.read_merged(spark, t1).count() == len(expected)
+    sinks.merge_latest(t1, feed)
+    assert [p.name for p in Path(t1).glob("merge=*")] == ["merge=0"]
+
+
+def test_a_merge_changes_only_its_buckets_and_ignores_stopped_ones(spark):
+    target = f"{_fresh()}/stays"
+    rows = lambda *values: (spark.createDataFrame(values, "id long, status string, at int")
+                            .select("id", "status", F.timestamp_seconds("at").alias("updated_at")))
+    sinks.merge_latest(target, rows(*[(i, "new", 1) for i in range(200)]))
+    sinks.merge_latest(target, rows((7, "changed", 2), (8, "older", 0), (500, "added", None)))
+    assert len(list(Path(target).glob("merge=1/bucket=*"))) <= 2
+    (Path(target) / "merge=2" / "bucket=1").mkdir(parents=True)  # a merge that was stopped
+    sinks.merge_latest(target, rows((500, "known", 1)))
+    got = {r.id: r.status for r in sinks.read_merged(spark, target).collect()}
+    assert got == {i: "new" for i in range(200)} | {7: "changed", 500: "known"}
+    assert sinks.read_merged(spark, target).count() == 201
 
 
 def _split_by_day(spark, src_file: str, order_col: str, out_dir: str, parts: int = 4) -> list[str]:
