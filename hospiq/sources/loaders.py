@@ -21,15 +21,26 @@ STAY_COLUMNS = ["id", "reservation_code", "guest_id", "room_id", "checkin_date",
                 "special_requests", "created_at", "updated_at"]
 
 
+# So many values without a parent are looked up in memory; more of them meet the rows in a shuffle.
+LOOKED_UP_VALUES = 500_000
+
+
 def _missing(df: DataFrame, col: str, parents: DataFrame, flag: str) -> DataFrame:
     """Flag rows whose non-NULL ``col`` has no row in ``parents``.
 
     Only the distinct values meet the parents, so a value (or NULL) that many
-    rows share is one row there; the few values without a parent are then
-    looked up by all rows.
+    rows share is one row there.  The values without a parent are stored first:
+    as they are few as a rule, the rows look them up where they lie and are not
+    dealt out by value, which would put all rows with a NULL into one task.
     """
     missing = (df.select(F.col(col).alias("_value")).where("_value IS NOT NULL").distinct()
-               .join(parents.select(F.col("id").alias("_value")), "_value", "left_anti").withColumn(flag, F.lit(True)))
+               .join(parents.select(F.col("id").alias("_value")), "_value", "left_anti").withColumn(flag, F.lit(True))
+               .checkpoint())
+    values = missing.count()
+    if not values:
+        return df.withColumn(flag, F.lit(False))
+    if values <= LOOKED_UP_VALUES:
+        missing = F.broadcast(missing)
     return df.join(missing, F.col(col) == F.col("_value"), "left").drop("_value").withColumn(
         flag, F.coalesce(flag, F.lit(False)))
 

@@ -45,6 +45,24 @@ def test_load_reservations_rerun_and_rules(spark, sf001):
     assert stored.count() + quarantine.count() == n_current
 
 
+@pytest.mark.parametrize("known", [10, 7])
+def test_rows_without_a_parent_id_stay_spread_over_tasks(spark, known):
+    """Most bills name no guest; the check for unknown guests must not gather them in one task."""
+    bills = spark.range(0, 20_000, numPartitions=8).select("id", F.when(F.col("id") % 10 == 0, F.col("id") / 10 % 10)
+                                                           .cast("long").alias("guest_id"))
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        checked = loaders._missing(bills, "guest_id", spark.range(known), "no_guest")
+        per_task = [r["n"] for r in checked.groupBy(F.spark_partition_id())
+                    .agg(F.count("no_guest").alias("n"), F.count_if("no_guest")).collect()]
+        flagged = checked.where("no_guest").select("guest_id").distinct().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert sum(per_task) == 20_000 and max(per_task) <= 5_000
+    assert {r[0] for r in flagged} == set(range(known, 10))
+
+
 def test_load_bills_and_leads_rerun(spark, sf001):
     store = _fresh()
     a = _rows(loaders.load_restaurant_bills(spark, sf001, store))
