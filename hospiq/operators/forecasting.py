@@ -41,7 +41,7 @@ MIN_DAYS = 30
 
 
 # Tasks of a training job: one for so many rows, and at least the smaller number.
-ROWS_PER_TASK = 200_000
+ROWS_PER_TASK = 50_000
 LEAST_TASKS = 4
 
 

@@ -40,6 +40,10 @@ def test_training_tasks_follow_the_rows(spark):
     assert forecasting.fixed_layout(rows, rows_per_task=100).rdd.getNumPartitions() == 10
 
 
+def test_half_a_million_training_rows_employ_ten_tasks(spark):
+    assert forecasting.fixed_layout(spark.range(500_000)).rdd.getNumPartitions() >= 10
+
+
 def test_all_models_train_once_and_are_reused(spark, sf0001, small_models):
     first = models.train_all(spark, sf0001).collect()
     assert {r.domain for r in first} == {"hotel", "restaurant", "realestate"}
