@@ -40,6 +40,13 @@ def test_training_tasks_follow_the_rows(spark):
     assert forecasting.fixed_layout(rows, rows_per_task=100).rdd.getNumPartitions() == 10
 
 
+def test_training_rows_are_dealt_out_and_sorted_once(spark, capsys):
+    laid_out = forecasting.fixed_layout(spark.range(1000))
+    laid_out.filter("id % 2 = 0").explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and "Sort" not in plan
+
+
 def test_half_a_million_training_rows_employ_ten_tasks(spark):
     assert forecasting.fixed_layout(spark.range(500_000)).rdd.getNumPartitions() >= 10
 
