@@ -24,44 +24,52 @@ LEADS = "lead_gbt"
 
 # ----------------------------------------------------------------- occupancy
 
+def _stored_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily KPI mart, computed once for all steps of a job: training, features and comparison each read it."""
+    return kpi_mart(spark, data_dir).checkpoint()
+
+
 def train_occupancy_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the boosted occupancy model, save it with its scaler and report holdout error."""
-    out, _ = forecasting.train_occupancy_gbt(kpi_mart(spark, data_dir), path=model_path(spark, data_dir, OCCUPANCY))
+    out, _ = forecasting.train_occupancy_gbt(_stored_kpis(spark, data_dir), path=model_path(spark, data_dir, OCCUPANCY))
     return out
 
 
-def occupancy_model(spark: SparkSession, data_dir: str, train_if_missing: bool = True) -> SavedRegressor | None:
-    """The saved occupancy model of this data folder, trained first if none is stored."""
+def occupancy_model(spark: SparkSession, data_dir: str, train_if_missing: bool = True,
+                    kpis: DataFrame | None = None) -> SavedRegressor | None:
+    """The saved occupancy model of this data folder, trained first (on ``kpis``, if given) if none is stored."""
     path = model_path(spark, data_dir, OCCUPANCY)
     model = SavedRegressor.load(spark, path)
     if model is None and train_if_missing:
-        _, model = forecasting.train_occupancy_gbt(kpi_mart(spark, data_dir), path=path)
+        _, model = forecasting.train_occupancy_gbt(_stored_kpis(spark, data_dir) if kpis is None else kpis, path=path)
     return model
 
 
 def forecast_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recursive 14-day occupancy forecast from the saved boosted model."""
-    return forecasting.forecast_occupancy(kpi_mart(spark, data_dir), occupancy_model(spark, data_dir), 14)
+    kpis = _stored_kpis(spark, data_dir)
+    return forecasting.forecast_occupancy(kpis, occupancy_model(spark, data_dir, kpis=kpis), 14)
 
 
 def holdout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against one-step-ahead predicted occupancy over the test days."""
-    return forecasting.holdout_comparison(kpi_mart(spark, data_dir), occupancy_model(spark, data_dir))
+    kpis = _stored_kpis(spark, data_dir)
+    return forecasting.holdout_comparison(kpis, occupancy_model(spark, data_dir, kpis=kpis))
 
 
 def time_series_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expanding-window validation of the occupancy model over five folds."""
-    return forecasting.time_series_cv(kpi_mart(spark, data_dir), 5)
+    return forecasting.time_series_cv(_stored_kpis(spark, data_dir), 5)
 
 
 def forecast_occupancy_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge occupancy model on complete days and its recursive 14-day forecast."""
-    return forecasting.forecast_occupancy_ridge(kpi_mart(spark, data_dir), 14)
+    return forecasting.forecast_occupancy_ridge(_stored_kpis(spark, data_dir), 14)
 
 
 def forecast_occupancy_with_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted model with lag 1 and previous-day rate features, forecast on the 0-1 scale."""
-    return forecasting.forecast_occupancy_with_rates(kpi_mart(spark, data_dir), 14)
+    return forecasting.forecast_occupancy_with_rates(_stored_kpis(spark, data_dir), 14)
 
 
 # ----------------------------------------------------------------- restaurant
@@ -170,7 +178,7 @@ def train_all(spark: SparkSession, data_dir: str, reuse: bool = False, family: s
     """
     if family == "older":
         return _train_older_family(spark, data_dir)
-    kpis = kpi_mart(spark, data_dir)
+    kpis = _stored_kpis(spark, data_dir)
 
     def hotel():
         try:
@@ -217,7 +225,7 @@ def train_all(spark: SparkSession, data_dir: str, reuse: bool = False, family: s
 def _train_older_family(spark: SparkSession, data_dir: str) -> DataFrame:
     def hotel():
         try:
-            r = forecasting.forecast_occupancy_ridge(kpi_mart(spark, data_dir), 14).first()
+            r = forecasting.forecast_occupancy_ridge(_stored_kpis(spark, data_dir), 14).first()
             return [("hotel", "occupancy_ridge", k, r[k], None, "trained") for k in ("train_rmse", "train_mae")]
         except NotEnoughData:
             return []

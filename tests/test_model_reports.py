@@ -51,6 +51,21 @@ def test_half_a_million_training_rows_employ_ten_tasks(spark):
     assert forecasting.fixed_layout(spark.range(500_000)).rdd.getNumPartitions() >= 10
 
 
+def test_holdout_comparison_computes_the_mart_once(spark, monkeypatch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def day(x):
+        computed.add(1)
+        return x
+
+    days = spark.range(1).select(F.udf(day, "long")("id").alias("id"))
+    monkeypatch.setattr(models, "kpi_mart", lambda *_: days)
+    monkeypatch.setattr(models, "occupancy_model", lambda *_, kpis=None: (days if kpis is None else kpis).collect())
+    monkeypatch.setattr(forecasting, "holdout_comparison", lambda kpis, _: kpis)
+    models.holdout_comparison(spark, "unused").collect()
+    assert computed.value == 1
+
+
 def test_all_models_train_once_and_are_reused(spark, sf0001, small_models):
     first = models.train_all(spark, sf0001).collect()
     assert {r.domain for r in first} == {"hotel", "restaurant", "realestate"}
