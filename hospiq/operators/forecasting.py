@@ -377,7 +377,7 @@ def _services(df: DataFrame) -> list[str]:
 def train_sales_forests(sales: DataFrame, path: str | None = None, **params) -> tuple[DataFrame, dict]:
     """One forest per service on the zero-filled daily revenue; holdout mae and rmse per service."""
     spark = sales.sparkSession
-    daily = filled_daily_revenue(sales).checkpoint()
+    daily = filled_daily_revenue(sales.checkpoint()).checkpoint()  # the mart is read for its span and for its days
     feats = chronological_split(sales_features(daily), ["service_type"], "d", test_fraction="0.2").checkpoint()
     if feats.count() < MIN_DAYS:
         raise NotEnoughData(f"sales forests need {MIN_DAYS} rows")

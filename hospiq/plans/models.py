@@ -276,10 +276,10 @@ def _evaluate_occupancy(kpis: DataFrame, model: SavedRegressor) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranked feature importances of the saved tree models."""
-    occ = occupancy_model(spark, data_dir)
-    last, sales_models = _sales_models(spark, data_dir)
-    lead = lead_model(spark, data_dir)
+    """Ranked feature importances of the saved tree models; those not stored yet are trained at the same time."""
+    occ, (_, sales_models), lead = forecasting.run_concurrently(
+        [lambda: occupancy_model(spark, data_dir), lambda: _sales_models(spark, data_dir),
+         lambda: lead_model(spark, data_dir)])
     models = {"occupancy_gbt": (occ.pipeline.stages[-1], occ.features),
               "lead_gbt": (lead.pipeline.stages[-1], LIVE_FEATURE_NAMES)}
     for s, m in sales_models.items():

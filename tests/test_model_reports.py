@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from decimal import Decimal
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -66,6 +68,20 @@ def test_holdout_comparison_computes_the_mart_once(spark, monkeypatch):
     assert computed.value == 1
 
 
+def test_importances_wait_for_all_models_at_once(monkeypatch):
+    together = threading.Barrier(3, timeout=10)
+    model = SimpleNamespace(pipeline=SimpleNamespace(stages=["tree"]), features=["x"])
+
+    def trained(result):
+        return lambda *_: together.wait() >= 0 and result
+
+    monkeypatch.setattr(models, "occupancy_model", trained(model))
+    monkeypatch.setattr(models, "_sales_models", trained((None, {"bar": model})))
+    monkeypatch.setattr(models, "lead_model", trained(model))
+    monkeypatch.setattr(models.lead_models, "feature_importance", lambda _, found: sorted(found))
+    assert models.feature_importance(None, "unused") == ["lead_gbt", "occupancy_gbt", "sales_forest_bar"]
+
+
 def test_all_models_train_once_and_are_reused(spark, sf0001, small_models):
     first = models.train_all(spark, sf0001).collect()
     assert {r.domain for r in first} == {"hotel", "restaurant", "realestate"}
