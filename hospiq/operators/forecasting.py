@@ -66,12 +66,16 @@ def fixed_layout(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame
 
     Tree learners draw their row samples per partition, so the same rows must
     lie alike whatever the layout of the input for the same model to result.  ``df``
-    is counted, so it should be stored.  The result is stored too: a fit reads its
-    rows many times, and they would be dealt out and sorted anew each time.
+    is counted, so it should be stored.
     """
     tasks = max(LEAST_TASKS, -(-df.count() // rows_per_task))
     columns = [c for c, kind in df.dtypes if not kind.startswith(("map", "vector", "variant"))]
-    return df.repartition(tasks, *columns).sortWithinPartitions(*columns).checkpoint()
+    return df.repartition(tasks, *columns).sortWithinPartitions(*columns)
+
+
+def stored_layout(df: DataFrame) -> DataFrame:
+    """The rows of ``fixed_layout``, stored: a fit on many rows would deal them out and sort them anew at each read."""
+    return fixed_layout(df).checkpoint()
 
 
 # --------------------------------------------------------------------------- shared pieces

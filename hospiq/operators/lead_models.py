@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hospiq.operators.evaluation import roc_auc
 from hospiq.operators.features import (apply_label_encoders, balanced_weights, fit_label_encoders,
                                        lead_activity_features, stratified_folds, stratified_split)
-from hospiq.operators.forecasting import GBT_PARAMS, NotEnoughData, fixed_layout, run_concurrently
+from hospiq.operators.forecasting import GBT_PARAMS, NotEnoughData, fixed_layout, run_concurrently, stored_layout
 from hospiq.operators.scoring import action, priority, risk_level, rule_points
 from hospiq.sources.sinks import path_exists
 
@@ -94,7 +94,7 @@ def train_lead_gbt(features: DataFrame, path: str | None = None, **params) -> tu
     n = frame.count()
     if n < MIN_LEADS:
         raise NotEnoughData(f"lead model needs {MIN_LEADS} leads, got {n}")
-    frame = fixed_layout(frame)
+    frame = stored_layout(frame)
     train = frame.filter(F.col("split") == "train")
     gbt = GBTClassifier(labelCol="converted", featuresCol="features", **{**GBT_PARAMS, **params})
     model = _fit(train, LIVE_CATEGORIES, LIVE_FEATURES, gbt)
@@ -196,7 +196,7 @@ def top_prospects(recency: DataFrame, leads: DataFrame, budget_median: float | N
     n = frame.count()
     if n < MIN_LEADS:
         raise NotEnoughData(f"prospect model needs {MIN_LEADS} leads")
-    frame = fixed_layout(frame)
+    frame = stored_layout(frame)
     gbt = GBTClassifier(labelCol="converted", featuresCol="features", **{**GBT_PARAMS, **params})
     model = _fit(frame.filter(F.col("split") == "train"), PROSPECT_CATEGORIES, PROSPECT_FEATURES, gbt)
     scored = model.predict(frame)
@@ -210,7 +210,7 @@ def stratified_cv(features: DataFrame, n_folds: int = 5, seed: int = 42, **param
     """Shuffled stratified folds of the live classifier: AUC per fold, mean and population deviation."""
     spark = features.sparkSession
     frame = stratified_folds(live_lead_frame(features), "converted", "lead_id", n_folds, seed).checkpoint()
-    frame = fixed_layout(frame)
+    frame = stored_layout(frame)
 
     def fold(k: int):
         def run():

@@ -43,7 +43,7 @@ def test_training_tasks_follow_the_rows(spark):
 
 
 def test_training_rows_are_dealt_out_and_sorted_once(spark, capsys):
-    laid_out = forecasting.fixed_layout(spark.range(1000))
+    laid_out = forecasting.stored_layout(spark.range(1000))
     laid_out.filter("id % 2 = 0").explain()
     plan = capsys.readouterr().out
     assert "Exchange" not in plan and "Sort" not in plan
