@@ -60,14 +60,18 @@ def groups_of(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFram
 
 
 class Remembered(dict):
-    """Results of ``make`` by argument; emptied when ``most`` are held."""
+    """Results of ``make`` by argument; at most ``most`` are held, and those in use outlive the others."""
 
     def __init__(self, make: Callable[[str], bytes], most: int = 600_000):
         super().__init__()
-        self._make, self._most = make, most
+        self._make, self._half, self._older = make, most // 2, {}
 
     def __missing__(self, key: str) -> bytes:
-        if len(self) >= self._most:
+        if len(self) >= self._half:
+            self._older = dict(self)
             self.clear()
-        value = self[key] = self._make(key)
+        value = self._older.get(key)
+        if value is None:
+            value = self._make(key)
+        self[key] = value
         return value

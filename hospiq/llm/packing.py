@@ -13,13 +13,13 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from hospiq.llm.common import Remembered
 
@@ -27,33 +27,44 @@ from hospiq.llm.common import Remembered
 _OTHER = re.compile(r"[^\t\n\r -~¡«»¿À-ÖØ-öø-ÿ]")
 _WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
 _SPACE = re.compile(r"[ \t\n\r]+")
+# Byte-level tokenizers write each byte as a letter: printable ones as themselves, the others as those from 256 on.
+_HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_LETTERS = {byte: 256 + n for n, byte in enumerate(_HIDDEN)}
 
 
+@cache
 def word_encoder(tokenizer_path: str) -> Callable[[str], bytes]:
     """A function from a text to its token ids, as little-endian unsigned 32-bit integers.
 
     For tokenizers that lower-case, split into words and drop white space:
-    tokens then never cross words, and each distinct word is encoded once.  A text
-    that holds an added token, such as an end mark, is left to the tokenizer.
+    tokens then never cross words.  Each distinct word is encoded once, and so is each
+    distinct run of characters between white space, which holds one word or several.  A
+    text that holds an added token, such as an end mark, is left to the tokenizer.
+
+    The function is made once per process, so that tasks find the words of earlier ones.
     """
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    to_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    tokenize = tokenizer.model.tokenize
     added = [t.content.lower() for t in tokenizer.get_added_tokens_decoder().values()]
 
     def pack(ids: list[int]) -> bytes:
         return np.array(ids, "<u4").tobytes()
 
-    word = Remembered(lambda w: pack([t.id for piece, _ in to_bytes(w) for t in tokenizer.model.tokenize(piece)]))
-    chunk = Remembered(lambda c: pack(tokenizer.encode(c, add_special_tokens=False).ids), 100_000)
+    def encode_word(text: str) -> bytes:
+        letters = text if text.isascii() else text.encode().decode("latin-1").translate(_LETTERS)
+        return pack([t.id for t in tokenize(letters)])
+
+    word = Remembered(encode_word)
+    run = Remembered(lambda r: b"".join(map(word.__getitem__, _WORDS.findall(r))))
+    other = Remembered(lambda c: pack(tokenizer.encode(c, add_special_tokens=False).ids), 100_000)
 
     def encode(text: str) -> bytes:
         lower = text.lower()
         if any(t in lower for t in added):
             return pack(tokenizer.encode(text, add_special_tokens=False).ids)
         if not _OTHER.search(text):
-            return b"".join(map(word.__getitem__, _WORDS.findall(lower)))
-        return b"".join(b"".join(map(word.__getitem__, _WORDS.findall(c.lower()))) if not _OTHER.search(c) else chunk[c]
-                        for c in _SPACE.split(text))
+            return b"".join(map(run.__getitem__, lower.split()))
+        return b"".join(other[r] if _OTHER.search(r) else run[r.lower()] for r in _SPACE.split(text))
 
     return encode
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from hospiq.llm import (decontaminate, html_text, language, near_duplicates, neighbours, packing, personal_data,
                         repeated_text, toxicity, warc)
+from hospiq.llm.common import Remembered
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -52,6 +53,16 @@ def test_pieces_are_binary_lengths_and_join_to_the_tokens(spark):
     assert len({r.sequence_id for r in rows}) == len(rows)
 
 
+def test_words_in_use_are_encoded_once():
+    made = []
+    known = Remembered(lambda word: made.append(word) or word.encode(), 10)
+    for n in range(100):
+        assert known["often"] == b"often" and known[f"once {n}"] == f"once {n}".encode()
+    assert made.count("often") == 1 and len(known) <= 10
+    path = packing.default_tokenizer()
+    assert packing.word_encoder(path) is packing.word_encoder(path)  # tasks of a process share its words
+
+
 # Repeated text
 
 def removed_by_hand(values: list, length: int) -> list:
