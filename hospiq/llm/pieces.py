@@ -93,8 +93,12 @@ def pair_test(scores: dict[str, float]) -> Callable[[str | None, str], bool]:
     return compatible
 
 
+@cache
 def piece_encoder(model_path: str) -> Callable[[str], np.ndarray]:
-    """A function from a text to its ids, equal to those of the SentencePiece library."""
+    """A function from a text to its ids, equal to those of the SentencePiece library.
+
+    It is made once per process, so that tasks find the parts of earlier ones.
+    """
     model = SentencePieceProcessor(model_file=model_path)
     vocabulary = _vocabulary(model)
     compatible = pair_test({piece: model.get_score(i) for piece, i in vocabulary.items()})
@@ -122,11 +126,18 @@ def piece_encoder(model_path: str) -> Callable[[str], np.ndarray]:
             end -= len(piece)
         return array("i", ids[::-1]).tobytes()
 
-    parts = re.compile(PARTS if not any(map(re.compile(CROSSING).search, vocabulary)) else "(?s:.+)")
+    whole = any(map(re.compile(CROSSING).search, vocabulary))
+    parts = re.compile("(?s:.+)" if whole else PARTS)
     known = Remembered(encode_part, 300_000)
+    word = Remembered(lambda w: b"".join(map(known.__getitem__, parts.findall(w))), 300_000)
 
     def encode(text: str) -> np.ndarray:
-        return np.frombuffer(b"".join([known[part] for part in parts.findall(model.normalize(text))]), "i4")
+        text = model.normalize(text)
+        if whole or "▁▁" in text or " " in text:
+            found = map(known.__getitem__, parts.findall(text))
+        else:  # single spaces only: each of them starts a word, which holds one part or several
+            found = map(word.__getitem__, text.replace("▁", " ▁").replace("\n", " \n ").split(" "))
+        return np.frombuffer(b"".join(found), "i4")
 
     return encode
 

@@ -87,6 +87,15 @@ def test_ids_equal_those_of_the_library(model):
     assert all(encode(text).tolist() == model.encode(text) for text in texts)
 
 
+def test_tasks_of_a_process_share_one_encoder(model):
+    encode = pieces.piece_encoder(pieces.default_model())
+    assert encode is pieces.piece_encoder(pieces.default_model())
+    rng = random.Random(2)
+    words = ["one,", "(two)", "3rd", "naïve!", "中文a", "\n", "x\ny", "it's", "don't.\n", "…"]  # made up for the test
+    texts = [" ".join(rng.choices(words, k=rng.randint(1, 9))) for _ in range(2000)]
+    assert all(encode(text).tolist() == model.encode(text) for text in texts)
+
+
 def test_encoded_columns_decode_again(spark, model):
     texts = ["Some words, naïve 中文.", "", None, " two  spaces\n"]
     rows = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
