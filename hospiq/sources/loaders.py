nightly_refresh: look up shared codes instead of shuffling whole rows

Symptom: the nightly load shuffled over seven times the size of its input.
Evidence: to find reservation codes and ticket numbers held by two ids, every whole row was dealt out by code, and the checks for unknown parents removed repeated rows once more for each column.
Fix: only codes that several ids share are stored and looked up where the rows lie (above 500,000 codes they meet in a shuffle as before); the parent checks take their values from the raw rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1733 -> 1214 s, shuffle 8.52 -> 6.62 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.58 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 6987 -> 5241 s, shuffle 51.65 -> 40.07 GB, spill 6.64 -> 6.64 GB, read 11.23 -> 9.51 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 1208 -> 1275 MB; with hot keys, at 1 GB of input CPU 1439 -> 1186 s, shuffle 8.72 -> 6.82 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.59 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -21,34 +21,43 @@ STAY_COLUMNS = ["id", "reservation_code", "guest_id", "room_id", "checkin_date",
                 "special_requests", "created_at", "updated_at"]
 
 
-# So many values without a parent are looked up in memory; more of them meet the rows in a shuffle.
+# So many values that break a rule are looked up in memory; more of them meet the rows in a shuffle.
 LOOKED_UP_VALUES = 500_000
 
 
-def _missing(df: DataFrame, col: str, parents: DataFrame, flag: str) -> DataFrame:
+def _with_broken(df: DataFrame, col: str, broken: DataFrame) -> DataFrame:
+    """``df`` with the columns of ``broken``, which holds each value of ``col`` that breaks a rule once, as ``_value``.
+
+    These values are stored first: as they are few as a rule, the rows look them
+    up where they lie and are not dealt out by value, which would shuffle whole
+    rows and put all rows with a NULL into one task.
+    """
+    broken = broken.checkpoint()
+    if broken.count() <= LOOKED_UP_VALUES:
+        broken = F.broadcast(broken)
+    return df.join(broken, F.col(col) == F.col("_value"), "left").drop("_value")
+
+
+def _missing(df: DataFrame, col: str, parents: DataFrame, flag: str, raw: DataFrame | None = None) -> DataFrame:
     """Flag rows whose non-NULL ``col`` has no row in ``parents``.
 
     Only the distinct values meet the parents, so a value (or NULL) that many
-    rows share is one row there.  The values without a parent are stored first:
-    as they are few as a rule, the rows look them up where they lie and are not
-    dealt out by value, which would put all rows with a NULL into one task.
+    rows share is one row there.  They are taken from ``raw``, if given: the rows
+    that ``df`` was reduced from have all its values, and need no reduction here.
     """
-    missing = (df.select(F.col(col).alias("_value")).where("_value IS NOT NULL").distinct()
-               .join(parents.select(F.col("id").alias("_value")), "_value", "left_anti").withColumn(flag, F.lit(True))
-               .checkpoint())
-    values = missing.count()
-    if not values:
-        return df.withColumn(flag, F.lit(False))
-    if values <= LOOKED_UP_VALUES:
-        missing = F.broadcast(missing)
-    return df.join(missing, F.col(col) == F.col("_value"), "left").drop("_value").withColumn(
-        flag, F.coalesce(flag, F.lit(False)))
+    missing = ((df if raw is None else raw).select(F.col(col).alias("_value")).where("_value IS NOT NULL").distinct()
+               .join(parents.select(F.col("id").alias("_value")), "_value", "left_anti").withColumn(flag, F.lit(True)))
+    return _with_broken(df, col, missing).withColumn(flag, F.coalesce(flag, F.lit(False)))
 
 
 def _held_by_smaller_id(df: DataFrame, code: str, flag: str) -> DataFrame:
-    """Flag rows whose ``code`` belongs to a smaller id (NULL codes never conflict)."""
-    owners = df.filter(F.col(code).isNotNull()).groupBy(code).agg(F.min("id").alias("_owner"))
-    return (df.join(owners, code, "left")
+    """Flag rows whose ``code`` belongs to a smaller id (NULL codes never conflict); ``df`` has one row per id.
+
+    Only the codes that several ids have meet the rows again.
+    """
+    shared = (df.filter(F.col(code).isNotNull()).groupBy(F.col(code).alias("_value"))
+              .agg(F.min("id").alias("_owner"), F.count("id").alias("_ids")).filter("_ids > 1").drop("_ids"))
+    return (_with_broken(df, code, shared)
             .withColumn(flag, F.col("_owner").isNotNull() & (F.col("id") > F.col("_owner"))).drop("_owner"))
 
 
@@ -73,8 +82,8 @@ def load_reservations(spark: SparkSession, raw_dir: str, store: str) -> DataFram
     """Stored stays: latest version per id, checked, channel normalised, with nights."""
     raw = read_table(spark, raw_dir, "reservations")
     stays = with_rows_without_id(latest_version(raw), raw)
-    stays = _missing(stays, "guest_id", read_table(spark, raw_dir, "guests"), "_no_guest")
-    stays = _missing(stays, "room_id", read_table(spark, raw_dir, "rooms"), "_no_room")
+    stays = _missing(stays, "guest_id", read_table(spark, raw_dir, "guests"), "_no_guest", raw)
+    stays = _missing(stays, "room_id", read_table(spark, raw_dir, "rooms"), "_no_room", raw)
     stays = _held_by_smaller_id(stays, "reservation_code", "_dup_code")
     required = ["id", "reservation_code", "checkin_date", "checkout_date", "adults", "channel", "rate_per_night",
                 "total_amount"]
@@ -97,7 +106,7 @@ def load_restaurant_bills(spark: SparkSession, raw_dir: str, store: str) -> Data
     """Stored bills and lines, one row per id, with each bill's line count and line total."""
     raw = read_table(spark, raw_dir, "sales_tickets")
     bills = with_rows_without_id(distinct_ids(raw), raw)
-    bills = _missing(bills, "guest_id", read_table(spark, raw_dir, "guests"), "_no_guest")
+    bills = _missing(bills, "guest_id", read_table(spark, raw_dir, "guests"), "_no_guest", raw)
     bills = _held_by_smaller_id(bills, "ticket_number", "_dup_number")
     reason = reject_reasons(_nulls(["id", "ticket_number", "sale_datetime", "service_type", "subtotal",
                                     "tax_amount", "total_amount"])
@@ -112,7 +121,7 @@ def load_restaurant_bills(spark: SparkSession, raw_dir: str, store: str) -> Data
     bill_months = stored_bills.select(F.col("id").alias("ticket_id"), F.col("month").alias("_bill_month"))
     lines = lines.join(bill_months, "ticket_id", "left").withColumn(
         "_no_bill", F.col("ticket_id").isNotNull() & F.col("_bill_month").isNull())
-    lines = _missing(lines, "menu_item_id", read_table(spark, raw_dir, "menu_items"), "_no_item")
+    lines = _missing(lines, "menu_item_id", read_table(spark, raw_dir, "menu_items"), "_no_item", raw)
     reason = reject_reasons(_nulls(["id", "quantity", "unit_price", "total_price"])
                             + [(F.col("_no_bill"), "unknown_bill"), (F.col("_no_item"), "unknown_menu_item")])
     lines = lines.withColumn("reject_reason", reason)
@@ -140,7 +149,7 @@ def load_sales_leads(spark: SparkSession, raw_dir: str, store: str) -> DataFrame
 
     raw = read_table(spark, raw_dir, "interactions")
     inter = with_rows_without_id(distinct_ids(raw), raw)
-    inter = _missing(inter, "lead_id", stored_leads.select("id"), "_no_lead")
+    inter = _missing(inter, "lead_id", stored_leads.select("id"), "_no_lead", raw)
     reason = reject_reasons(_nulls(["id", "interaction_type", "interaction_date"])
                             + [(F.col("_no_lead"), "unknown_lead")])
     inter_cols = read_table(spark, raw_dir, "interactions").columns

@@ -63,6 +63,30 @@ def test_rows_without_a_parent_id_stay_spread_over_tasks(spark, known):
     assert {r[0] for r in flagged} == set(range(known, 10))
 
 
+@pytest.mark.parametrize("looked_up", [loaders.LOOKED_UP_VALUES, 0])
+def test_rows_with_a_number_held_by_a_smaller_id(spark, monkeypatch, looked_up):
+    """Rows look the few shared numbers up where they lie; only with very many of them are whole rows shuffled."""
+    monkeypatch.setattr(loaders, "LOOKED_UP_VALUES", looked_up)
+    bills = spark.createDataFrame([(1, "A"), (2, "A"), (3, "B"), (4, None), (5, None), (6, "A"), (None, "B"), (None, "C"), (7, "C")],
+                                  "id long, ticket_number string")
+    checked = loaders._held_by_smaller_id(bills, "ticket_number", "held")
+    assert sorted(r.id for r in checked.where("held").collect()) == [2, 6]
+    assert sorted(map(str, checked.select(*bills.columns).collect())) == sorted(map(str, bills.collect()))
+    if looked_up:
+        assert "hashpartitioning" not in checked._jdf.queryExecution().executedPlan().toString()
+
+
+def test_parents_are_checked_without_reducing_the_rows_again(spark):
+    """The values come from the raw rows, whose other versions may have values that no checked row has."""
+    old, new = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    raw = spark.createDataFrame([(1, 10, new), (1, 99, old), (2, None, new), (3, 98, new), (3, 98, new)],
+                                "id long, guest_id long, updated_at timestamp")
+    stays = latest_version(raw)
+    checked = loaders._missing(stays, "guest_id", spark.range(50), "no_guest", raw)
+    assert {(r.id, r.guest_id, r.no_guest) for r in checked.collect()} == {(1, 10, False), (2, None, False), (3, 98, True)}
+    assert checked.count() == 3
+
+
 def test_load_bills_and_leads_rerun(spark, sf001):
     store = _fresh()
     a = _rows(loaders.load_restaurant_bills(spark, sf001, store))
