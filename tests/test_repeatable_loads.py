@@ -76,6 +76,16 @@ def test_rows_with_a_number_held_by_a_smaller_id(spark, monkeypatch, looked_up):
         assert "hashpartitioning" not in checked._jdf.queryExecution().executedPlan().toString()
 
 
+def test_shared_numbers_are_sought_among_ids_and_numbers_only(spark, sf0001, tmp_path, monkeypatch):
+    """Columns that other checks need must not travel with the numbers."""
+    seen = []
+    check = loaders._held_by_smaller_id
+    monkeypatch.setattr(loaders, "_held_by_smaller_id", lambda df, *a: seen.append(df.columns) or check(df, *a))
+    assert loaders.load_restaurant_bills(spark, sf0001, f"{tmp_path}/bills").count()
+    assert loaders.load_reservations(spark, sf0001, f"{tmp_path}/stays").count()
+    assert len(seen) == 2 and not any(c.startswith("_") for columns in seen for c in columns)
+
+
 def test_parents_are_checked_without_reducing_the_rows_again(spark):
     """The values come from the raw rows, whose other versions may have values that no checked row has."""
     old, new = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
