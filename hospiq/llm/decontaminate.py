@@ -19,11 +19,21 @@ from pyspark.sql import functions as F
 from hospiq.llm.common import free_names, stored
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_BETWEEN = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 
 
 def words(text: Column) -> Column:
-    """Words in order: runs of ASCII digits, ASCII letters (in lower case) and characters beyond ASCII."""
-    return F.array_remove(F.split(F.translate(text, _UPPER, _LOWER), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
+    """Words in order: runs of ASCII digits, ASCII letters (in lower case) and characters beyond ASCII.
+
+    All that stands between words becomes a space, since text is cut at a single character much faster than at a pattern.
+    """
+    spaced = F.translate(text, _UPPER + _BETWEEN, _LOWER + " " * len(_BETWEEN))
+    return F.array_remove(F.split(spaced, " "), "")
+
+
+def word_count(text: Column) -> Column:
+    """Number of ``words``, which is the same whatever the letter case."""
+    return F.size(F.array_remove(F.split(text, r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"), ""))
 
 
 def item_windows(items: DataFrame, item_id: str, text: str, size: int) -> DataFrame:
@@ -96,7 +106,7 @@ def find_benchmark_text(documents: DataFrame, items: DataFrame, doc_id: str = "d
             .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("hit_spans"),
                  F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("hit_items"))
             .withColumnsRenamed({"_id": hit_id, "_hash": hit_hash}))
-    joined = (documents.withColumns({own_hash: same[1], "n_words": F.coalesce(F.size(words(F.col(text))), F.lit(0))})
+    joined = (documents.withColumns({own_hash: same[1], "n_words": F.coalesce(word_count(F.col(text)), F.lit(0))})
               .withColumn("n_words", F.greatest("n_words", F.lit(0)).cast("long"))
               .join(hits, F.col(doc_id).eqNullSafe(F.col(hit_id)) & (F.col(own_hash) == F.col(hit_hash)), "left"))
     return (joined.withColumns({"n_hit": F.coalesce(_covered(F.col("hit_spans")), F.lit(0)).cast("long"),

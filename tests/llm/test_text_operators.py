@@ -162,6 +162,19 @@ def test_only_whole_windows_count(spark):
     assert [r.n_hit for r in in_blocks] == [r.n_hit for r in rows]
 
 
+def test_words_are_cut_and_counted_alike(spark):
+    """Every ASCII character that is no letter or digit stands between words; the text is not cut at a pattern."""
+    values = ["".join(map(chr, range(128))), "".join(f"{chr(i)}x" for i in range(128)), " The  CAT's\tÉtude-N°5\r\n", "naïve 日本語 😀A b\u00a0c İI",
+              "...", "", None, "a", "\x00Z\x7f", "[x]^_`{y}|~@Q"]
+    rows = texts(spark, values).select("text", decontaminate.words(F.col("text")).alias("words"),
+                                       decontaminate.word_count(F.col("text")).alias("n")).collect()
+    lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
+    for r in rows:
+        want = r.text if r.text is None else re.findall(r"[0-9a-z\x80-\U0010ffff]+", r.text.translate(lower))
+        assert r.words == want and (r.text is None or r.n == len(want))
+    assert "\\x" not in str(decontaminate.words(F.col("text")))
+
+
 # Personal data
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
